@@ -47,6 +47,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._current = None
 
     # ------------------------------------------------------------ reading
 
@@ -65,6 +66,11 @@ class TableStore:
         A table may consist of several folders (an append-only table grows by
         publishing new segments); its rows are the union of them.
         """
+        if self._current is None:
+            self._current = self._read_published()
+        return self._current
+
+    def _read_published(self) -> tuple[int, dict[str, tuple[list[str], int | None]]]:
         if not self._has_manifests():
             return 0, {}
         m = self.spark.read.schema(MANIFEST).json(f"{self.root}/_published")
@@ -139,6 +145,7 @@ class TableStore:
             .write.mode("errorifexists")
             .json(f"{self.root}/_published/v={new_version}")
         )
+        self._current = None
         return new_version
 
     @classmethod
