@@ -117,19 +117,20 @@ class TableStore:
 
     def publish(
         self,
-        replace: dict[str, str] | None = None,
+        replace: dict[str, str | list[str]] | None = None,
         append: dict[str, str] | None = None,
         high_water: dict[str, int | None] | None = None,
     ) -> int:
         """Makes staged folders current, all at once; unchanged tables carry over. Returns the new version.
 
-        `replace` makes a folder the whole table; `append` adds a folder as a new
-        segment of an append-only table.
+        `replace` makes a folder (or a list of folders) the whole table; `append`
+        adds a folder as a new segment of an append-only table.
         """
         version, tables = self.published()
         merged = {name: (list(paths), hw) for name, (paths, hw) in tables.items()}
         for name, path in (replace or {}).items():
-            merged[name] = ([path], merged.get(name, ([], None))[1])
+            paths = [path] if isinstance(path, str) else list(path)
+            merged[name] = (paths, merged.get(name, ([], None))[1])
         for name, path in (append or {}).items():
             paths, hw = merged.get(name, ([], None))
             merged[name] = (paths + [path], hw)
