@@ -26,6 +26,7 @@ from ..operators import (
     quality,
     receivables,
     reports,
+    risk,
     subscribers,
     validation,
 )
@@ -307,6 +308,16 @@ def shared_contact_groups(spark, tables_dir):
     return contacts.shared_contact_groups(customers)
 
 
+def late_payment_risk(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    bills, customers = _t(spark, tables_dir, "bills", "customers")
+    return risk.late_payment_risk(bills, customers, as_of)
+
+
+def churn_risk(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    customers, bills, ledger = _t(spark, tables_dir, "customers", "bills", "ledger_entries")
+    return risk.churn_risk(customers, bills, ledger, as_of)
+
+
 def track_reminders(spark, tables_dir, work=None):
     """Applies reminder requests to bills, publishes the new bills table and returns the tracked bills."""
     store = TableStore.adopt(spark, new_work_folder(spark, "track_reminders", work), tables_dir)
