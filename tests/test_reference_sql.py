@@ -1,5 +1,7 @@
 """Each job with reference SQL returns the same rows as DuckDB running that SQL on the same tables."""
 
+import os
+
 import pytest
 
 from conftest import assert_same_rows, duck
@@ -16,9 +18,13 @@ ORDERED = {
 CASES = sorted(all_reference_sql())
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", CASES)
-def test_job_matches_reference_sql(spark, sf001, name):
+def test_job_matches_reference_sql(spark, name, folder):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    if not os.path.isdir(tables):
+        pytest.skip(f"no {folder} tables")
     sql = all_reference_sql()[name]
-    expected = duck(sf001).execute(sql).fetchall()
-    df = getattr(jobs, name)(spark, sf001)
+    expected = duck(tables).execute(sql).fetchall()
+    df = getattr(jobs, name)(spark, tables)
     assert_same_rows(df.collect(), expected, ordered=name in ORDERED)
