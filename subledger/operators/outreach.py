@@ -78,10 +78,12 @@ def reminder_outbox(
     payment_number: str = DEFAULT_PAYMENT_NUMBER,
     brand: str = DEFAULT_BRAND,
     prefix_rule: str = "digits10",
+    match_by: str = "id",
 ) -> DataFrame:
     """Reminder message and chat link for every bill whose upper-cased status is UNPAID.
 
-    The contact phone is found by the bill's customer id. A missing customer or an
+    The contact phone is found by the bill's customer id (match_by='name' instead
+    takes the lowest-id customer with the same name). A missing customer or an
     empty phone gives the error 'Customer phone not found' and no link.
     """
     due = bills.where(upper_is("status", "UNPAID")).select(
@@ -89,6 +91,14 @@ def reminder_outbox(
     )
     contacts = customers.select(F.col("id").alias("customer_id"), "name", "phone")
     rows = due.join(contacts, "customer_id", "left")
+    if match_by == "name":
+        # The phone of the lowest-id customer carrying the bill's customer's name, as the desk tool did.
+        namesakes = customers.where(F.col("name").isNotNull()).groupBy("name").agg(
+            F.min_by("phone", "id").alias("_namesake_phone")
+        )
+        rows = rows.join(namesakes, "name", "left").withColumn("phone", F.col("_namesake_phone"))
+    elif match_by != "id":
+        raise ValueError(f"unknown match_by {match_by!r}")
     phone = normalized_phone("phone", prefix_rule)
     error = F.when(phone.isNull(), F.lit("Customer phone not found"))
     message = F.concat(

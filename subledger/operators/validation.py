@@ -86,3 +86,32 @@ def bill_request_error(op="op", customer_id="customer_id", amount="amount", due_
 def receipt_missing(receipt_no="receipt_no") -> Column:
     """A receipt number that is NULL or blank once stripped."""
     return F.coalesce(strip_text(receipt_no), F.lit("")) == ""
+
+
+def validate_bill_requests(bill_requests: DataFrame) -> DataFrame:
+    """seq, op and the first failing rule's message (NULL when valid) of every bill request."""
+    return bill_requests.select("seq", "op", bill_request_error().alias("error"))
+
+
+def validate_expense_requests(expense_requests: DataFrame) -> DataFrame:
+    """seq, op and the error of every add or update expense request."""
+    return expense_requests.where(F.col("op").isin("add", "update")).select("seq", "op", expense_error().alias("error"))
+
+
+def validate_payments(payment_requests: DataFrame, bills: DataFrame) -> DataFrame:
+    """seq, bill_id and the error of every settle request checked against the stored bills.
+
+    A request must name an existing bill that is not already paid (upper-cased
+    status PAID) and carry a receipt number that is not blank once stripped.
+    Each request is checked on its own; repeats within a batch are the
+    settlement's concern.
+    """
+    settle = payment_requests.where(F.col("kind") == "settle")
+    status = bills.select(F.col("id").alias("bill_id"), F.upper("status").alias("_status"), F.lit(True).alias("_found"))
+    j = settle.join(status, "bill_id", "left")
+    error = _first(
+        (F.col("bill_id").isNull() | F.col("_found").isNull(), "Select a bill"),
+        (F.coalesce(F.col("_status") == "PAID", F.lit(False)), "Bill already paid"),
+        (receipt_missing(), "Receipt number required"),
+    )
+    return j.select("seq", "bill_id", error.alias("error"))

@@ -286,6 +286,41 @@ def validate_customers_strict(spark, tables_dir):
     return validation.validate_customers_strict(requests)
 
 
+def validate_customers(spark, tables_dir):
+    (requests,) = _t(spark, tables_dir, "customer_requests")
+    return validation.validate_customers(requests)
+
+
+def validate_bill_requests(spark, tables_dir):
+    (requests,) = _t(spark, tables_dir, "bill_requests")
+    return validation.validate_bill_requests(requests)
+
+
+def validate_expense_requests(spark, tables_dir):
+    (requests,) = _t(spark, tables_dir, "expense_requests")
+    return validation.validate_expense_requests(requests)
+
+
+def validate_payments(spark, tables_dir):
+    requests, bills = _t(spark, tables_dir, "payment_requests", "bills")
+    return validation.validate_payments(requests, bills)
+
+
+def billable_customers(spark, tables_dir):
+    (customers,) = _t(spark, tables_dir, "customers")
+    return subscribers.billable_customers(customers)
+
+
+def month_income_detail(spark, tables_dir, month=None):
+    bills, customers = _t(spark, tables_dir, "bills", "customers")
+    return reports.detail_with_total(reports.month_income_detail(bills, customers, month or _month_of(DEFAULT_AS_OF)))
+
+
+def month_expense_detail(spark, tables_dir, month=None):
+    (expenses,) = _t(spark, tables_dir, "expenses")
+    return reports.detail_with_total(reports.month_expense_detail(expenses, month or _month_of(DEFAULT_AS_OF)))
+
+
 def expense_register(spark, tables_dir):
     (expenses,) = _t(spark, tables_dir, "expenses")
     return expenses.select(
