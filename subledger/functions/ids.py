@@ -23,9 +23,9 @@ def assign_ids(
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Adds `id_col` = base + rank of `key` (1, 2, ...). `key` must be a unique, non-NULL integer column."""
-    bounds = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
+    # One scalar subquery for both bounds; every reference to it reuses the same result.
+    bounds = df.agg(F.struct(F.min(key).alias("lo"), F.max(key).alias("hi"))).scalar()
+    lo, hi = bounds.getField("lo"), bounds.getField("hi")
     span = hi - lo + F.lit(1)
     bucket = F.floor((F.col(key) - lo).cast("decimal(38,0)") * F.lit(buckets) / span).cast("int")
     tagged = df.withColumn("_bucket", bucket)

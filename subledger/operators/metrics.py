@@ -59,7 +59,8 @@ def share_of_total(grouped: DataFrame, value: str, places: int = 1, name: str =
 
 def income_by_month(ledger: DataFrame) -> DataFrame:
     """month, income (0 when all amounts are NULL), entries: ledger income per payment month."""
-    entries = distinct_entries(ledger, "amount", "payment_date").where(F.col("payment_date").isNotNull())
+    # Copies of an entry are identical, so filtering before de-duplication is exact and reaches the scan.
+    entries = distinct_entries(ledger.where(F.col("payment_date").isNotNull()), "amount", "payment_date")
     return entries.groupBy(month_of("payment_date").alias("month")).agg(
         _d28(sum0("amount")).alias("income"), F.count(F.lit(1)).alias("entries")
     )
@@ -300,8 +301,7 @@ def _method_key(c: str) -> Column:
 def cash_flow_by_method_month(ledger: DataFrame, expenses: DataFrame) -> DataFrame:
     """Money in (ledger) and out (expenses) per month and normalised payment method, with the net."""
     inflow = (
-        distinct_entries(ledger, "amount", "payment_date", "payment_method")
-        .where(F.col("payment_date").isNotNull())
+        distinct_entries(ledger.where(F.col("payment_date").isNotNull()), "amount", "payment_date", "payment_method")
         .groupBy(month_of("payment_date").alias("month"), _method_key("payment_method").alias("method_key"))
         .agg(_d28(sum0("amount")).alias("inflow"))
     )
@@ -326,10 +326,13 @@ def cash_flow_by_method_month(ledger: DataFrame, expenses: DataFrame) -> DataFra
 
 def late_postings_by_month(ledger: DataFrame, expenses: DataFrame) -> DataFrame:
     """Rows recorded (created_at) in a later month than the month they belong to, per month and source."""
-    entries = distinct_entries(ledger, "amount", "payment_date", "created_at").where(
-        F.col("payment_date").isNotNull()
-        & F.col("created_at").isNotNull()
-        & (month_of("created_at") > month_of("payment_date"))
+    entries = distinct_entries(
+        ledger.where(
+            F.col("payment_date").isNotNull()
+            & F.col("created_at").isNotNull()
+            & (month_of("created_at") > month_of("payment_date"))
+        ),
+        "amount", "payment_date", "created_at",
     )
     led = entries.groupBy(month_of("payment_date").alias("month")).agg(
         F.count(F.lit(1)).alias("rows"), _d28(sum0("amount")).alias("amount")
@@ -351,8 +354,7 @@ def income_by_plan_month(ledger: DataFrame, bills: DataFrame, customers: DataFra
     customers see one row per bill rather than one per ledger row.
     """
     per_bill = (
-        distinct_entries(ledger, "amount", "payment_date", "bill_id")
-        .where(F.col("payment_date").isNotNull())
+        distinct_entries(ledger.where(F.col("payment_date").isNotNull()), "amount", "payment_date", "bill_id")
         .groupBy(month_of("payment_date").alias("month"), "bill_id")
         .agg(F.sum("amount").alias("income"), F.count(F.lit(1)).alias("entries"))
     )

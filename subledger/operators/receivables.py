@@ -220,8 +220,7 @@ def bill_ledger_reconciliation(bills: DataFrame, ledger: DataFrame) -> DataFrame
     both join sides have unique keys and no task receives a hot key.
     """
     postings = (
-        distinct_entries(ledger, "bill_id", "amount")
-        .where(F.col("bill_id").isNotNull())
+        distinct_entries(ledger.where(F.col("bill_id").isNotNull()), "bill_id", "amount")
         .groupBy("bill_id")
         .agg(F.count(F.lit(1)).alias("postings"), sum0("amount").cast(DEC28).alias("posted"))
     )
