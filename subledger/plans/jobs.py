@@ -356,12 +356,12 @@ def churn_risk(spark, tables_dir, as_of=DEFAULT_AS_OF):
 def track_reminders(spark, tables_dir, work=None):
     """Applies reminder requests to bills, publishes the new bills table and returns the tracked bills."""
     store = TableStore.adopt(spark, new_work_folder(spark, "track_reminders", work), tables_dir)
-    bills = store.read("bills")
     (requests,) = _t(spark, tables_dir, "reminder_requests")
-    tracked = outreach.track_reminders(bills, requests)
+    rows, untouched = store.split("bills", keys=requests.select("bill_id"))
+    tracked = outreach.track_reminders(rows, requests)
     path = store.stage("reminders_tracked", tracked)
-    new_bills = store.stage("bills", outreach.apply_reminders(bills, spark.read.parquet(path)))
-    store.publish(replace={"bills": new_bills, "reminders_tracked": path})
+    new_rows = store.stage("bills", outreach.apply_reminders(rows, spark.read.parquet(path)))
+    store.publish(replace={"bills": untouched + [new_rows], "reminders_tracked": path})
     return store.read_report("reminders_tracked")
 
 
@@ -458,15 +458,19 @@ def startup_refresh(spark, tables_dir, as_of=DEFAULT_AS_OF, work=None):
 def run_billing(store: TableStore, as_of=DEFAULT_AS_OF, due_date=None) -> DataFrame:
     """One billing run from the store's published tables; publishes new bills and the outcome report.
 
-    Always starts from the last published version, so rerunning after a stop
-    ignores anything a stopped attempt wrote and yields the same ids.
+    Only files holding bills of the run's month are rewritten (copy-on-write);
+    new bills join them in the same new folder. Always starting from the last
+    published version means a rerun after a stop ignores anything a stopped
+    attempt wrote and yields the same ids.
     """
     customers, bills = store.read("customers"), store.read("bills")
     base = _base(bills, store.high_water("bills"))
-    outcomes, new_bills = billing.billing_run(customers, bills, as_of, due_date, base)
+    month = _month_of(as_of)
+    rows, untouched = store.split("bills", where=F.col("bill_month") == month)
+    outcomes, new_rows = billing.billing_run(customers, rows, as_of, due_date, base)
     report = store.stage("billing_outcomes", outcomes)
-    staged = store.stage("bills", new_bills)
-    store.publish(replace={"bills": staged, "billing_outcomes": report})
+    staged = store.stage("bills", new_rows)
+    store.publish(replace={"bills": untouched + [staged], "billing_outcomes": report})
     return store.read_report("billing_outcomes")
 
 
@@ -483,21 +487,23 @@ def outcome_counts(outcomes: DataFrame) -> DataFrame:
 def run_settlement(store: TableStore, payment_requests: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Settles a batch against the published bills and ledger and publishes both together.
 
-    New ledger lines go into a new segment of the append-only ledger; bills get
-    a new version. Starting from the last published version makes a restart
-    repeat exactly the same decisions and ids.
+    Only the bill files holding requested bills are rewritten; new ledger lines
+    go into a new segment of the append-only ledger. Starting from the last
+    published version makes a restart repeat exactly the same decisions and ids.
     """
-    bills, customers, ledger = store.read("bills"), store.read("customers"), store.read("ledger_entries")
+    customers, ledger = store.read("customers"), store.read("ledger_entries")
     hw = store.high_water("ledger_entries")
-    outcomes, new_bills, ledger_rows = billing.settle_bills(
-        bills, customers, payment_requests, ledger, as_of, _base(ledger, hw)
+    requested = payment_requests.where(F.col("kind") == "settle").select(F.col("bill_id").alias("id"))
+    rows, untouched = store.split("bills", keys=requested)
+    outcomes, new_rows, ledger_rows = billing.settle_bills(
+        rows, customers, payment_requests, ledger, as_of, _base(ledger, hw)
     )
     report = store.stage("settlement_outcomes", outcomes)
     segment = store.stage("ledger_entries", ledger_rows)
-    staged = store.stage("bills", new_bills)
+    staged = store.stage("bills", new_rows)
     top = spark_max_id(store.spark, segment, ledger, hw)
     store.publish(
-        replace={"bills": staged, "settlement_outcomes": report},
+        replace={"bills": untouched + [staged], "settlement_outcomes": report},
         append={"ledger_entries": segment},
         high_water={"ledger_entries": top},
     )
@@ -536,12 +542,12 @@ def customer_maintenance(spark, tables_dir, work=None):
     store = TableStore.adopt(spark, new_work_folder(spark, "customer_maintenance", work), tables_dir)
     customers, bills = store.read("customers"), store.read("bills")
     (requests,) = _t(spark, tables_dir, "customer_requests")
-    outcomes, new_customers = maintenance.customer_maintenance(
-        customers, requests, bills, _base(customers, store.high_water("customers"))
-    )
+    base = _base(customers, store.high_water("customers"))
+    rows, untouched = store.split("customers", keys=requests.select("id"))
+    outcomes, new_rows = maintenance.customer_maintenance(rows, requests, bills, base)
     report = store.stage("customer_outcomes", outcomes)
-    staged = store.stage("customers", new_customers)
-    store.publish(replace={"customers": staged, "customer_outcomes": report})
+    staged = store.stage("customers", new_rows)
+    store.publish(replace={"customers": untouched + [staged], "customer_outcomes": report})
     return store.read_report("customer_outcomes")
 
 
@@ -549,16 +555,18 @@ def expense_maintenance(spark, tables_dir, as_of=DEFAULT_AS_OF, work=None):
     store = TableStore.adopt(spark, new_work_folder(spark, "expense_maintenance", work), tables_dir)
     expenses = store.read("expenses")
     (requests,) = _t(spark, tables_dir, "expense_requests")
-    base = _base(expenses, store.high_water("expenses"))
-    outcomes, new_expenses = maintenance.expense_maintenance(expenses, requests, as_of, base)
+    stored = store.high_water("expenses")
+    base = _base(expenses, stored)
+    rows, untouched = store.split("expenses", keys=requests.select("id"))
+    outcomes, new_rows = maintenance.expense_maintenance(rows, requests, as_of, base)
     report = store.stage("expense_outcomes", outcomes)
-    staged = store.stage("expenses", new_expenses)
-    written = spark.read.parquet(report)
-    top = written.agg(F.max("id")).first()[0]
-    old = expenses.agg(F.max("id")).first()[0]
-    marks = [v for v in (top, old, store.high_water("expenses")) if v is not None]
+    staged = store.stage("expenses", new_rows)
+    marks = [
+        v for v in (spark.read.parquet(report).agg(F.max("id")).first()[0],
+                    expenses.agg(F.max("id")).first()[0], stored) if v is not None
+    ]
     store.publish(
-        replace={"expenses": staged, "expense_outcomes": report},
+        replace={"expenses": untouched + [staged], "expense_outcomes": report},
         high_water={"expenses": max(marks) if marks else None},
     )
     return store.read_report("expense_outcomes")
@@ -568,8 +576,12 @@ def bill_maintenance(spark, tables_dir, as_of=DEFAULT_AS_OF, work=None):
     store = TableStore.adopt(spark, new_work_folder(spark, "bill_maintenance", work), tables_dir)
     bills = store.read("bills")
     (requests,) = _t(spark, tables_dir, "bill_requests")
-    outcomes, new_bills = billing.bill_maintenance(bills, requests, as_of, _base(bills, store.high_water("bills")))
+    base = _base(bills, store.high_water("bills"))
+    rows, untouched = store.split(
+        "bills", where=F.col("bill_month") == _month_of(as_of), keys=requests.select("bill_id")
+    )
+    outcomes, new_rows = billing.bill_maintenance(rows, requests, as_of, base)
     report = store.stage("bill_outcomes", outcomes)
-    staged = store.stage("bills", new_bills)
-    store.publish(replace={"bills": staged, "bill_outcomes": report})
+    staged = store.stage("bills", new_rows)
+    store.publish(replace={"bills": untouched + [staged], "bill_outcomes": report})
     return store.read_report("bill_outcomes")

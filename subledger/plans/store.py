@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,6 +41,11 @@ MANIFEST = T.StructType([
 ])
 
 
+def _same_form(path: str) -> str:
+    """One spelling for local file URIs (file:///x and file:/x name the same file)."""
+    return "file:/" + path[len("file:///"):] if path.startswith("file:///") else path
+
+
 class TableStore:
     """Versioned tables under `root`, published together through manifests."""
 
@@ -103,6 +108,39 @@ class TableStore:
         _, tables = self.published()
         return self.spark.read.parquet(*tables[name][0])
 
+    def split(
+        self,
+        name: str,
+        where: Column | None = None,
+        keys: DataFrame | None = None,
+        key: str = "id",
+    ) -> tuple[DataFrame, list[str]]:
+        """Copy-on-write support: the rows of every file holding a row to change, and the other files.
+
+        Files are found from rows matching `where` (pushed down to the scan) or
+        whose `key` appears in `keys` (a semi join on one column). A job then
+        rewrites only the returned rows and publishes the table as the untouched
+        files plus its new folder, so a small batch does not rewrite the whole
+        table. Only file names travel to the driver (bounded by the file count).
+        """
+        schema = schemas.TABLES[name]
+        current = self.read(name)
+        files = [_same_form(f) for f in current.inputFiles()]
+        tagged = current.select(*current.columns, F.col("_metadata.file_path").alias("_file"))
+        hits = []
+        if where is not None:
+            hits.append(tagged.where(where).select("_file"))
+        if keys is not None:
+            wanted = keys.select(F.col(keys.columns[0]).alias(key)).where(F.col(key).isNotNull()).distinct()
+            hits.append(tagged.select(key, "_file").join(wanted, key, "left_semi").select("_file"))
+        affected = set()
+        for h in hits:
+            affected |= {_same_form(r[0]) for r in h.distinct().collect()}
+        touched = [f for f in files if f in affected]
+        untouched = [f for f in files if f not in affected]
+        rows = self.spark.read.schema(schema).parquet(*touched) if touched else self.spark.createDataFrame([], schema)
+        return rows, untouched
+
     def high_water(self, name: str) -> int | None:
         """The largest id ever handed out for a table, carried across deletes."""
         return self.published()[1].get(name, ([], None))[1]
