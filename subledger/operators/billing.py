@@ -79,7 +79,8 @@ def billing_run(
 
     active = customers.where(F.col("status") == "ACTIVE").select(F.col("id").alias("customer_id"), "monthly_amount")
     summary = _month_summary(bills, month)
-    classified = active.join(summary, "customer_id", "left")
+    # Classified once: the outcomes, the id assignment and the new rows all read it.
+    classified = active.join(summary, "customer_id", "left").checkpoint()
     outcome = (
         F.when(F.col("_bills").isNull(), "inserted").when(F.col("_open") > 0, "updated").otherwise("locked")
     )
@@ -137,7 +138,7 @@ def bill_maintenance(
         F.min("seq").alias("_first"),
         F.max_by(F.struct("_amount", "_due", "seq"), "seq").alias("_last"),
     )
-    per_customer = per_customer.join(summary, "customer_id", "left")
+    per_customer = per_customer.join(summary, "customer_id", "left").checkpoint()
     inserting = per_customer.where(F.col("_bills").isNull()).select("customer_id", F.col("_first").alias("seq"))
     inserted = assign_ids(inserting, "seq", base, "_new_id")
 
@@ -238,7 +239,8 @@ def settle_bills(
         F.col("id").alias("bill_id"), F.col("customer_id").alias("_cid"), F.col("amount").alias("_amount"),
         bill_is_paid("status").alias("_was_paid"), F.lit(True).alias("_exists"),
     )
-    r = req.join(info, "bill_id", "left")
+    # Requests with their bill's facts, decided once and read by every output.
+    r = req.join(info, "bill_id", "left").checkpoint()
     candidates = r.where(F.col("_exists").isNotNull() & ~F.col("_was_paid") & ~F.col("_no_receipt"))
     winners = candidates.groupBy("bill_id").agg(
         F.min_by(F.struct("seq", "payment_method", "receipt_no"), "seq").alias("_w")

@@ -68,7 +68,8 @@ def _resolve(
         .groupBy("id")
         .agg(F.min("seq").alias("death"))
     )
-    life = born.join(deaths, "id", "left")
+    # Each referenced id's life interval; small (bounded by the batch) and read by every output.
+    life = born.join(deaths, "id", "left").checkpoint()
 
     t = targeted.join(life.withColumn("_known", F.lit(True)), "id", "left")
     if refused_ids is not None:
@@ -149,8 +150,10 @@ def customer_maintenance(
     }
     add_values = {**values, "status": F.coalesce("status", F.lit("ACTIVE"))}
     update_values = {**values, "status": F.col("status")}
-    # Distinct billed customer ids; partial aggregation collapses the reseller's bills map-side.
-    billed = bills.where(F.col("customer_id").isNotNull()).select(F.col("customer_id").alias("id")).distinct()
+    # Only the ids some delete names matter: a semi join keeps the bill scan to one column and
+    # the distinct collapses the reseller's many bills map-side.
+    deletes = customer_requests.where((F.col("op") == "delete") & F.col("id").isNotNull()).select("id").distinct()
+    billed = bills.select(F.col("customer_id").alias("id")).join(deletes, "id", "left_semi").distinct()
     return _resolve(
         customers, req, add_values, update_values, [f.name for f in CUSTOMERS.fields], base_id, billed
     )

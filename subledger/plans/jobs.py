@@ -37,6 +37,10 @@ from .store import TableStore
 
 DEFAULT_AS_OF = "2026-12-20 10:00:00"
 
+# Bills files are written sorted by (bill_month, id): monthly runs and settlements of
+# recent bills then read few row groups and rewrite few files.
+BILL_CLUSTERING = ["bill_month", "id"]
+
 
 def _month_of(as_of) -> str:
     return dt.datetime.fromisoformat(str(as_of)).strftime("%Y-%m")
@@ -360,7 +364,7 @@ def track_reminders(spark, tables_dir, work=None):
     rows, untouched = store.split("bills", keys=requests.select("bill_id"))
     tracked = outreach.track_reminders(rows, requests)
     path = store.stage("reminders_tracked", tracked)
-    new_rows = store.stage("bills", outreach.apply_reminders(rows, spark.read.parquet(path)))
+    new_rows = store.stage("bills", outreach.apply_reminders(rows, spark.read.parquet(path)), BILL_CLUSTERING)
     store.publish(replace={"bills": untouched + [new_rows], "reminders_tracked": path})
     return store.read_report("reminders_tracked")
 
@@ -382,9 +386,11 @@ def reminder_outbox(spark, tables_dir, as_of=DEFAULT_AS_OF, work=None, **params)
     bills, customers = store.read("bills"), store.read("customers")
     outbox_path = store.stage("reminder_outbox", outreach.reminder_outbox(bills, customers, **params))
     outbox = spark.read.parquet(outbox_path)
-    tracked = outreach.track_reminders(bills, outreach.reminders_from_outbox(outbox, as_of))
-    new_bills = store.stage("bills", outreach.apply_reminders(bills, tracked))
-    store.publish(replace={"bills": new_bills, "reminder_outbox": outbox_path})
+    reminders = outreach.reminders_from_outbox(outbox, as_of)
+    rows, untouched = store.split("bills", keys=reminders.select("bill_id"))
+    tracked = outreach.track_reminders(rows, reminders)
+    new_rows = store.stage("bills", outreach.apply_reminders(rows, tracked), BILL_CLUSTERING)
+    store.publish(replace={"bills": untouched + [new_rows], "reminder_outbox": outbox_path})
     return store.read_report("reminder_outbox")
 
 
@@ -469,7 +475,7 @@ def run_billing(store: TableStore, as_of=DEFAULT_AS_OF, due_date=None) -> DataFr
     rows, untouched = store.split("bills", where=F.col("bill_month") == month)
     outcomes, new_rows = billing.billing_run(customers, rows, as_of, due_date, base)
     report = store.stage("billing_outcomes", outcomes)
-    staged = store.stage("bills", new_rows)
+    staged = store.stage("bills", new_rows, BILL_CLUSTERING)
     store.publish(replace={"bills": untouched + [staged], "billing_outcomes": report})
     return store.read_report("billing_outcomes")
 
@@ -500,7 +506,7 @@ def run_settlement(store: TableStore, payment_requests: DataFrame, as_of=DEFAULT
     )
     report = store.stage("settlement_outcomes", outcomes)
     segment = store.stage("ledger_entries", ledger_rows)
-    staged = store.stage("bills", new_rows)
+    staged = store.stage("bills", new_rows, BILL_CLUSTERING)
     top = spark_max_id(store.spark, segment, ledger, hw)
     store.publish(
         replace={"bills": untouched + [staged], "settlement_outcomes": report},
@@ -582,6 +588,6 @@ def bill_maintenance(spark, tables_dir, as_of=DEFAULT_AS_OF, work=None):
     )
     outcomes, new_rows = billing.bill_maintenance(rows, requests, as_of, base)
     report = store.stage("bill_outcomes", outcomes)
-    staged = store.stage("bills", new_rows)
+    staged = store.stage("bills", new_rows, BILL_CLUSTERING)
     store.publish(replace={"bills": untouched + [staged], "bill_outcomes": report})
     return store.read_report("bill_outcomes")

@@ -147,9 +147,17 @@ class TableStore:
 
     # ------------------------------------------------------------ writing
 
-    def stage(self, name: str, df: DataFrame) -> str:
-        """Writes `df` to a fresh attempt folder (never published by itself) and returns its path."""
+    def stage(self, name: str, df: DataFrame, cluster_by: list[str] | None = None) -> str:
+        """Writes `df` to a fresh attempt folder (never published by itself) and returns its path.
+
+        `cluster_by` sorts rows within each output file (no shuffle), so Parquet
+        row-group statistics stay narrow on those keys and later changes that
+        filter on them read and touch little. Rows keep the partitioning they
+        arrive with, which for rewritten files is already narrow.
+        """
         path = f"{self.root}/data/{name}/{uuid.uuid4().hex}.parquet"
+        if cluster_by:
+            df = df.sortWithinPartitions(*cluster_by)
         df.write.mode("errorifexists").parquet(path)
         return path
 
