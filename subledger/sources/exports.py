@@ -27,11 +27,22 @@ def export_transactions(spark: SparkSession, ledger: DataFrame, bills: DataFrame
     if ledger.isEmpty():
         return spark.createDataFrame([], EXPORT_SCHEMA)
     rows = transactions_with_receipts(ledger, bills)
-    rows.write.mode("errorifexists").option("header", True).csv(out_path)
+    # Text is written as stored: no trimming, empty text distinct from NULL.
+    (
+        rows.write.mode("errorifexists")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("emptyValue", '""')
+        .csv(out_path)
+    )
     return (
         spark.read.schema(EXPORT_SCHEMA)
         .option("header", True)
         .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("emptyValue", "")
         .csv(out_path)
     )
 
