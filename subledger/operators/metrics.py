@@ -350,18 +350,31 @@ def late_postings_by_month(ledger: DataFrame, expenses: DataFrame) -> DataFrame:
 def income_by_plan_month(ledger: DataFrame, bills: DataFrame, customers: DataFrame) -> DataFrame:
     """Ledger income per month and the current plan of the paying customer (NULL when untraceable).
 
-    Entries are first reduced to (month, bill_id) totals, so the joins to bills and
-    customers see one row per bill rather than one per ledger row.
+    Entries that name a bill are shuffled once by bill_id: copies share it, so
+    that one exchange serves de-duplication, the per-(bill, month) totals and
+    the join with bills. Entries without a bill (older postings, other income)
+    could be a large share of the ledger; they skip that exchange, so NULL never
+    becomes a hot key, and are de-duplicated by id instead.
     """
+    dated = ledger.where(F.col("payment_date").isNotNull()).select("id", "amount", "payment_date", "bill_id")
     per_bill = (
-        distinct_entries(ledger.where(F.col("payment_date").isNotNull()), "amount", "payment_date", "bill_id")
-        .groupBy(month_of("payment_date").alias("month"), "bill_id")
+        dated.where(F.col("bill_id").isNotNull())
+        .repartition("bill_id")
+        .dropDuplicates(["bill_id", "id"])
+        .groupBy("bill_id", month_of("payment_date").alias("month"))
         .agg(F.sum("amount").alias("income"), F.count(F.lit(1)).alias("entries"))
     )
     bill_customer = bills.select(F.col("id").alias("bill_id"), "customer_id")
     plan = customers.select(F.col("id").alias("customer_id"), "plan_name")
     traced = per_bill.join(bill_customer, "bill_id", "left").join(plan, "customer_id", "left")
-    return traced.groupBy("month", "plan_name").agg(
+    untraced = (
+        distinct_entries(dated.where(F.col("bill_id").isNull()), "amount", "payment_date")
+        .groupBy(month_of("payment_date").alias("month"))
+        .agg(F.sum("amount").alias("income"), F.count(F.lit(1)).alias("entries"))
+        .withColumn("plan_name", F.lit(None).cast("string"))
+    )
+    both = traced.select("month", "plan_name", "income", "entries").unionByName(untraced)
+    return both.groupBy("month", "plan_name").agg(
         _d28(sum0("income")).alias("income"), F.sum("entries").cast("bigint").alias("entries")
     )
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.ledger import distinct_entries
 from ..functions.text import (
     bill_is_open,
     bill_is_paid,
@@ -219,8 +218,13 @@ def bill_ledger_reconciliation(bills: DataFrame, ledger: DataFrame) -> DataFrame
     Postings are reduced to one row per bill_id before the full outer join, so
     both join sides have unique keys and no task receives a hot key.
     """
+    # Copies of an entry share its bill_id, so one shuffle by bill_id serves the
+    # de-duplication, the per-bill totals and the join with bills.
     postings = (
-        distinct_entries(ledger.where(F.col("bill_id").isNotNull()), "bill_id", "amount")
+        ledger.where(F.col("bill_id").isNotNull())
+        .select("id", "bill_id", "amount")
+        .repartition("bill_id")
+        .dropDuplicates(["bill_id", "id"])
         .groupBy("bill_id")
         .agg(F.count(F.lit(1)).alias("postings"), sum0("amount").cast(DEC28).alias("posted"))
     )
