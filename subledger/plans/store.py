@@ -114,6 +114,7 @@ class TableStore:
         where: Column | None = None,
         keys: DataFrame | None = None,
         key: str = "id",
+        schema: T.StructType | None = None,
     ) -> tuple[DataFrame, list[str]]:
         """Copy-on-write support: the rows of every file holding a row to change, and the other files.
 
@@ -123,8 +124,8 @@ class TableStore:
         files plus its new folder, so a small batch does not rewrite the whole
         table. Only file names travel to the driver (bounded by the file count).
         """
-        schema = schemas.TABLES[name]
-        current = self.read(name)
+        schema = schema or schemas.TABLES[name]
+        current = self.read(name, schema)
         files = [_same_form(f) for f in current.inputFiles()]
         tagged = current.select(*current.columns, F.col("_metadata.file_path").alias("_file"))
         hits = []

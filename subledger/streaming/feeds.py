@@ -154,16 +154,18 @@ def start_settlement(
     def write(batch: DataFrame, batch_id: int) -> None:
         _write_once(batch, f"{log}/batch={batch_id}")
         _, tables = store.published()
-        base_bills = spark.read.schema(schemas.BILLS).parquet(*tables["base_bills"][0])
         base_ledger = spark.read.schema(schemas.LEDGER).parquet(*tables["base_ledger_entries"][0])
         customers = spark.read.schema(schemas.CUSTOMERS).parquet(*tables["base_customers"][0])
         requests = spark.read.schema(schemas.PAYMENT_REQUESTS).parquet(log)
-        outcomes, new_bills, posted = billing.settle_bills(base_bills, customers, requests, base_ledger, as_of)
+        # Only base bill files holding a requested bill are re-read and rewritten.
+        named = requests.where(F.col("kind") == "settle").select(F.col("bill_id").alias("id"))
+        rows, untouched = store.split("base_bills", keys=named, schema=schemas.BILLS)
+        outcomes, new_rows, posted = billing.settle_bills(rows, customers, requests, base_ledger, as_of)
         report = store.stage("settlement_outcomes", outcomes)
         postings = store.stage("stream_postings", posted)
-        staged = store.stage("bills", new_bills)
+        staged = store.stage("bills", new_rows, ["bill_month", "id"])
         store.publish(replace={
-            "bills": staged,
+            "bills": untouched + [staged],
             "settlement_outcomes": report,
             "ledger_entries": tables["base_ledger_entries"][0] + [postings],
         })
