@@ -2,8 +2,8 @@
 
 Customers and contact keys form a bipartite graph; groups are its connected
 components. Components are found by iterated minimum-label propagation
-(customer -> key -> customer), which needs only joins and map-side-combinable
-min aggregates, so a phone shared by a huge number of customers is reduced per
+(customer -> key -> customer) with pointer jumping (a customer also takes its
+label's label), which needs only joins and map-side-combinable min aggregates, so a phone shared by a huge number of customers is reduced per
 input split instead of being gathered in one task, and no pairs of customers
 are ever produced. Each round's labels are checkpointed to the session's
 checkpoint folder to cut lineage; rounds continue until no label changes.
@@ -39,8 +39,13 @@ def connected_labels(memberships: DataFrame) -> DataFrame:
     while True:
         key_min = memberships.join(labels, "id").groupBy("key").agg(F.min("label").alias("_kl"))
         reached = memberships.join(key_min, "key").groupBy("id").agg(F.min("_kl").alias("_nl"))
-        new = labels.join(reached, "id", "left").select(
+        spread = labels.join(reached, "id", "left").select(
             "id", F.least("label", F.coalesce("_nl", "label")).alias("label")
+        )
+        # Pointer jumping: take the label of one's label, which halves long chains each round.
+        parent = spread.select(F.col("id").alias("label"), F.col("label").alias("_pl"))
+        new = spread.join(parent, "label", "left").select(
+            "id", F.least("label", F.coalesce("_pl", "label")).alias("label")
         ).checkpoint()
         changed = new.join(labels.withColumnRenamed("label", "_old"), "id").where(
             F.col("label") != F.col("_old")

@@ -64,3 +64,16 @@ def test_matches_union_find_on_stored_customers(spark):
     expected = brute_force_groups([(r["id"], r["phone"], r["email"]) for r in customers.collect()])
     got = {tuple(r) for r in contacts.shared_contact_groups(customers).collect()}
     assert got == expected
+
+
+def test_long_chain_is_one_group(spark):
+    # Made-up chain: customer i shares a phone with i+1 when i is even and an e-mail when i is odd.
+    n = 120
+    rows = []
+    for i in range(1, n + 1):
+        phone = f"90000{(i + 1) // 2:05d}"
+        email = f"p{i // 2}@mail.com"
+        rows.append((i, f"C{i}", phone, email, None, None, Decimal("1"), "ACTIVE"))
+    got = contacts.shared_contact_groups(spark.createDataFrame(rows, schemas.CUSTOMERS)).collect()
+    assert {(r[1], r[2]) for r in got} == {(1, n)} and len(got) == n
+    assert brute_force_groups([(r[0], r[2], r[3]) for r in rows]) == {tuple(r) for r in got}
