@@ -92,7 +92,7 @@ def reminder_outbox(
     contacts = customers.select(F.col("id").alias("customer_id"), "name", "phone")
     rows = due.join(contacts, "customer_id", "left")
     if match_by == "name":
-        # The phone of the lowest-id customer carrying the bill's customer's name, as the desk tool did.
+        # Legacy lookup: the phone of the lowest-id customer carrying the bill's customer's name.
         namesakes = customers.where(F.col("name").isNotNull()).groupBy("name").agg(
             F.min_by("phone", "id").alias("_namesake_phone")
         )
