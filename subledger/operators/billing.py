@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .. import vocabulary as V
 from ..functions.ids import assign_ids, high_water_mark
 from ..functions.text import (
     bill_is_paid,
@@ -255,10 +256,10 @@ def settle_bills(
         .otherwise("settled")
     )
     error = (
-        F.when(F.col("bill_id").isNull(), "Select a bill")
+        F.when(F.col("bill_id").isNull(), V.SELECT_A_BILL)
         .when(F.col("_exists").isNull(), F.lit(None))
-        .when(F.col("_was_paid") | (win_seq.isNotNull() & (F.col("seq") > win_seq)), "Bill already paid")
-        .when(F.col("_no_receipt"), "Receipt number required")
+        .when(F.col("_was_paid") | (win_seq.isNotNull() & (F.col("seq") > win_seq)), V.BILL_ALREADY_PAID)
+        .when(F.col("_no_receipt"), V.RECEIPT_REQUIRED)
     )
     outcomes = r.select("seq", "bill_id", outcome.alias("outcome"), error.cast("string").alias("error"))
 
@@ -275,15 +276,15 @@ def settle_bills(
     ts = literal(now)
     ledger_rows = posted.select(
         "id",
-        F.lit("INCOME").alias("type"),
-        F.lit("Bill Payment").alias("category"),
+        F.lit(V.LEDGER_TYPE).alias("type"),
+        F.lit(V.LEDGER_CATEGORY).alias("category"),
         F.col("_amount").alias("amount"),
-        F.concat(F.lit("Bill #"), F.col("bill_id").cast("string"), F.lit(" Payment")).alias("note"),
+        F.concat(F.lit(V.NOTE_PREFIX), F.col("bill_id").cast("string"), F.lit(V.NOTE_SUFFIX)).alias("note"),
         ts.alias("date"),
         "bill_id",
         ts.alias("payment_date"),
         ts.alias("created_at"),
-        F.coalesce("_name", F.lit("Unknown")).alias("customer"),
+        F.coalesce("_name", F.lit(V.UNKNOWN_PAYER)).alias("customer"),
         F.col("_method").alias("payment_method"),
     )
 
@@ -316,10 +317,10 @@ def post_income(payment_requests: DataFrame, as_of, ledger: DataFrame | None = N
     return numbered.select(
         "seq",
         F.col("_new_id").alias("id"),
-        F.lit("INCOME").alias("type"),
-        F.lit("Bill Payment").alias("category"),
+        F.lit(V.LEDGER_TYPE).alias("type"),
+        F.lit(V.LEDGER_CATEGORY).alias("category"),
         parse_money("amount").alias("amount"),
-        F.concat(F.lit("Bill #"), F.coalesce(F.col("bill_id").cast("string"), F.lit("None")), F.lit(" Payment")).alias("note"),
+        F.concat(F.lit(V.NOTE_PREFIX), F.coalesce(F.col("bill_id").cast("string"), F.lit("None")), F.lit(V.NOTE_SUFFIX)).alias("note"),
         ts.alias("date"),
         "bill_id",
         ts.alias("payment_date"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .. import vocabulary as V
 from ..functions.text import (
     bill_is_open,
     money_text,
@@ -52,7 +53,7 @@ def _amount_or_none(c: str):
 
 def payment_link(payee_id: str, payee_name: str):
     """upi:// link for the current row's amount and bill_month."""
-    note = F.concat(F.lit("Internet Bill - "), F.coalesce("bill_month", F.lit("None")))
+    note = F.concat(F.lit(V.PAYMENT_NOTE_PREFIX), F.coalesce("bill_month", F.lit("None")))
     return F.concat(
         F.lit(f"upi://pay?pa={payee_id}&pn="),
         url_quote(F.lit(payee_name)),
@@ -100,7 +101,7 @@ def reminder_outbox(
     elif match_by != "id":
         raise ValueError(f"unknown match_by {match_by!r}")
     phone = normalized_phone("phone", prefix_rule)
-    error = F.when(phone.isNull(), F.lit("Customer phone not found"))
+    error = F.when(phone.isNull(), F.lit(V.PHONE_NOT_FOUND))
     message = F.concat(
         F.lit("Hello "), F.coalesce("name", F.lit("")), F.lit(",\n\n"),
         F.lit("Internet Bill Reminder\n\n"),
@@ -137,7 +138,7 @@ def invoice_documents(bills: DataFrame, customers: DataFrame, as_of, brand: str
     body = F.concat_ws(
         "\n",
         F.lit(brand),
-        F.lit("Internet Service Provider"),
+        F.lit(V.INVOICE_SUBTITLE),
         F.concat(F.lit("Bill ID: "), v("id")),
         F.concat(F.lit("Bill Month: "), v("bill_month")),
         F.concat(F.lit("Customer Name: "), v("name")),
@@ -146,7 +147,7 @@ def invoice_documents(bills: DataFrame, customers: DataFrame, as_of, brand: str
         F.concat(F.lit("Due Date: "), v(F.date_format("due_date", "yyyy-MM-dd"))),
         F.when(paid, F.concat(F.lit("Paid Via: "), v("payment_method"))),
         F.when(paid, F.concat(F.lit("Paid On: "), v(F.date_format("payment_date", "yyyy-MM-dd HH:mm:ss")))),
-        F.lit("This is a system generated bill."),
+        F.lit(V.INVOICE_FOOTER),
         F.lit(f"Generated on {generated}"),
     )
     return reg.select(

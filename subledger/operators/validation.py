@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .. import vocabulary as V
 from ..functions.text import is_blank, is_money, is_ten_digits, strip_text
 
 # The strict form's e-mail pattern, with Unicode word characters.
@@ -28,10 +29,10 @@ def customer_error_basic(name="name", phone="phone", email="email", amount="amou
     e = F.col(email)
     bad_email = ~is_blank(e) & ~(e.contains("@") & e.contains("."))
     return _first(
-        (is_blank(name), "Name is required"),
-        (~is_ten_digits(phone), "Phone number must be exactly 10 digits"),
-        (bad_email, "Invalid email format"),
-        (~is_money(amount), "Amount must be a number"),
+        (is_blank(name), V.NAME_REQUIRED),
+        (~is_ten_digits(phone), V.PHONE_BASIC),
+        (bad_email, V.EMAIL_INVALID),
+        (~is_money(amount), V.AMOUNT_NOT_NUMBER),
     )
 
 
@@ -39,11 +40,11 @@ def customer_error_strict(name="name", phone="phone", email="email", amount="amo
     """The stricter form rules: fields are stripped first and NULL counts as empty."""
     n, p, e, a = (F.coalesce(strip_text(c), F.lit("")) for c in (name, phone, email, amount))
     return _first(
-        (n == "", "Name is required"),
-        (~is_ten_digits(p), "Phone must be exactly 10 digits"),
-        ((e != "") & ~e.rlike(EMAIL_PATTERN), "Invalid email format"),
-        (a == "", "Amount is required"),
-        (~is_money(a), "Amount must be a number"),
+        (n == "", V.NAME_REQUIRED),
+        (~is_ten_digits(p), V.PHONE_STRICT),
+        ((e != "") & ~e.rlike(EMAIL_PATTERN), V.EMAIL_INVALID),
+        (a == "", V.AMOUNT_REQUIRED),
+        (~is_money(a), V.AMOUNT_NOT_NUMBER),
     )
 
 
@@ -64,8 +65,8 @@ def validate_customers(customer_requests: DataFrame) -> DataFrame:
 def expense_error(category="category", amount="amount") -> Column:
     """An expense needs a category and an amount (not trimmed), and the amount must be a number."""
     return _first(
-        (is_blank(category) | is_blank(amount), "Category & Amount required"),
-        (~is_money(amount), "Invalid amount"),
+        (is_blank(category) | is_blank(amount), V.EXPENSE_INCOMPLETE),
+        (~is_money(amount), V.EXPENSE_AMOUNT_INVALID),
     )
 
 
@@ -76,10 +77,10 @@ def bill_request_error(op="op", customer_id="customer_id", amount="amount", due_
     return _first(
         (
             is_create & (cid.isNull() | (cid == 0) | is_blank(amount) | is_blank(due_date)),
-            "Select customer, enter amount & due date",
+            V.BILL_CREATE_INCOMPLETE,
         ),
-        (~is_create & (is_blank(amount) | is_blank(due_date)), "Amount and Due Date required"),
-        (~is_money(amount), "Amount must be a number"),
+        (~is_create & (is_blank(amount) | is_blank(due_date)), V.BILL_EDIT_INCOMPLETE),
+        (~is_money(amount), V.AMOUNT_NOT_NUMBER),
     )
 
 
@@ -110,8 +111,8 @@ def validate_payments(payment_requests: DataFrame, bills: DataFrame) -> DataFram
     status = bills.select(F.col("id").alias("bill_id"), F.upper("status").alias("_status"), F.lit(True).alias("_found"))
     j = settle.join(status, "bill_id", "left")
     error = _first(
-        (F.col("bill_id").isNull() | F.col("_found").isNull(), "Select a bill"),
-        (F.coalesce(F.col("_status") == "PAID", F.lit(False)), "Bill already paid"),
-        (receipt_missing(), "Receipt number required"),
+        (F.col("bill_id").isNull() | F.col("_found").isNull(), V.SELECT_A_BILL),
+        (F.coalesce(F.col("_status") == "PAID", F.lit(False)), V.BILL_ALREADY_PAID),
+        (receipt_missing(), V.RECEIPT_REQUIRED),
     )
     return j.select("seq", "bill_id", error.alias("error"))
