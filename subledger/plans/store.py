@@ -125,6 +125,8 @@ class TableStore:
         table. Only file names travel to the driver (bounded by the file count).
         """
         schema = schema or schemas.TABLES[name]
+        if name not in self.published()[1]:
+            return self.spark.createDataFrame([], schema), []
         current = self.read(name, schema)
         files = [_same_form(f) for f in current.inputFiles()]
         tagged = current.select(*current.columns, F.col("_metadata.file_path").alias("_file"))

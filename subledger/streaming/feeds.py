@@ -6,9 +6,11 @@ writes results so that a stopped job resumes without losing or repeating work:
 
 * ledger ingest drops redelivered entries with streaming de-duplication on id
   (state kept in the checkpoint) into an exactly-once file sink;
-* monthly income and reminder tracking keep running aggregates in state and
-  write each micro-batch's complete result to a folder named by the batch id
-  (a replayed batch finds its folder and is skipped);
+* monthly income keeps running aggregates in state and writes each
+  micro-batch's complete (small) result to a folder named by the batch id (a
+  replayed batch finds its folder and is skipped);
+* reminder tracking emits only changed bills per batch and merges them
+  copy-on-write into a table, recording the batch id with each publish;
 * settlement logs each batch of requests the same way, then re-decides the
   affected history from the log, so a request arriving late still gets the
   outcome it would have had in seq order, and publishes bills, ledger and
@@ -23,6 +25,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
@@ -104,12 +107,25 @@ def start_monthly_income(
 
 # ---------------------------------------------------------------- reminders
 
+TRACKED = T.StructType([
+    T.StructField("bill_id", T.LongType()),
+    T.StructField("reminder_count", T.IntegerType()),
+    T.StructField("last_reminder_date", T.DateType()),
+])
+
 
 def start_reminder_tracking(
-    spark: SparkSession, source: str, bills: DataFrame, target: str, checkpoint: str,
+    spark: SparkSession, source: str, bills: DataFrame, store: TableStore, checkpoint: str,
     max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
-    """Per bill, keeps the reminder count and the highest-seq reminder's date as reminders stream in."""
+    """Per bill, keeps the reminder count and the highest-seq reminder's date as reminders stream in.
+
+    Running aggregates live in the stream's state; each micro-batch emits only
+    the bills whose aggregate changed (update mode) and merges them into the
+    `reminder_tracking` table of `store` copy-on-write, rewriting only the files
+    that hold those bills. The batch id is published with the table, so a
+    replayed batch is recognised and skipped.
+    """
     per_bill = (
         feed(spark, source, "reminder_requests", max_files_per_trigger)
         .where(F.col("bill_id").isNotNull())
@@ -119,18 +135,30 @@ def start_reminder_tracking(
     stored = bills.select(F.col("id").alias("bill_id"), "reminder_count")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        result = stored.join(batch, "bill_id", "inner").select(
+        done = store.high_water("reminder_tracking")
+        if done is not None and batch_id <= done:
+            return
+        changed = stored.join(batch, "bill_id", "inner").select(
             "bill_id",
             (F.coalesce("reminder_count", F.lit(0)) + F.col("_n")).cast("int").alias("reminder_count"),
             parse_ymd("_last").alias("last_reminder_date"),
-            F.lit(batch_id).alias("batch"),
+        ).checkpoint()
+        rows, untouched = store.split(
+            "reminder_tracking", keys=changed.select("bill_id"), key="bill_id", schema=TRACKED
         )
-        _write_once(result, f"{target}/batch={batch_id}")
+        merged = rows.join(changed.select("bill_id"), "bill_id", "left_anti").unionByName(changed)
+        path = store.stage("reminder_tracking", merged, ["bill_id"])
+        store.publish(replace={"reminder_tracking": untouched + [path]}, high_water={"reminder_tracking": batch_id})
 
-    writer = per_bill.writeStream.outputMode("complete").foreachBatch(write)
+    writer = per_bill.writeStream.outputMode("update").foreachBatch(write)
     return _start(writer, checkpoint, available_now)
 
 
+def tracked_reminders(store: TableStore) -> DataFrame:
+    """The reminder_tracking table as last published by the stream."""
+    return store.read("reminder_tracking", TRACKED)
+
+
 # ---------------------------------------------------------------- settlement
 
 

@@ -38,11 +38,12 @@ def stream_monthly_income(spark: SparkSession, tables_dir: str, work: str | None
 def stream_reminder_tracking(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     root = new_work_folder(spark, "reminder_tracking", work)
     bills = read_table(spark, tables_dir, "bills")
+    store = TableStore(spark, f"{root}/store")
     q = feeds.start_reminder_tracking(
-        spark, feed_path(tables_dir, "reminder_requests"), bills, f"{root}/reminders", f"{root}/checkpoint"
+        spark, feed_path(tables_dir, "reminder_requests"), bills, store, f"{root}/checkpoint"
     )
     q.awaitTermination()
-    return feeds.latest_batch(spark, f"{root}/reminders")
+    return feeds.tracked_reminders(TableStore(spark, store.root))
 
 
 def stream_settlement(

@@ -58,10 +58,11 @@ def test_reminder_tracking(spark, sf0001, work):
     bills = read_table(spark, sf0001, "bills")
     reminders = read_table(spark, sf0001, "reminder_requests")
     parts = split_feed(reminders, os.path.join(work, "parts"), repeat_fraction=0.0)
+    store = TableStore(spark, f"{work}/store")
     rounds(spark, parts, os.path.join(work, "feed"), lambda src: feeds.start_reminder_tracking(
-        spark, src, bills, f"{work}/out", f"{work}/cp", max_files_per_trigger=1))
+        spark, src, bills, store, f"{work}/cp", max_files_per_trigger=1))
     expected = outreach.track_reminders(bills, reminders)
-    assert_same_rows(feeds.latest_batch(spark, f"{work}/out").collect(), expected.collect())
+    assert_same_rows(feeds.tracked_reminders(TableStore(spark, store.root)).collect(), expected.collect())
 
 
 def test_settlement_stream_equals_batch(spark, sf0001, work):
