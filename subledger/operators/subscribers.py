@@ -49,22 +49,23 @@ def customer_directory(customers: DataFrame) -> DataFrame:
     ).orderBy("name", "id")
 
 
-def plan_pricing(customers: DataFrame, plans: DataFrame) -> DataFrame:
+def plan_pricing(customers: DataFrame, plans: DataFrame, overrides: DataFrame | None = None) -> DataFrame:
     """Customers with monthly_amount set to their plan's list price when the plan is in the catalogue.
 
-    The plan catalogue is a fixed, tiny table, so it is broadcast.
+    A customer whose plan is not in the catalogue keeps the stored amount.
+    `overrides` (id, monthly_amount) are amounts a user typed over the list
+    price; they win where given. The catalogue is small, so Spark broadcasts it
+    after checking its size (no hint is forced); overrides are joined by id.
     """
-    priced = customers.join(
-        F.broadcast(plans.select("plan_name", F.col("price").alias("_price"))), "plan_name", "left"
-    )
+    priced = customers.join(plans.select("plan_name", F.col("price").alias("_price")), "plan_name", "left")
     known = F.col("_price").isNotNull()
+    amount = F.when(known, F.col("_price")).otherwise(F.col("monthly_amount"))
+    if overrides is not None:
+        typed = overrides.select("id", F.col("monthly_amount").alias("_typed"), F.lit(True).alias("_has_typed"))
+        priced = priced.join(typed, "id", "left")
+        amount = F.when(F.col("_has_typed").isNotNull(), F.col("_typed")).otherwise(amount)
     return priced.select(
-        *[
-            F.when(known, F.col("_price")).otherwise(F.col("monthly_amount")).alias(c)
-            if c == "monthly_amount"
-            else F.col(c)
-            for c in CUSTOMER_COLUMNS
-        ],
+        *[amount.alias(c) if c == "monthly_amount" else F.col(c) for c in CUSTOMER_COLUMNS],
         known.alias("known_plan"),
     )
 

@@ -227,3 +227,21 @@ def test_reminders_last_request_wins(spark, tables):
         [(1, ts(AS_OF), 3, "2024-03-15"), (2, ts(AS_OF), 3, "2024-03-12")], schemas.REMINDER_REQUESTS
     )
     assert rows(outreach.track_reminders(bills, reqs)) == [(3, 2, day("2024-03-12"))]
+
+
+def test_plan_pricing_with_typed_amounts(spark):
+    customers = spark.createDataFrame(
+        [
+            (1, "A", "9000000001", None, None, "30 Mbps - 1 Month", D("450.00"), "ACTIVE"),
+            (2, "B", "9000000002", None, None, "Gold", D("999.00"), "ACTIVE"),
+            (3, "C", "9000000003", None, None, "50 Mbps - 1 Month", None, "ACTIVE"),
+            (4, "D", "9000000004", None, None, None, D("10.00"), "ACTIVE"),
+        ],
+        schemas.CUSTOMERS,
+    )
+    plans = spark.createDataFrame([("30 Mbps - 1 Month", D("500")), ("50 Mbps - 1 Month", D("700"))], schemas.PLANS)
+    got = {r["id"]: (r["monthly_amount"], r["known_plan"]) for r in subscribers.plan_pricing(customers, plans).collect()}
+    assert got == {1: (D("500"), True), 2: (D("999"), False), 3: (D("700"), True), 4: (D("10"), False)}
+    typed = spark.createDataFrame([(3, D("650.00"))], "id bigint, monthly_amount decimal(18,2)")
+    got = {r["id"]: r["monthly_amount"] for r in subscribers.plan_pricing(customers, plans, typed).collect()}
+    assert got[3] == D("650") and got[1] == D("500")
