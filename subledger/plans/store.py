@@ -195,7 +195,8 @@ class TableStore:
             .write.mode("errorifexists")
             .json(f"{self.root}/_published/v={new_version}")
         )
-        self._current = None
+        # This instance wrote the version, so it knows it without reading it back.
+        self._current = (new_version, {n: (list(p), hw) for n, (p, hw) in merged.items()})
         return new_version
 
     @classmethod
