@@ -24,11 +24,11 @@ def assign_ids(
 ) -> DataFrame:
     """Adds `id_col` = base + rank of `key` (1, 2, ...). `key` must be a unique, non-NULL integer column.
 
-    The input is read three times (bounds, bucket counts, numbering), so it is
-    checkpointed first; the numbered result is checkpointed too, which fixes the
-    ids once for every consumer and keeps later lineage short.
+    The input is read three times (bounds, bucket counts, numbering); callers
+    pass a cheap or already checkpointed frame. The numbered result is
+    checkpointed, which fixes the ids once for every consumer and keeps later
+    lineage short.
     """
-    df = df.checkpoint()
     # One scalar subquery for both bounds; every reference to it reuses the same result.
     bounds = df.agg(F.struct(F.min(key).alias("lo"), F.max(key).alias("hi"))).scalar()
     lo, hi = bounds.getField("lo"), bounds.getField("hi")

@@ -76,6 +76,8 @@ def _resolve(
         t = t.join(flags, "id", "left")
     else:
         t = t.withColumn("_refused", F.lit(None).cast("boolean"))
+    # Every targeted request with its id's life interval: read by the outcomes and the updates.
+    t = t.checkpoint()
     seq = F.col("seq")
     alive = (
         F.coalesce("_known", F.lit(False))
@@ -153,7 +155,7 @@ def customer_maintenance(
     # Only the ids some delete names matter: a semi join keeps the bill scan to one column and
     # the distinct collapses the reseller's many bills map-side.
     deletes = customer_requests.where((F.col("op") == "delete") & F.col("id").isNotNull()).select("id").distinct()
-    billed = bills.select(F.col("customer_id").alias("id")).join(deletes, "id", "left_semi").distinct()
+    billed = bills.select(F.col("customer_id").alias("id")).join(deletes, "id", "left_semi").distinct().checkpoint()
     return _resolve(
         customers, req, add_values, update_values, [f.name for f in CUSTOMERS.fields], base_id, billed
     )
