@@ -2,9 +2,11 @@
 
 Every job takes the Spark session and the folder holding the `<table>.parquet`
 datasets, plus keyword parameters with working defaults. Jobs that change
-tables write new versions into a TableStore under the session's shared
-checkpoint folder (or `work_root`) and publish them together; they return the
-outcome rows read back from what was written.
+tables write new versions into a TableStore and publish them together; they
+return the outcome rows read back from what was written. Pass `store=` to keep
+changing one long-lived store (request batches are still read from
+`tables_dir`); without it a job adopts `tables_dir` into a fresh store under
+the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -357,9 +359,9 @@ def churn_risk(spark, tables_dir, as_of=DEFAULT_AS_OF):
     return risk.churn_risk(customers, bills, ledger, as_of)
 
 
-def track_reminders(spark, tables_dir, work=None):
+def track_reminders(spark, tables_dir, work=None, store: TableStore | None = None):
     """Applies reminder requests to bills, publishes the new bills table and returns the tracked bills."""
-    store = TableStore.adopt(spark, new_work_folder(spark, "track_reminders", work), tables_dir)
+    store = store or TableStore.adopt(spark, new_work_folder(spark, "track_reminders", work), tables_dir)
     (requests,) = _t(spark, tables_dir, "reminder_requests")
     rows, untouched = store.split("bills", keys=requests.select("bill_id"))
     tracked = outreach.track_reminders(rows, requests)
@@ -380,9 +382,9 @@ def invoice_documents(spark, tables_dir, as_of=DEFAULT_AS_OF, brand=outreach.DEF
     return spark.read.parquet(out)
 
 
-def reminder_outbox(spark, tables_dir, as_of=DEFAULT_AS_OF, work=None, **params):
+def reminder_outbox(spark, tables_dir, as_of=DEFAULT_AS_OF, work=None, store: TableStore | None = None, **params):
     """Writes the reminder outbox, records the reminders on bills and returns the outbox."""
-    store = TableStore.adopt(spark, new_work_folder(spark, "reminder_outbox", work), tables_dir)
+    store = store or TableStore.adopt(spark, new_work_folder(spark, "reminder_outbox", work), tables_dir)
     bills, customers = store.read("bills"), store.read("customers")
     outbox_path = store.stage("reminder_outbox", outreach.reminder_outbox(bills, customers, **params))
     outbox = spark.read.parquet(outbox_path)
@@ -421,9 +423,9 @@ def export_transactions(spark, tables_dir, work=None):
     return exports.export_transactions(spark, ledger, bills, new_work_folder(spark, "transactions_export", work))
 
 
-def export_monthly_report(spark, tables_dir, month=None, work=None):
+def export_monthly_report(spark, tables_dir, month=None, work=None, store: TableStore | None = None):
     """Writes the month's report from one published version of the tables."""
-    store = TableStore.adopt(spark, new_work_folder(spark, "monthly_report", work), tables_dir)
+    store = store or TableStore.adopt(spark, new_work_folder(spark, "monthly_report", work), tables_dir)
     customers, bills, expenses = store.read("customers"), store.read("bills"), store.read("expenses")
     out = f"{store.root}/reports"
     return exports.export_monthly_report(
@@ -431,9 +433,9 @@ def export_monthly_report(spark, tables_dir, month=None, work=None):
     )
 
 
-def plan_pricing(spark, tables_dir, work=None):
+def plan_pricing(spark, tables_dir, work=None, store: TableStore | None = None):
     """Reprices customers from the plan catalogue, publishes the new customers table, returns the pricing."""
-    store = TableStore.adopt(spark, new_work_folder(spark, "plan_pricing", work), tables_dir)
+    store = store or TableStore.adopt(spark, new_work_folder(spark, "plan_pricing", work), tables_dir)
     priced = subscribers.plan_pricing(store.read("customers"), store.read("plans"))
     path = store.stage("customers_priced", priced)
     written = spark.read.parquet(path)
@@ -480,8 +482,8 @@ def run_billing(store: TableStore, as_of=DEFAULT_AS_OF, due_date=None) -> DataFr
     return store.read_report("billing_outcomes")
 
 
-def billing_run(spark, tables_dir, as_of=DEFAULT_AS_OF, due_date=None, work=None):
-    store = TableStore.adopt(spark, new_work_folder(spark, "billing_run", work), tables_dir)
+def billing_run(spark, tables_dir, as_of=DEFAULT_AS_OF, due_date=None, work=None, store: TableStore | None = None):
+    store = store or TableStore.adopt(spark, new_work_folder(spark, "billing_run", work), tables_dir)
     return run_billing(store, as_of, due_date)
 
 
@@ -524,15 +526,15 @@ def spark_max_id(spark: SparkSession, segment_path: str, table: DataFrame, store
     return max(values) if values else None
 
 
-def settle_bills(spark, tables_dir, as_of=DEFAULT_AS_OF, work=None):
-    store = TableStore.adopt(spark, new_work_folder(spark, "settle_bills", work), tables_dir)
+def settle_bills(spark, tables_dir, as_of=DEFAULT_AS_OF, work=None, store: TableStore | None = None):
+    store = store or TableStore.adopt(spark, new_work_folder(spark, "settle_bills", work), tables_dir)
     (requests,) = _t(spark, tables_dir, "payment_requests")
     return run_settlement(store, requests, as_of)
 
 
-def post_income(spark, tables_dir, as_of=DEFAULT_AS_OF, work=None):
+def post_income(spark, tables_dir, as_of=DEFAULT_AS_OF, work=None, store: TableStore | None = None):
     """Appends post requests to the ledger as a new segment and returns the posted lines (without ids)."""
-    store = TableStore.adopt(spark, new_work_folder(spark, "post_income", work), tables_dir)
+    store = store or TableStore.adopt(spark, new_work_folder(spark, "post_income", work), tables_dir)
     ledger = store.read("ledger_entries")
     (requests,) = _t(spark, tables_dir, "payment_requests")
     lines = billing.post_income(requests, as_of, ledger, _base(ledger, store.high_water("ledger_entries")))
@@ -544,8 +546,8 @@ def post_income(spark, tables_dir, as_of=DEFAULT_AS_OF, work=None):
     )
 
 
-def customer_maintenance(spark, tables_dir, work=None):
-    store = TableStore.adopt(spark, new_work_folder(spark, "customer_maintenance", work), tables_dir)
+def customer_maintenance(spark, tables_dir, work=None, store: TableStore | None = None):
+    store = store or TableStore.adopt(spark, new_work_folder(spark, "customer_maintenance", work), tables_dir)
     customers, bills = store.read("customers"), store.read("bills")
     (requests,) = _t(spark, tables_dir, "customer_requests")
     base = _base(customers, store.high_water("customers"))
@@ -557,8 +559,8 @@ def customer_maintenance(spark, tables_dir, work=None):
     return store.read_report("customer_outcomes")
 
 
-def expense_maintenance(spark, tables_dir, as_of=DEFAULT_AS_OF, work=None):
-    store = TableStore.adopt(spark, new_work_folder(spark, "expense_maintenance", work), tables_dir)
+def expense_maintenance(spark, tables_dir, as_of=DEFAULT_AS_OF, work=None, store: TableStore | None = None):
+    store = store or TableStore.adopt(spark, new_work_folder(spark, "expense_maintenance", work), tables_dir)
     expenses = store.read("expenses")
     (requests,) = _t(spark, tables_dir, "expense_requests")
     stored = store.high_water("expenses")
@@ -578,8 +580,8 @@ def expense_maintenance(spark, tables_dir, as_of=DEFAULT_AS_OF, work=None):
     return store.read_report("expense_outcomes")
 
 
-def bill_maintenance(spark, tables_dir, as_of=DEFAULT_AS_OF, work=None):
-    store = TableStore.adopt(spark, new_work_folder(spark, "bill_maintenance", work), tables_dir)
+def bill_maintenance(spark, tables_dir, as_of=DEFAULT_AS_OF, work=None, store: TableStore | None = None):
+    store = store or TableStore.adopt(spark, new_work_folder(spark, "bill_maintenance", work), tables_dir)
     bills = store.read("bills")
     (requests,) = _t(spark, tables_dir, "bill_requests")
     base = _base(bills, store.high_water("bills"))

@@ -48,3 +48,23 @@ def test_split_rewrites_only_touched_files(spark, sf001, work):
     expected = jobs.run_billing(whole, "2026-12-20 10:00:00")
     assert_same_rows(outcomes.collect(), expected.collect())
     assert_same_rows(TableStore(spark, root).read("bills").collect(), TableStore(spark, whole.root).read("bills").collect())
+
+
+def test_jobs_share_one_store(spark, sf0001, work):
+    root = os.path.join(work, "books")
+    store = TableStore.adopt(spark, root, sf0001)
+    ledger_before = store.read("ledger_entries").count()
+    run = jobs.billing_run(spark, sf0001, store=store)
+    inserted = run.where("outcome = 'inserted'").count()
+    settled = jobs.settle_bills(spark, sf0001, store=store).where("outcome = 'settled'").count()
+    posted = jobs.post_income(spark, sf0001, store=store).count()
+
+    books = TableStore(spark, root)
+    bills, ledger = books.read("bills"), books.read("ledger_entries")
+    assert bills.count() == read_table(spark, sf0001, "bills").count() + inserted
+    assert bills.select("id").distinct().count() == bills.count()
+    assert ledger.count() == ledger_before + settled + posted
+    new_ids = ledger.where(F.col("created_at") == F.lit("2026-12-20 10:00:00").cast("timestamp_ntz")).select("id")
+    assert new_ids.distinct().count() == settled + posted
+    again = jobs.billing_run(spark, sf0001, store=books)
+    assert again.where("outcome = 'inserted'").count() == 0
