@@ -144,6 +144,20 @@ class TableStore:
         rows = self.spark.read.schema(schema).parquet(*touched) if touched else self.spark.createDataFrame([], schema)
         return rows, untouched
 
+    def compact(self, name: str, cluster_by: list[str] | None = None, schema: T.StructType | None = None) -> int:
+        """Rewrites a table's many small files as range-clustered files and publishes them.
+
+        Copy-on-write changes leave small files behind; compaction range-partitions
+        the whole table on `cluster_by` (sampling for balanced ranges, so a large
+        key range is spread over many files) and sorts within files. Rows do not
+        change. Returns the new version.
+        """
+        df = self.read(name, schema)
+        if cluster_by:
+            df = df.repartitionByRange(*cluster_by)
+        path = self.stage(name, df, cluster_by)
+        return self.publish(replace={name: path})
+
     def high_water(self, name: str) -> int | None:
         """The largest id ever handed out for a table, carried across deletes."""
         return self.published()[1].get(name, ([], None))[1]
