@@ -25,11 +25,10 @@ from ..functions.text import (
     to_date,
     to_datetime,
 )
-from ..schemas import BILLS, LEDGER, MONEY
+from ..schemas import BILLS, MONEY
 from .validation import bill_request_error, receipt_missing
 
 BILL_COLUMNS = [f.name for f in BILLS.fields]
-LEDGER_COLUMNS = [f.name for f in LEDGER.fields]
 
 
 def _new_bill_rows(rows: DataFrame, month: str, now, amount: Column, due: Column) -> DataFrame:

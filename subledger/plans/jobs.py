@@ -477,8 +477,9 @@ def run_billing(store: TableStore, as_of=DEFAULT_AS_OF, due_date=None) -> DataFr
     rows, untouched = store.split("bills", where=F.col("bill_month") == month)
     outcomes, new_rows = billing.billing_run(customers, rows, as_of, due_date, base)
     report = store.stage("billing_outcomes", outcomes)
+    counts = store.stage("billing_counts", outcome_counts(store.spark.read.parquet(report)))
     staged = store.stage("bills", new_rows, BILL_CLUSTERING)
-    store.publish(replace={"bills": untouched + [staged], "billing_outcomes": report})
+    store.publish(replace={"bills": untouched + [staged], "billing_outcomes": report, "billing_counts": counts})
     return store.read_report("billing_outcomes")
 
 
@@ -488,8 +489,8 @@ def billing_run(spark, tables_dir, as_of=DEFAULT_AS_OF, due_date=None, work=None
 
 
 def outcome_counts(outcomes: DataFrame) -> DataFrame:
-    """How many requests ended in each outcome (inserted, updated, locked, ...)."""
-    return outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("requests"))
+    """How many rows ended in each outcome (for a billing run: inserted, updated, locked)."""
+    return outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("count"))
 
 
 def run_settlement(store: TableStore, payment_requests: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -80,3 +80,11 @@ def test_compaction_keeps_rows(spark, sf0001, work):
     store.compact("bills", ["bill_month", "id"])
     after = TableStore(spark, store.root).read("bills")
     assert_same_rows(after.collect(), bills.collect())
+
+
+def test_billing_run_reports_counts(spark, sf0001, work):
+    store = TableStore.adopt(spark, os.path.join(work, "store"), sf0001)
+    outcomes = jobs.run_billing(store, "2026-12-20 10:00:00")
+    counts = {r[0]: r[1] for r in TableStore(spark, store.root).read_report("billing_counts").collect()}
+    expected = {r[0]: r[1] for r in outcomes.groupBy("outcome").count().collect()}
+    assert counts == expected and sum(counts.values()) == outcomes.count()
