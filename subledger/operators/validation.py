@@ -55,6 +55,14 @@ def validate_customers_strict(customer_requests: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_customers_strict(customer_requests: DataFrame) -> DataFrame:
+    """The add and update requests failing the strict rules, whole, with their message."""
+    checked = customer_requests.where(F.col("op").isin("add", "update")).withColumn(
+        "error", customer_error_strict()
+    )
+    return checked.where(F.col("error").isNotNull())
+
+
 def validate_customers(customer_requests: DataFrame) -> DataFrame:
     """seq and the basic-rule error (NULL when valid) of every add or update request."""
     return customer_requests.where(F.col("op").isin("add", "update")).select(

@@ -287,8 +287,11 @@ def duplicate_phones(spark, tables_dir):
     return subscribers.duplicate_phones(customers, requests)
 
 
-def validate_customers_strict(spark, tables_dir):
+def validate_customers_strict(spark, tables_dir, work=None):
+    """Writes failing add/update requests with their message to a quarantine dataset; returns every verdict."""
     (requests,) = _t(spark, tables_dir, "customer_requests")
+    out = new_work_folder(spark, "customer_quarantine", work)
+    validation.quarantine_customers_strict(requests).write.mode("errorifexists").parquet(out)
     return validation.validate_customers_strict(requests)
 
 

@@ -10,7 +10,9 @@ from decimal import Decimal
 import pytest
 
 from subledger import schemas
-from subledger.operators import billing, maintenance, metrics, outreach, receivables, reports, subscribers
+from subledger.operators import (
+    billing, maintenance, metrics, outreach, receivables, reports, subscribers, validation,
+)
 
 AS_OF = "2024-03-15 10:00:00"
 D = Decimal
@@ -245,3 +247,18 @@ def test_plan_pricing_with_typed_amounts(spark):
     typed = spark.createDataFrame([(3, D("650.00"))], "id bigint, monthly_amount decimal(18,2)")
     got = {r["id"]: r["monthly_amount"] for r in subscribers.plan_pricing(customers, plans, typed).collect()}
     assert got[3] == D("650") and got[1] == D("500")
+
+
+def test_strict_quarantine_keeps_failing_requests_whole(spark):
+    # Made-up form submissions: one valid, one with a phone that has a trailing newline.
+    reqs = spark.createDataFrame(
+        [
+            (1, ts(AS_OF), "add", None, " Asha ", " 9876543210 ", "a@b.co", None, None, " 500 ", None),
+            (2, ts(AS_OF), "add", None, "Ravi", "98765\n", None, None, None, "5", None),
+            (3, ts(AS_OF), "delete", 4, None, None, None, None, None, None, None),
+        ],
+        schemas.CUSTOMER_REQUESTS,
+    )
+    assert sorted(rows(validation.validate_customers_strict(reqs))) == [(1, None), (2, "Phone must be exactly 10 digits")]
+    held = validation.quarantine_customers_strict(reqs).collect()
+    assert [(r["seq"], r["name"], r["error"]) for r in held] == [(2, "Ravi", "Phone must be exactly 10 digits")]
