@@ -327,3 +327,39 @@ def post_income(payment_requests: DataFrame, as_of, ledger: DataFrame | None = N
         "customer",
         "payment_method",
     )
+
+
+def ledger_backfill(
+    bills: DataFrame, customers: DataFrame, ledger: DataFrame, as_of, base_id: Column | int | None = None
+) -> DataFrame:
+    """Ledger lines for paid bills that were never posted, one per bill, with new ids in bill id order.
+
+    A bill is paid when its upper-cased status is PAID; it is unposted when no
+    ledger entry names it. Each line carries the bill's amount, payment date
+    (as_of when the bill has none) and method, the customer's current name (or
+    the unknown-payer label) and created_at as_of, like a settlement posting.
+    Bills and postings meet in an anti join on bill id, so no key is hot.
+    """
+    now = literal(to_datetime(as_of))
+    base = high_water_mark(ledger) if base_id is None else base_id
+    posted = ledger.where(F.col("bill_id").isNotNull()).select(F.col("bill_id").alias("id"))
+    missing = bills.where(bill_is_paid("status")).join(posted, "id", "left_anti")
+    names = customers.select(F.col("id").alias("customer_id"), F.col("name").alias("_name"))
+    rows = missing.join(names, "customer_id", "left").select(
+        F.col("id").alias("bill_id"), "amount", "payment_date", "payment_method", "_name"
+    )
+    numbered = assign_ids(rows, "bill_id", base, "id")
+    paid_at = F.coalesce("payment_date", now)
+    return numbered.select(
+        "id",
+        F.lit(V.LEDGER_TYPE).alias("type"),
+        F.lit(V.LEDGER_CATEGORY).alias("category"),
+        "amount",
+        F.concat(F.lit(V.NOTE_PREFIX), F.col("bill_id").cast("string"), F.lit(V.NOTE_SUFFIX)).alias("note"),
+        paid_at.alias("date"),
+        "bill_id",
+        paid_at.alias("payment_date"),
+        now.alias("created_at"),
+        F.coalesce("_name", F.lit(V.UNKNOWN_PAYER)).alias("customer"),
+        "payment_method",
+    )

@@ -250,3 +250,27 @@ def bill_ledger_reconciliation(bills: DataFrame, ledger: DataFrame) -> DataFrame
         n.cast("bigint").alias("postings"),
         issue.alias("issue"),
     ).where(F.col("issue").isNotNull())
+
+
+def reminder_schedule(bills: DataFrame, as_of, min_gap_days: int = 3) -> DataFrame:
+    """Open bills past their due date that are due another reminder.
+
+    A bill whose upper-cased status is UNPAID and whose due date is before the
+    day of as_of qualifies when it was never reminded or its last reminder is at
+    least `min_gap_days` old. Returns bill_id, customer_id, days_overdue,
+    reminders_sent and last_reminder_date.
+    """
+    today = literal(to_datetime(as_of).date())
+    last = F.col("last_reminder_date")
+    due = (
+        upper_is("status", "UNPAID")
+        & (F.col("due_date") < today)
+        & (last.isNull() | (F.datediff(today, last) >= min_gap_days))
+    )
+    return bills.where(due).select(
+        F.col("id").alias("bill_id"),
+        "customer_id",
+        F.datediff(today, "due_date").alias("days_overdue"),
+        F.coalesce("reminder_count", F.lit(0)).cast("int").alias("reminders_sent"),
+        "last_reminder_date",
+    )

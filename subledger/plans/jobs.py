@@ -330,6 +330,11 @@ def month_expense_detail(spark, tables_dir, month=None):
     return reports.detail_with_total(reports.month_expense_detail(expenses, month or _month_of(DEFAULT_AS_OF)))
 
 
+def reminder_schedule(spark, tables_dir, as_of=DEFAULT_AS_OF, min_gap_days=3):
+    (bills,) = _t(spark, tables_dir, "bills")
+    return receivables.reminder_schedule(bills, as_of, min_gap_days)
+
+
 def expense_register(spark, tables_dir):
     (expenses,) = _t(spark, tables_dir, "expenses")
     return expenses.select(
@@ -597,3 +602,14 @@ def bill_maintenance(spark, tables_dir, as_of=DEFAULT_AS_OF, work=None, store: T
     staged = store.stage("bills", new_rows, BILL_CLUSTERING)
     store.publish(replace={"bills": untouched + [staged], "bill_outcomes": report})
     return store.read_report("bill_outcomes")
+
+
+def ledger_backfill(spark, tables_dir, as_of=DEFAULT_AS_OF, work=None, store: TableStore | None = None):
+    """Posts the missing ledger lines of paid bills as a new ledger segment and returns them."""
+    store = store or TableStore.adopt(spark, new_work_folder(spark, "ledger_backfill", work), tables_dir)
+    bills, customers, ledger = store.read("bills"), store.read("customers"), store.read("ledger_entries")
+    hw = store.high_water("ledger_entries")
+    lines = billing.ledger_backfill(bills, customers, ledger, as_of, _base(ledger, hw))
+    segment = store.stage("ledger_entries", lines)
+    store.publish(append={"ledger_entries": segment}, high_water={"ledger_entries": spark_max_id(spark, segment, ledger, hw)})
+    return spark.read.schema(schemas.LEDGER).parquet(segment)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from subledger.functions.ids import assign_ids
-from subledger.operators import billing
+from subledger.operators import billing, receivables
 from subledger.sources.tables import read_table
 
 AS_OF = "2026-12-20 10:00:00"
@@ -60,3 +60,14 @@ def test_ids_with_clustered_keys(spark):
     df = spark.createDataFrame([(k,) for k in keys], "seq bigint")
     got = sorted(assign_ids(df, "seq", 0, "new_id").collect())
     assert [r[1] for r in got] == list(range(1, 101))
+
+
+def test_backfill_leaves_no_missing_postings(tables):
+    bills, customers, ledger = tables["bills"], tables["customers"], tables["ledger_entries"]
+    missing_before = receivables.bill_ledger_reconciliation(bills, ledger).where(F.col("issue") == "missing_posting")
+    lines = billing.ledger_backfill(bills, customers, ledger, AS_OF)
+    assert lines.count() == missing_before.count() > 0
+    after = receivables.bill_ledger_reconciliation(bills, ledger.unionByName(lines))
+    assert after.where(F.col("issue") == "missing_posting").count() == 0
+    top = ledger.agg(F.max("id")).first()[0]
+    assert sorted(r[0] for r in lines.select("id").collect()) == list(range(top + 1, top + 1 + lines.count()))
