@@ -1,8 +1,9 @@
 """Text helpers agree with their plain-Python definitions on awkward inputs."""
 
 import random
+import re
 import urllib.parse
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 from subledger.functions.text import money_text, parse_money, parse_ymd, strip_text, url_quote
 
@@ -43,3 +44,24 @@ def test_ymd_parsing(spark):
     df = spark.createDataFrame([(c,) for c in cases], "s string")
     got = [r[0] for r in df.select(parse_ymd("s").cast("string")).collect()]
     assert got == ["2024-03-05", "2024-03-05", None, None, None, None, None, None, None]
+
+
+def test_money_parsing_matches_python_on_random_text(spark):
+    number = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
+
+    def reference(text):
+        t = text.strip()
+        if not number.fullmatch(t):
+            return None
+        try:
+            v = Decimal(t).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        except InvalidOperation:
+            return None
+        return v if abs(v) < Decimal(10) ** 16 else None
+
+    rng = random.Random(11)
+    pieces = list("0123456789") * 3 + ["+", "-", ".", "e", "E", " ", ",", "_", "x", "9" * 8, "0" * 6]
+    samples = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 8))) for _ in range(400)]
+    df = spark.createDataFrame([(s,) for s in samples], "s string")
+    got = [r[0] for r in df.select(parse_money("s")).collect()]
+    assert got == [reference(s) for s in samples]
