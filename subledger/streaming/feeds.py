@@ -169,8 +169,10 @@ def start_settlement(
     """Settles payment requests as they arrive, publishing bills, ledger and outcomes together per batch.
 
     The store's tables when the stream first starts are the base; every batch
-    re-decides all logged requests against that base, so outcomes and ids equal
-    one batch settlement over everything received so far.
+    re-decides all logged requests against that base, so outcomes and ledger ids
+    equal one batch settlement over everything received so far. Decisions and
+    postings are request-sized; in the bills table only the files holding a bill
+    named in the batch are rewritten, since no other bill's outcome can change.
     """
     _, tables = store.published()
     if "base_bills" not in tables:
@@ -185,13 +187,19 @@ def start_settlement(
         base_ledger = spark.read.schema(schemas.LEDGER).parquet(*tables["base_ledger_entries"][0])
         customers = spark.read.schema(schemas.CUSTOMERS).parquet(*tables["base_customers"][0])
         requests = spark.read.schema(schemas.PAYMENT_REQUESTS).parquet(log)
-        # Only base bill files holding a requested bill are re-read and rewritten.
+        # Decisions: every logged request against the base rows of the bills it names
+        # (only base files holding a named bill are read).
         named = requests.where(F.col("kind") == "settle").select(F.col("bill_id").alias("id"))
-        rows, untouched = store.split("base_bills", keys=named, schema=schemas.BILLS)
-        outcomes, new_rows, posted = billing.settle_bills(rows, customers, requests, base_ledger, as_of)
+        base_rows, _ = store.split("base_bills", keys=named, schema=schemas.BILLS)
+        outcomes, decided, posted = billing.settle_bills(base_rows, customers, requests, base_ledger, as_of)
         report = store.stage("settlement_outcomes", outcomes)
         postings = store.stage("stream_postings", posted)
-        staged = store.stage("bills", new_rows, ["bill_month", "id"])
+        # Only bills named in this batch can change: rewrite just the current files holding them.
+        touched = batch.where(F.col("kind") == "settle").select(F.col("bill_id").alias("id"))
+        current, untouched = store.split("bills", keys=touched)
+        changed = decided.join(touched.distinct(), "id", "left_semi")
+        merged = current.join(touched.distinct(), "id", "left_anti").unionByName(changed)
+        staged = store.stage("bills", merged, ["bill_month", "id"])
         store.publish(replace={
             "bills": untouched + [staged],
             "settlement_outcomes": report,
