@@ -431,11 +431,13 @@ def export_transactions(spark, tables_dir, work=None):
     return exports.export_transactions(spark, ledger, bills, new_work_folder(spark, "transactions_export", work))
 
 
-def export_monthly_report(spark, tables_dir, month=None, work=None, store: TableStore | None = None):
-    """Writes the month's report from one published version of the tables."""
+def export_monthly_report(
+    spark, tables_dir, month=None, work=None, store: TableStore | None = None, out_root: str | None = None
+):
+    """Writes the month's report under <out_root>/<month>/ from one published version of the tables."""
     store = store or TableStore.adopt(spark, new_work_folder(spark, "monthly_report", work), tables_dir)
     customers, bills, expenses = store.read("customers"), store.read("bills"), store.read("expenses")
-    out = f"{store.root}/reports"
+    out = out_root or new_work_folder(spark, "monthly_report_out", work)
     return exports.export_monthly_report(
         spark, customers, bills, expenses, month or _month_of(DEFAULT_AS_OF), out
     )
@@ -463,8 +465,12 @@ def startup_refresh(spark, tables_dir, as_of=DEFAULT_AS_OF, work=None):
         spark, tables_dir, "customers", "legacy_customers", "bills", "legacy_bills", "ledger_entries"
     )
     snapshots.snapshot_tables(spark, tables_dir, f"{root}/snapshots", as_of)
-    conformed_c = vintages.conform_customer_vintages(customers, legacy_c)
-    conformed_b = vintages.conform_bill_vintages(bills, legacy_b).drop("rejected")
+    # Only after the snapshot: write the conformed tables, then figure from what was written.
+    run = new_work_folder(spark, "conformed", root)
+    vintages.conform_customer_vintages(customers, legacy_c).write.mode("errorifexists").parquet(f"{run}/customers")
+    vintages.conform_bill_vintages(bills, legacy_b).write.mode("errorifexists").parquet(f"{run}/bills")
+    conformed_c = spark.read.schema(schemas.CUSTOMERS).parquet(f"{run}/customers")
+    conformed_b = spark.read.parquet(f"{run}/bills").drop("rejected")
     return metrics.dashboard_kpis(conformed_c, conformed_b, ledger, as_of)
 
 

@@ -10,6 +10,7 @@ from conftest import duck
 from subledger.operators import metrics, outreach
 from subledger.plans import jobs
 from subledger.reference_sql import reference_sql
+from subledger.sources import vintages
 from subledger.sources.tables import read_table
 
 
@@ -66,6 +67,16 @@ def test_invoice_body(spark, sf0001):
 
 def test_startup_refresh_refuses_a_second_snapshot(spark, sf0001, work):
     first = jobs.startup_refresh(spark, sf0001, work=work).collect()
-    assert len(first) == 1
+    customers, legacy_c, bills, legacy_b, ledger = (
+        read_table(spark, sf0001, n)
+        for n in ("customers", "legacy_customers", "bills", "legacy_bills", "ledger_entries")
+    )
+    expected = metrics.dashboard_kpis(
+        vintages.conform_customer_vintages(customers, legacy_c),
+        vintages.conform_bill_vintages(bills, legacy_b).drop("rejected"),
+        ledger,
+        "2026-12-20 10:00:00",
+    ).collect()
+    assert [tuple(r) for r in first] == [tuple(r) for r in expected]
     with pytest.raises(Exception):
         jobs.startup_refresh(spark, sf0001, work=work)
