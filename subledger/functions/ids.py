@@ -1,10 +1,12 @@
 """Surrogate keys for new rows, assigned in a distributed way.
 
-A global row_number() would pull every row into one task. Instead the ordering
-key is cut into at most `buckets` ranges; the per-range counts (a bounded,
-tiny table) are turned into running offsets and broadcast, and rows are numbered
-inside their own range. The result equals a global row_number over the key, so
-ids are deterministic and a retried task produces the same ids.
+A global row_number() pulls every row into one task, so it is used only after a
+count proves the batch small (at most `single_task_rows` rows). Larger batches
+cut the ordering key into at most `buckets` ranges; the per-range counts (a
+bounded, tiny table) are turned into running offsets and broadcast, and rows are
+numbered inside their own range. Either way the result equals a global
+row_number over the key, so ids are deterministic and a retried task produces
+the same ids.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 1024
+# Largest batch numbered in a single task.
+SINGLE_TASK_ROWS = 1_000_000
 
 
 def assign_ids(
@@ -21,14 +25,21 @@ def assign_ids(
     base: Column | int,
     id_col: str = "id",
     buckets: int = DEFAULT_BUCKETS,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Adds `id_col` = base + rank of `key` (1, 2, ...). `key` must be a unique, non-NULL integer column.
 
-    The input is read three times (bounds, bucket counts, numbering); callers
-    pass a cheap or already checkpointed frame. The numbered result is
-    checkpointed, which fixes the ids once for every consumer and keeps later
-    lineage short.
+    A bounded count decides the path: up to `single_task_rows` rows are numbered
+    by one ordered window; beyond that the input is read three times (bounds,
+    bucket counts, numbering), so callers pass a cheap or already checkpointed
+    frame. The numbered result is checkpointed, which fixes the ids once for
+    every consumer and keeps later lineage short.
     """
+    base_col = base if isinstance(base, Column) else F.lit(base)
+    if df.limit(single_task_rows + 1).count() <= single_task_rows:
+        ordered = F.row_number().over(Window.orderBy(key))
+        return df.withColumn(id_col, (base_col + ordered).cast("bigint")).checkpoint()
+
     # One scalar subquery for both bounds; every reference to it reuses the same result.
     bounds = df.agg(F.struct(F.min(key).alias("lo"), F.max(key).alias("hi"))).scalar()
     lo, hi = bounds.getField("lo"), bounds.getField("hi")
@@ -41,7 +52,6 @@ def assign_ids(
         "_bucket",
         (F.sum("_n").over(Window.orderBy("_bucket")) - F.col("_n")).alias("_offset"),
     )
-    base_col = base if isinstance(base, Column) else F.lit(base)
     within = F.row_number().over(Window.partitionBy("_bucket").orderBy(key))
     return (
         tagged.join(F.broadcast(offsets), "_bucket")
