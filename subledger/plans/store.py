@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,8 +61,8 @@ class TableStore:
         try:
             self.spark.read.schema(MANIFEST).json(f"{self.root}/_published")
             return True
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND" or "does not exist" in str(err):
                 return False
             raise
 

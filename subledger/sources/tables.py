@@ -24,7 +24,7 @@ def read_path(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err.getCondition() or "") or "Path does not exist" in str(err):
+        if err.getCondition() == "PATH_NOT_FOUND" or "Path does not exist" in str(err):
             return None
         raise
 
