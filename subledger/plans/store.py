@@ -90,9 +90,12 @@ class TableStore:
         if not rows:
             return 0, {}
         tables: dict[str, tuple[list[str], int | None]] = {}
-        for r in sorted(rows, key=lambda r: (r["name"], r["path"])):
+        for r in sorted(rows, key=lambda r: (r["name"], r["path"] or "")):
+            if r["name"] == "":
+                continue
             paths, hw = tables.get(r["name"], ([], None))
-            paths.append(r["path"])
+            if r["path"] is not None:
+                paths.append(r["path"])
             tables[r["name"]] = (paths, r["high_water"] if r["high_water"] is not None else hw)
         return int(rows[0]["v"]), tables
 
@@ -100,7 +103,7 @@ class TableStore:
         """The published version of a table (empty with its schema if never published)."""
         _, tables = self.published()
         schema = schema or schemas.TABLES[name]
-        if name not in tables:
+        if not tables.get(name, ([], None))[0]:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*tables[name][0])
 
@@ -126,7 +129,7 @@ class TableStore:
         table. Only file names travel to the driver (bounded by the file count).
         """
         schema = schema or schemas.TABLES[name]
-        if name not in self.published()[1]:
+        if not self.published()[1].get(name, ([], None))[0]:
             return self.spark.createDataFrame([], schema), []
         current = self.read(name, schema)
         files = [_same_form(f) for f in current.inputFiles()]
@@ -202,6 +205,10 @@ class TableStore:
             if hw is not None:
                 merged[name] = (merged.get(name, ([], None))[0], hw)
         rows = [(n, p, hw) for n, (paths, hw) in sorted(merged.items()) for p in paths]
+        # Tables with no folder (empty) keep their high-water mark on a row without a path;
+        # an unnamed row marks the version itself, so even an empty store has a manifest.
+        rows += [(n, None, hw) for n, (paths, hw) in sorted(merged.items()) if not paths]
+        rows.append(("", None, None))
         rows = [(n, p, hw, len(rows)) for n, p, hw in rows]
         new_version = version + 1
         (

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from subledger import schemas
+from subledger.plans import jobs
 from subledger.sources import exports, snapshots, vintages
 from subledger.sources.tables import load_billing_tables, read_table
 
@@ -86,3 +87,18 @@ def test_monthly_report_reads_back(spark, sf001, work):
     income = spark.read.parquet(os.path.join(work, "2026-12", "income"))
     assert income.where("is_total").count() == 1
     assert out["income"][1] == income.count() - 1
+
+
+def test_jobs_on_a_fresh_installation(spark, work):
+    # No table exists yet: every job still runs, figures are zero and changes publish empty tables.
+    empty = os.path.join(work, "nothing-here")
+    kpis = jobs.dashboard_kpis(spark, empty).collect()
+    assert [tuple(r) for r in kpis] == [(0, 0, 0, Decimal("0.00"), Decimal("0.00"))]
+    assert jobs.monthly_profit_trend(spark, empty).count() == 0
+    assert [r[1] for r in jobs.month_profit(spark, empty).collect()] == [Decimal("0.00")]
+    assert [r[2] for r in jobs.month_summary(spark, empty).collect()] == [Decimal("0.00")] * 7
+    assert jobs.arpu_trend(spark, empty).count() == 0
+    assert jobs.billing_run(spark, empty, work=work).count() == 0
+    assert jobs.settle_bills(spark, empty, work=work).count() == 0
+    assert jobs.customer_maintenance(spark, empty, work=work).count() == 0
+    assert jobs.export_transactions(spark, empty, work=work).count() == 0
