@@ -44,8 +44,12 @@ def data_quality_report(customers: DataFrame, bills: DataFrame, ledger: DataFram
         F.lit("repeated_row").alias("rule"),
         (F.col("n") - distinct_ids.agg(F.count(F.lit(1))).scalar()).cast("bigint").alias("rows"),
     )
+    # Copies share their bill_id: one exchange by bill_id serves de-duplication and the anti join.
     bill_missing = (
-        distinct_ids.where(F.col("bill_id").isNotNull())
+        ledger.where(F.col("bill_id").isNotNull())
+        .select("id", "bill_id")
+        .repartition("bill_id")
+        .dropDuplicates(["bill_id", "id"])
         .join(bills.select(F.col("id").alias("bill_id")), "bill_id", "left_anti")
         .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
         .select(F.lit("ledger_entries").alias("table_name"), F.lit("bill_missing").alias("rule"), "rows")
