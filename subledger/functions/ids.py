@@ -1,12 +1,15 @@
-"""Surrogate keys for new rows, assigned in a distributed way.
-
-A global row_number() pulls every row into one task, so it is used only after a
-count proves the batch small (at most `single_task_rows` rows). Larger batches
-cut the ordering key into at most `buckets` ranges; the per-range counts (a
-bounded, tiny table) are turned into running offsets and broadcast, and rows are
-numbered inside their own range. Either way the result equals a global
-row_number over the key, so ids are deterministic and a retried task produces
-the same ids.
+"""Row positions and surrogate keys, numbered in a distributed way.
+
+Rows are range-partitioned and sorted by their ordering key, so every partition
+holds one stretch of the global order and a row's place inside it is known
+without moving it again. The per-partition counts (one row per partition) turn
+into running offsets that are added to each row's place. The result equals a
+global row_number over the key at every size of input, no task sees more than
+its own stretch, and a key range of any shape is spread evenly because Spark
+samples the range bounds.
+
+The sorted rows are checkpointed before they are counted, so counts and places
+come from the same rows even if a task runs again.
 """
 
 from __future__ import annotations
@@ -14,53 +17,41 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 1024
-# Largest batch numbered in a single task.
-SINGLE_TASK_ROWS = 1_000_000
+# monotonically_increasing_id holds the partition above this bit and the row's place below it.
+_PLACE_BITS = 33
 
 
-def assign_ids(
-    df: DataFrame,
-    key: str,
-    base: Column | int,
-    id_col: str = "id",
-    buckets: int = DEFAULT_BUCKETS,
-    single_task_rows: int = SINGLE_TASK_ROWS,
-) -> DataFrame:
-    """Adds `id_col` = base + rank of `key` (1, 2, ...). `key` must be a unique, non-NULL integer column.
+def with_positions(df: DataFrame, *order: str, name: str = "position") -> DataFrame:
+    """Adds `name`, the 0-based global position of each row in the order of the given columns.
 
-    A bounded count decides the path: up to `single_task_rows` rows are numbered
-    by one ordered window; beyond that the input is read three times (bounds,
-    bucket counts, numbering), so callers pass a cheap or already checkpointed
-    frame. The numbered result is checkpointed, which fixes the ids once for
-    every consumer and keeps later lineage short.
+    Ties get distinct positions in no set order, so callers that need repeatable
+    positions pass columns that tell all rows apart.
     """
-    base_col = base if isinstance(base, Column) else F.lit(base)
-    if df.limit(single_task_rows + 1).count() <= single_task_rows:
-        ordered = F.row_number().over(Window.orderBy(key))
-        return df.withColumn(id_col, (base_col + ordered).cast("bigint")).checkpoint()
-
-    # One scalar subquery for both bounds; every reference to it reuses the same result.
-    bounds = df.agg(F.struct(F.min(key).alias("lo"), F.max(key).alias("hi"))).scalar()
-    lo, hi = bounds.getField("lo"), bounds.getField("hi")
-    span = hi - lo + F.lit(1)
-    bucket = F.floor((F.col(key) - lo).cast("decimal(38,0)") * F.lit(buckets) / span).cast("int")
-    tagged = df.withColumn("_bucket", bucket)
-    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # At most `buckets` rows, so a single ordered window here is bounded work.
-    offsets = counts.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket")) - F.col("_n")).alias("_offset"),
+    placed = (
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("_place", F.monotonically_increasing_id())
+        .checkpoint()
     )
-    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(key))
+    part = F.shiftright("_place", _PLACE_BITS)
+    counts = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    # One row per partition, so a single ordered window and a broadcast are bounded.
+    offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
     return (
-        tagged.join(F.broadcast(offsets), "_bucket")
-        .withColumn(id_col, (base_col + F.col("_offset") + within).cast("bigint"))
-        .drop("_bucket", "_offset")
-        .checkpoint()
+        placed.withColumn("_part", part)
+        .join(F.broadcast(offsets), "_part")
+        .withColumn(name, F.col("_offset") + F.col("_place").bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)))
+        .select(*df.columns, name)
     )
 
 
+def assign_ids(df: DataFrame, key: str, base: Column | int, id_col: str = "id") -> DataFrame:
+    """Adds `id_col` = base + rank of `key` (1, 2, ...). `key` must be a unique, non-NULL column."""
+    base_col = base if isinstance(base, Column) else F.lit(base)
+    numbered = with_positions(df, key, name="_position")
+    return numbered.withColumn(id_col, (base_col + F.col("_position") + 1).cast("bigint")).drop("_position")
+
+
 def high_water_mark(table: DataFrame, id_col: str = "id") -> Column:
     """Largest id in the table as a scalar column (0 for an empty table)."""
     return F.coalesce(table.agg(F.max(id_col)).scalar(), F.lit(0)).cast("bigint")

@@ -3,10 +3,11 @@
 Customers and contact keys form a bipartite graph; groups are its connected
 components. Components are found by iterated minimum-label propagation
 (customer -> key -> customer) with pointer jumping (a customer also takes its
-label's label), which needs only joins and map-side-combinable min aggregates, so a phone shared by a huge number of customers is reduced per
-input split instead of being gathered in one task, and no pairs of customers
-are ever produced. Each round's labels are checkpointed to the session's
-checkpoint folder to cut lineage; rounds continue until no label changes.
+label's label). No pairs of customers are produced. A key's minimum is combined
+before it is shuffled, and the members of a key that very many share are dealt
+over HOT_SHARES parts, each with its own copy of the key's minimum, so no task
+holds them all. Each round's labels are checkpointed to the session's checkpoint
+folder to cut lineage; rounds continue until no label changes.
 """
 
 from __future__ import annotations
@@ -16,6 +17,10 @@ from pyspark.sql import functions as F
 
 from ..functions.text import strip_text
 
+HOT_KEYS = 1000  # a key with more than this fraction of all memberships is dealt over several parts
+HOT_SHARES = 64
+MIN_HOT_MEMBERS = 1000
+
 
 def contact_keys(customers: DataFrame) -> DataFrame:
     """(id, key) for each usable phone key (last 10 digits) and e-mail key (stripped, lower-cased, with @)."""
@@ -35,23 +40,37 @@ def contact_keys(customers: DataFrame) -> DataFrame:
 
 def connected_labels(memberships: DataFrame) -> DataFrame:
     """(id, label): the smallest id reachable through shared keys, for every id with a key."""
+    memberships = memberships.select("id", "key").checkpoint()
+    sizes = memberships.groupBy("key").agg(F.count(F.lit(1)).alias("_n"))
+    # Fewer than HOT_KEYS keys can hold more than that share of all rows, so the list is safe to broadcast.
+    least = max(memberships.count() // HOT_KEYS, MIN_HOT_MEMBERS)
+    hot = F.broadcast(sizes.where(F.col("_n") > least).select("key", F.lit(True).alias("_hot")).checkpoint())
+
+    def for_members(per_key: DataFrame) -> DataFrame:
+        """Repeats a hot key's row for each share of its members."""
+        shares = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(HOT_SHARES - 1))).otherwise(F.array(F.lit(0)))
+        return per_key.join(hot, "key", "left").withColumn("_share", F.explode(shares)).drop("_hot")
+
+    share = F.when(F.col("_hot"), F.pmod(F.hash("id"), F.lit(HOT_SHARES))).otherwise(0)
+    # A key with one member links nobody.
+    linking = (
+        memberships.join(hot, "key", "left").withColumn("_share", share)
+        .join(for_members(sizes.where("_n > 1")), ["key", "_share"]).select("id", "key", "_share").checkpoint()
+    )
     labels = memberships.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
     while True:
-        key_min = memberships.join(labels, "id").groupBy("key").agg(F.min("label").alias("_kl"))
-        reached = memberships.join(key_min, "key").groupBy("id").agg(F.min("_kl").alias("_nl"))
+        key_min = linking.join(labels, "id").groupBy("key").agg(F.min("label").alias("_kl"))
+        reached = linking.join(for_members(key_min), ["key", "_share"]).groupBy("id").agg(F.min("_kl").alias("_nl"))
         spread = labels.join(reached, "id", "left").select(
-            "id", F.least("label", F.coalesce("_nl", "label")).alias("label")
+            "id", F.least("label", F.coalesce("_nl", "label")).alias("label"), F.col("label").alias("_old")
         )
         # Pointer jumping: take the label of one's label, which halves long chains each round.
         parent = spread.select(F.col("id").alias("label"), F.col("label").alias("_pl"))
         new = spread.join(parent, "label", "left").select(
-            "id", F.least("label", F.coalesce("_pl", "label")).alias("label")
+            "id", F.least("label", F.coalesce("_pl", "label")).alias("label"), "_old"
         ).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "id").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
+        labels = new.drop("_old")
+        if new.where(F.col("label") != F.col("_old")).isEmpty():
             return labels
 
 

@@ -44,24 +44,22 @@ def test_ledger_growth_equals_amount_settled(tables):
     assert posted.agg(F.min("id")).first()[0] == top + 1
 
 
-@pytest.mark.parametrize("single_task_rows", [1_000_000, 0])
-def test_ids_do_not_depend_on_partitioning(spark, single_task_rows):
+def test_ids_do_not_depend_on_partitioning(spark):
     rows = spark.range(0, 5000).select((F.col("id") * 7 + 3).alias("seq"))
     expected = None
     for parts in (1, 3, 16):
-        numbered = assign_ids(rows.repartition(parts), "seq", 100, "new_id", single_task_rows=single_task_rows)
+        numbered = assign_ids(rows.repartition(parts), "seq", 100, "new_id")
         got = sorted(numbered.select("seq", "new_id").collect())
         assert [r[1] for r in got] == list(range(101, 5101))
         expected = expected or got
         assert got == expected
 
 
-@pytest.mark.parametrize("single_task_rows", [1_000_000, 0])
-def test_ids_with_clustered_keys(spark, single_task_rows):
+def test_ids_with_clustered_keys(spark):
     # Keys bunched at both ends of a wide range still get consecutive ids in key order.
     keys = list(range(0, 50)) + list(range(10**12, 10**12 + 50))
     df = spark.createDataFrame([(k,) for k in keys], "seq bigint")
-    got = sorted(assign_ids(df, "seq", 0, "new_id", single_task_rows=single_task_rows).collect())
+    got = sorted(assign_ids(df, "seq", 0, "new_id").collect())
     assert [r[1] for r in got] == list(range(1, 101))
 
 
