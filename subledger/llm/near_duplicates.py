@@ -17,6 +17,7 @@ Exact copies share one set and are compared once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,35 +34,72 @@ COMMON = 32  # documents that may share a shingle before it counts as common
 MAX_COMMON = 1 << 22  # common shingles known to every task, at most
 BLOCK = 512  # documents of a family compared at a time
 _KEY_BITS = 40  # leading hash bits that stand for a shingle when it is counted
-_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], dtype=np.uint64)
-
-
-class _WordHashes(dict):
-    """64-bit hashes of words, remembered while they fit."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_HASHES = _WordHashes()
-
-
-def shingles(text: str | None) -> np.ndarray:
-    """Sorted distinct hashes of a text's shingles, A-Z lower-cased; one for all words if they are fewer than SHINGLE."""
-    words = (text or "").encode("utf-8", "replace").lower().split()
-    n = len(words)
-    if not n:
-        return np.empty(0, dtype=np.uint64)
-    hashes = np.fromiter(map(_HASHES.__getitem__, words), dtype=np.uint64, count=n)
-    size = min(n, SHINGLE)
-    mixed = np.full(n - size + 1, size, dtype=np.uint64)
-    for i in range(size):
-        mixed = (mixed ^ hashes[i:n - size + 1 + i]) * _FACTORS[i]
+FILTER_WORDS = 1 << 21  # 64-bit words of the filter for wanted documents, 16 MB
+_SLICE_BYTES = 1 << 20  # text hashed at a time
+_FACTORS = np.random.default_rng(5).integers(1 << 62, 1 << 64, SHINGLE, dtype=np.uint64) | np.uint64(1)
+_LETTERS = np.random.default_rng(6).integers(0, 1 << 64, 256, dtype=np.uint64)
+_BASE = 0x9E3779B97F4A7C15
+_SPACE = np.zeros(256, dtype=bool)
+_SPACE[[9, 10, 11, 12, 13, 32]] = True
+
+
+@cache
+def _powers(base: int, size: int) -> np.ndarray:
+    """base ** 0, 1, 2 ... modulo 2**64."""
+    return np.concatenate([[np.uint64(1)], np.full(size - 1, base, dtype=np.uint64)]).cumprod(dtype=np.uint64)
+
+
+def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A polynomial hash of each word, read off running sums over the bytes."""
+    size = 1 << max(20, int(len(data)).bit_length())
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_LETTERS[data] * _powers(_BASE, size)[:len(data)], out=sums[1:])
+    inverse = pow(_BASE, -1, 1 << 64)
+    mixed = (sums[ends] - sums[starts]) * _powers(inverse, size)[starts] + (ends - starts).astype(np.uint64)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return mixed ^ (mixed >> np.uint64(32))
+
+
+def shingles(texts: list[str | None]) -> list[np.ndarray]:
+    """For each text the sorted distinct hashes of its shingles, A-Z lower-cased; a short text's words are one shingle."""
+    out: list[np.ndarray] = []
+    encoded = [(t or "").encode("utf-8", "replace").lower() for t in texts]
+    first = 0
+    while first < len(encoded):
+        last, size = first, 0
+        while last < len(encoded) and (last == first or size + len(encoded[last]) < _SLICE_BYTES):
+            size += len(encoded[last]) + 1
+            last += 1
+        out += _slice_shingles(encoded[first:last])
+        first = last
+    return out
+
+
+def _slice_shingles(texts: list[bytes]) -> list[np.ndarray]:
+    data = np.frombuffer(b"\n".join([*texts, b""]), dtype=np.uint8)
+    space = _SPACE[data]
+    edges = np.flatnonzero(np.diff(space, prepend=True))  # words start and end in turn
+    starts, ends = edges[::2], edges[1::2]
+    hashes = _word_hashes(data, starts, ends)
+    bounds = np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in texts)]))  # first word of each text
+    windows = max(0, len(hashes) - SHINGLE + 1)
+    mixed = _mixed(hashes, SHINGLE, windows)
+    sets = []
+    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        if b - a >= SHINGLE:
+            sets.append(np.unique(mixed[a:b - SHINGLE + 1]))
+        else:
+            sets.append(_mixed(hashes[a:b], b - a, int(b > a)))
+    return sets
+
+
+def _mixed(hashes: np.ndarray, size: int, windows: int) -> np.ndarray:
+    """One hash for each run of `size` words."""
+    mixed = np.full(windows, size, dtype=np.uint64)
+    for i in range(size if windows else 0):
+        mixed = (mixed ^ hashes[i:i + windows]) * _FACTORS[i]
         mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed)
+    return mixed
 
 
 def _set_id(grams: np.ndarray) -> int:
@@ -78,7 +116,7 @@ def shingle_sets(documents: DataFrame) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(x.as_py()) for x in batch.column(1)]
+            sets = shingles(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
@@ -90,8 +128,7 @@ def shingle_sets(documents: DataFrame) -> DataFrame:
 
 def _distinct_sets(batch: pa.RecordBatch, seen: set[int]) -> Iterator[tuple[int, np.ndarray]]:
     """(set_id, shingles) of each set not seen before in this task."""
-    for text in batch.column(0):
-        grams = shingles(text.as_py())
+    for grams in shingles(batch.column(0).to_pylist()):
         if len(grams) and (name := _set_id(grams)) not in seen:
             seen.add(name)
             yield name, grams
@@ -276,7 +313,7 @@ def linked_sets(names: list[int], sets: list[np.ndarray], split: int) -> list[in
 def _links(members: DataFrame) -> DataFrame:
     """id and key of linked sets, compared family by family in blocks of about BLOCK sets.
 
-    `members` has set_id, grams, family and family_sets, the number of sets in it.
+    `members` has set_id, text, family and family_sets, the number of sets in it.
     """
     blocks = F.ceil(F.col("family_sets") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("set_id"), F.col("_blocks")).cast("int")
@@ -285,15 +322,20 @@ def _links(members: DataFrame) -> DataFrame:
         .withColumn("_with", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
         .select(
             "family", F.least("_own", "_with").alias("low"), F.greatest("_own", "_with").alias("high"),
-            (F.col("_own") > F.col("_with")).alias("second"), "set_id", "grams",
+            (F.col("_own") > F.col("_with")).alias("second"), "set_id", "text",
         )
     )
 
     def compared(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         table = table.sort_by("second")
-        split = 0 if key[1] == key[2] else len(table) - int(np.count_nonzero(table["second"].to_numpy()))
+        sets = shingles(table["text"].to_pylist())
+        # Rows that share a doc_id may hold another text than the wanted one.
+        right = [i for i, (s, name) in enumerate(zip(sets, table["set_id"].to_pylist())) if len(s) and _set_id(s) == name]
+        table, sets = table.take(right), [sets[i] for i in right]
         names = table["set_id"].to_pylist()
-        sets = [np.frombuffer(x.as_py(), dtype=np.uint64) for x in table["grams"]]
+        split = 0 if key[1] == key[2] else len(table) - int(np.count_nonzero(table["second"].to_numpy()))
+        if not names:
+            return pa.table({"id": pa.array([], pa.int64()), "key": pa.array([], pa.int64())})
         return pa.table({"id": pa.array(names, pa.int64()), "key": pa.array(linked_sets(names, sets, split), pa.int64())})
 
     return dealt.groupBy("family", "low", "high").applyInArrow(compared, "id long, key long")
@@ -315,7 +357,7 @@ def link_near_duplicates(documents: DataFrame) -> DataFrame:
     families = connected_labels(_ties(matches)).join(first, F.col("id") == F.col("set_id")).select("doc_id", "set_id", "label")
     sizes = families.groupBy("label").agg(F.count(F.lit(1)).alias("family_sets")).where("family_sets > 1")
     wanted = families.join(sizes, "label").withColumnRenamed("label", "family")
-    links = connected_labels(_links(_whole_sets(documents, wanted)))
+    links = connected_labels(_links(_whole_texts(documents, wanted)))
     named = first.join(links, F.col("id") == F.col("set_id"), "left").select(
         "set_id", "doc_id", F.coalesce("label", "set_id").alias("_class")
     )
@@ -331,19 +373,27 @@ def _ties(matches: DataFrame) -> DataFrame:
     return matches.select(F.explode(F.array("one", "other")).alias("id"), F.col("other").alias("key")).distinct()
 
 
-def _whole_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The shingles of the wanted sets, each read from the document that stands for it."""
+def _whole_texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The wanted rows (doc_id, set_id, family, family_sets) with the texts of their documents.
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A bit map of hashed ids, of one size for any number of documents, drops most
+    other texts where they are read; the join then decides.
+    """
+    slot = lambda: F.xxhash64("doc_id").bitwiseAND(F.lit(FILTER_WORDS * 64 - 1))
+    words = wanted.groupBy(F.shiftright(slot(), 6).alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(xxhash64(doc_id) & 63 as int))")).alias("bits")
+    ).toArrow()
+    bits = np.zeros(FILTER_WORDS, dtype=np.int64)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
+    shared = documents.sparkSession.sparkContext.broadcast(bits)
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams = [shingles(x.as_py()) for x in batch.column("text")]
-            same = [len(g) > 0 and _set_id(g) == name for g, name in zip(grams, batch.column("set_id").to_pylist())]
-            whole = batch.select(["set_id", "family", "family_sets"]).append_column("grams", pa.array([g.tobytes() for g in grams], pa.binary()))
-            yield whole.filter(pa.array(same, pa.bool_()))  # rows that share the doc_id may hold another text
+            at = batch.column("_slot").to_numpy()
+            yield batch.filter(pa.array((shared.value[at >> 6] >> (at & 63)) & 1 == 1)).select(["doc_id", "text"])
 
-    return documents.join(wanted, "doc_id").select("set_id", "family", "family_sets", "text").mapInArrow(
-        rows, "set_id long, family long, family_sets long, grams binary"
-    )
+    texts = documents.withColumn("_slot", slot()).mapInArrow(likely, documents.schema)
+    return texts.join(wanted, "doc_id")
 
 
 def one_of_each(documents: DataFrame) -> DataFrame:
