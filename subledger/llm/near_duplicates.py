@@ -6,8 +6,8 @@ their union. The join never compares all pairs:
 1. Shingles are put in one order for all documents: by hash, but common ones
    last. Similar documents then share a shingle among the first few of each.
 2. How many are compared adapts to each document. One whose first shingles turn
-   up elsewhere would meet many candidates, so its prefix grows by up to
-   MAX_EXTRA shingles, and a partner must share as many more of them.
+   up elsewhere would meet many candidates, so its prefix grows by more
+   shingles, and a partner must share as many more of them.
 3. Documents that still meet form families, and only within a family are whole
    shingle sets compared, in blocks, so no list of pairs is ever written.
 
@@ -29,7 +29,7 @@ from ..operators.contacts import connected_labels
 
 SHINGLE = 5
 PERCENT = 80
-MAX_EXTRA = 3
+MIN_EXTRA, MAX_EXTRA = 3, 8  # shingles by which a prefix is lengthened
 COMMON = 32  # documents that may share a shingle before it counts as common
 MAX_COMMON = 1 << 22  # common shingles known to every task, at most
 BLOCK = 512  # documents of a family compared at a time
@@ -204,7 +204,7 @@ def _prefixes(documents: DataFrame, common: np.ndarray) -> DataFrame:
             keep, needs = [], []
             for (_, n), grams, start in zip(names, ordered, starts):
                 least = prefix_length(n)
-                extra = min(int(others[start:start + least].sum()), MAX_EXTRA, len(grams) - least)
+                extra = min(MIN_EXTRA + int(others[start:start + least].sum()), MAX_EXTRA, len(grams) - least)
                 keep.append(least + extra)
                 needs.append(1 + extra)
             column = lambda values, kind: pa.array(np.repeat(np.array(values, dtype=kind), keep))
