@@ -46,7 +46,9 @@ def is_blank(c: Column | str) -> Column:
 def parse_money(c: Column | str) -> Column:
     """Text to decimal(18,2), rounded half-up; NULL unless the trimmed text is a plain number that fits."""
     t = strip_text(c)
-    wide = F.when(t.rlike(_NUMBER), t.try_cast("decimal(38,18)"))
+    # Digits that a cast would round into the ones that decide are cut off first.
+    short = F.regexp_replace(t, r"^([^eE.]*\.[0-9]{17})[0-9]+$", "$1")
+    wide = F.when(t.rlike(_NUMBER), short.try_cast("decimal(38,18)"))
     rounded = F.round(wide, 2)
     return F.when(F.abs(rounded) < F.lit(_MONEY_LIMIT).cast("decimal(38,0)"), rounded.cast(MONEY))
 

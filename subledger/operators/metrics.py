@@ -41,6 +41,18 @@ def _one_row(df: DataFrame, *cols: Column) -> DataFrame:
     return df.sparkSession.range(1).select(*cols)
 
 
+def percent_half_even(part: Column, whole: Column, places: int) -> Column:
+    """100 * part / whole, rounded once, half to even, from the exact quotient and remainder; NULL if whole is 0."""
+    cents = lambda c: (c.cast(DEC28) * F.lit(100)).cast("decimal(38,0)")
+    scaled = F.abs(cents(part)) * F.lit(10 ** (places + 2)).cast("decimal(8,0)")
+    unit = F.abs(F.when(whole != 0, cents(whole)))
+    quotient = F.call_function("div", scaled, unit)
+    rest = scaled - quotient * unit
+    up = (2 * rest > unit) | ((2 * rest == unit) & (quotient % 2 == 1))
+    sign = F.signum(part) * F.signum(whole)
+    return sign * (quotient + up.cast("int")) / F.lit(float(10**places))
+
+
 def share_of_total(grouped: DataFrame, value: str, places: int = 1, name: str = "share_pct") -> DataFrame:
     """Adds each group's percentage of the sum of `value` over all groups, rounded half-even.
 
@@ -48,10 +60,7 @@ def share_of_total(grouped: DataFrame, value: str, places: int = 1, name: str =
     single-partition window is needed. NULL when the value or the total is NULL or 0.
     """
     total = grouped.agg(F.sum(value)).scalar()
-    pct = F.try_divide(F.col(value).cast("decimal(38,6)") * F.lit(100), total.cast("decimal(38,6)"))
-    return grouped.withColumn(
-        name, F.when(total != 0, F.bround(pct, places)).cast("double")
-    )
+    return grouped.withColumn(name, percent_half_even(F.col(value), total, places))
 
 
 # ---------------------------------------------------------------- ledger income
@@ -115,13 +124,8 @@ def income_growth_month_over_month(ledger: DataFrame) -> DataFrame:
     )
     zero = F.lit(0).cast(DEC28)
     out = inc.join(prev, "month", "left").withColumn("prev_income", F.coalesce("prev_income", zero))
-    growth = F.try_divide(
-        (F.col("income") - F.col("prev_income")).cast("decimal(38,6)") * F.lit(100),
-        F.col("prev_income").cast("decimal(38,6)"),
-    )
-    return out.withColumn(
-        "growth_pct", F.when(F.col("prev_income") != 0, F.bround(growth, 2)).cast("double")
-    ).orderBy("month")
+    growth = percent_half_even(F.col("income") - F.col("prev_income"), F.col("prev_income"), 2)
+    return out.withColumn("growth_pct", growth).orderBy("month")
 
 
 def day_profit(ledger: DataFrame, expenses: DataFrame, as_of) -> DataFrame:
@@ -366,7 +370,11 @@ def income_by_plan_month(ledger: DataFrame, bills: DataFrame, customers: DataFra
     )
     bill_customer = bills.select(F.col("id").alias("bill_id"), "customer_id")
     plan = customers.select(F.col("id").alias("customer_id"), "plan_name")
-    traced = per_bill.join(bill_customer, "bill_id", "left").join(plan, "customer_id", "left")
+    # Summed per customer and month first, so that a customer with very many bills is a few rows in the next join.
+    per_customer = per_bill.join(bill_customer, "bill_id", "left").groupBy("customer_id", "month").agg(
+        F.sum("income").alias("income"), F.sum("entries").alias("entries")
+    )
+    traced = per_customer.join(plan, "customer_id", "left")
     untraced = (
         distinct_entries(dated.where(F.col("bill_id").isNull()), "amount", "payment_date")
         .groupBy(month_of("payment_date").alias("month"))

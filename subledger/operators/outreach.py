@@ -103,14 +103,12 @@ def reminder_outbox(
     phone = normalized_phone("phone", prefix_rule)
     error = F.when(phone.isNull(), F.lit(V.PHONE_NOT_FOUND))
     message = F.concat(
-        F.lit("Hello "), F.coalesce("name", F.lit("")), F.lit(",\n\n"),
-        F.lit("Internet Bill Reminder\n\n"),
-        F.lit("Month: "), F.coalesce("bill_month", F.lit("None")), F.lit("\n"),
-        F.lit("Amount: ₹"), _amount_or_none("amount"), F.lit("\n"),
-        F.lit("Due Date: "), F.coalesce(F.date_format("due_date", "yyyy-MM-dd"), F.lit("None")), F.lit("\n\n"),
-        F.lit("Pay instantly using UPI:\n"), payment_link(payee_id, payee_name), F.lit("\n\n"),
-        F.lit("Or pay using UPI number:\n"), F.lit(payment_number), F.lit("\n\n"),
-        F.lit(f"Thank you for choosing {brand}"),
+        F.lit("Dear "), F.coalesce(F.nullif(F.trim("name"), F.lit("")), F.lit("customer")),
+        F.lit(f", {brand} has not yet received ₹"), _amount_or_none("amount"),
+        F.coalesce(F.concat(F.lit(" for your connection in "), F.col("bill_month")), F.lit(" for your connection")),
+        F.coalesce(F.concat(F.lit(", payable by "), F.date_format("due_date", "d MMMM yyyy")), F.lit("")),
+        F.lit(".\nThis link opens your payment app with everything filled in: "), payment_link(payee_id, payee_name),
+        F.lit(f"\nYou can also send the amount to {payment_number}. If you have paid already, please ignore this message."),
     )
     out = rows.select("bill_id", "customer_id", phone.alias("phone"), error.alias("error"), message.alias("message"))
     return out.withColumn(

@@ -32,8 +32,13 @@ def _pipeline(features: list[str], label: str) -> Pipeline:
     ])
 
 
-def _probability(scored: DataFrame) -> Column:
-    return vector_to_array(scored["probability"])[1]
+def _score(train: DataFrame, rows: DataFrame, features: list[str], name: str) -> DataFrame:
+    """Adds `name`, the probability of label 1 learned from `train`; its plain share where there is one class or none."""
+    share = train.agg(F.avg("label")).first()[0]
+    if share is None or share in (0.0, 1.0):
+        return rows.withColumn(name, F.lit(0.5 if share is None else share))
+    scored = _pipeline(features, "label").fit(train).transform(rows)
+    return scored.withColumn(name, vector_to_array("probability")[1])
 
 
 # ---------------------------------------------------------------- late payment
@@ -84,41 +89,45 @@ def late_payment_model(features: DataFrame):
 
 
 def late_payment_risk(bills: DataFrame, customers: DataFrame, as_of) -> DataFrame:
-    """For each open bill with a due date: the probability that it is paid after its due date."""
+    """For each open bill: the probability that it is paid after its due date.
+
+    Open bills past their due date are late for certain, and the model learns from
+    them too. A bill without a due date is scored from its other figures.
+    """
     # Checkpointed: training and scoring both read the features, and lineage stays short.
     features = bill_features(bills, customers).checkpoint()
-    model = late_payment_model(features)
     today = literal(to_datetime(as_of).date())
-    open_bills = features.where(bill_is_open("status") & F.col("due_date").isNotNull())
-    scored = model.transform(open_bills)
+    overdue = bill_is_open("status") & F.coalesce(F.col("due_date") < today, F.lit(False))
+    train = features.withColumn("label", F.when(overdue, 1.0).otherwise(F.col("late").cast("double"))).where("label is not null")
+    scored = _score(train, features.where(bill_is_open("status")), LATE_FEATURES, "_p")
     return scored.select(
         "bill_id", "customer_id", "due_date",
         F.datediff(today, "due_date").alias("days_past_due"),
-        _probability(scored).alias("p_late"),
+        F.when(overdue, 1.0).otherwise(F.col("_p")).alias("p_late"),
     )
 
 
 # ---------------------------------------------------------------- churn
 
 CHURN_FEATURES = [
-    "monthly_amount", "bills", "open_bills", "open_amount", "late_rate",
-    "months_since_bill", "days_since_payment", "ledger_payments",
+    "monthly_amount", "open_share", "late_rate", "avg_delay", "postings_per_bill",
 ]
 
 
 def customer_features(customers: DataFrame, bills: DataFrame, ledger: DataFrame, as_of) -> DataFrame:
-    """Per customer: amount, billing and payment history relative to as_of."""
-    now = to_datetime(as_of)
-    today = literal(now.date())
+    """Per customer: amount and payment behaviour over the bills due before as_of.
+
+    Only rates: customers are no longer billed once they leave, so counts and the
+    time since the last bill would tell the status itself.
+    """
+    bills = bills.where(F.col("due_date") < literal(to_datetime(as_of).date()))
     paid = bill_is_paid("status")
     late = paid & (F.to_date("payment_date") > F.col("due_date"))
     per_customer = bills.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("bills"),
         F.count_if(~paid).alias("open_bills"),
-        F.sum(F.when(~paid, F.col("amount"))).alias("open_amount"),
+        F.avg(F.when(paid, F.datediff(F.to_date("payment_date"), F.col("due_date")))).alias("avg_delay"),
         F.try_divide(F.count_if(late), F.count_if(paid)).alias("late_rate"),
-        F.max("bill_month").alias("last_month"),
-        F.max(F.when(paid, F.col("payment_date"))).alias("last_paid"),
     )
     bill_owner = bills.select(F.col("id").alias("bill_id"), "customer_id")
     postings = (
@@ -129,19 +138,15 @@ def customer_features(customers: DataFrame, bills: DataFrame, ledger: DataFrame,
         .join(bill_owner, "bill_id")
         .groupBy("customer_id").agg(F.sum("_p").alias("ledger_payments"))
     )
-    months_since = F.months_between(today, F.to_date(F.concat("last_month", F.lit("-01"))))
     c = customers.select(F.col("id").alias("customer_id"), "status", "monthly_amount")
     j = c.join(per_customer, "customer_id", "left").join(postings, "customer_id", "left")
     return j.select(
         "customer_id", "status",
         _num("monthly_amount").alias("monthly_amount"),
-        _num("bills").alias("bills"),
-        _num("open_bills").alias("open_bills"),
-        _num("open_amount").alias("open_amount"),
+        _num(F.try_divide("open_bills", "bills")).alias("open_share"),
         _num("late_rate").alias("late_rate"),
-        F.coalesce(months_since, F.lit(999.0)).alias("months_since_bill"),
-        _num(F.coalesce(F.datediff(today, F.to_date("last_paid")), F.lit(9999))).alias("days_since_payment"),
-        _num("ledger_payments").alias("ledger_payments"),
+        _num("avg_delay").alias("avg_delay"),
+        _num(F.try_divide("ledger_payments", "bills")).alias("postings_per_bill"),
     )
 
 
@@ -156,6 +161,6 @@ def churn_risk(customers: DataFrame, bills: DataFrame, ledger: DataFrame, as_of)
     train = features.where(norm.isin("ACTIVE", "INACTIVE", "SUSPENDED")).withColumn(
         "label", (norm != "ACTIVE").cast("double")
     )
-    model = _pipeline(CHURN_FEATURES, "label").fit(train)
-    scored = model.transform(features.where(F.col("status") == "ACTIVE"))
-    return scored.select("customer_id", _probability(scored).alias("p_churn"))
+    return _score(train, features.where(F.col("status") == "ACTIVE"), CHURN_FEATURES, "p_churn").select(
+        "customer_id", "p_churn"
+    )

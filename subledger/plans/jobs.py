@@ -422,7 +422,8 @@ def conform_bill_vintages(spark, tables_dir, work=None):
 
 
 def snapshot_tables(spark, tables_dir, as_of=DEFAULT_AS_OF, work=None):
-    out = new_work_folder(spark, "snapshots", work)
+    """Copies the tables to a folder named by as_of under `work`; a second run into the same place fails."""
+    out = new_work_folder(spark, "snapshots", None) if work is None else work
     return snapshots.snapshot_tables(spark, tables_dir, out, as_of)
 
 
@@ -561,6 +562,12 @@ def post_income(spark, tables_dir, as_of=DEFAULT_AS_OF, work=None, store: TableS
     )
 
 
+def _highest_id(spark, report: str, table, stored: int | None) -> int | None:
+    """The largest id ever given to a row: stored before, in the table now, or added by the reported batch."""
+    added = spark.read.parquet(report).where(F.col("outcome") == "added").agg(F.max("id")).first()[0]
+    return max((v for v in (added, table.agg(F.max("id")).first()[0], stored) if v is not None), default=None)
+
+
 def customer_maintenance(spark, tables_dir, work=None, store: TableStore | None = None):
     store = store or TableStore.adopt(spark, new_work_folder(spark, "customer_maintenance", work), tables_dir)
     customers, bills = store.read("customers"), store.read("bills")
@@ -570,7 +577,10 @@ def customer_maintenance(spark, tables_dir, work=None, store: TableStore | None
     outcomes, new_rows = maintenance.customer_maintenance(rows, requests, bills, base)
     report = store.stage("customer_outcomes", outcomes)
     staged = store.stage("customers", new_rows)
-    store.publish(replace={"customers": untouched + [staged], "customer_outcomes": report})
+    store.publish(
+        replace={"customers": untouched + [staged], "customer_outcomes": report},
+        high_water={"customers": _highest_id(spark, report, customers, store.high_water("customers"))},
+    )
     return store.read_report("customer_outcomes")
 
 
@@ -584,13 +594,9 @@ def expense_maintenance(spark, tables_dir, as_of=DEFAULT_AS_OF, work=None, store
     outcomes, new_rows = maintenance.expense_maintenance(rows, requests, as_of, base)
     report = store.stage("expense_outcomes", outcomes)
     staged = store.stage("expenses", new_rows)
-    marks = [
-        v for v in (spark.read.parquet(report).agg(F.max("id")).first()[0],
-                    expenses.agg(F.max("id")).first()[0], stored) if v is not None
-    ]
     store.publish(
         replace={"expenses": untouched + [staged], "expense_outcomes": report},
-        high_water={"expenses": max(marks) if marks else None},
+        high_water={"expenses": _highest_id(spark, report, expenses, stored)},
     )
     return store.read_report("expense_outcomes")
 

@@ -80,6 +80,8 @@ class TableStore:
         if not self._has_manifests():
             return 0, {}
         m = self.spark.read.schema(MANIFEST).json(f"{self.root}/_published")
+        if "v" not in m.columns:  # only folders without files, left by stopped publishers
+            return 0, {}
         # A version counts only when all of its rows are present.
         complete = (
             m.groupBy("v").agg(F.count(F.lit(1)).alias("n"), F.max("tables").alias("t"))
@@ -211,12 +213,16 @@ class TableStore:
         rows.append(("", None, None))
         rows = [(n, p, hw, len(rows)) for n, p, hw in rows]
         new_version = version + 1
-        (
-            self.spark.createDataFrame(rows, MANIFEST)
-            .coalesce(1)
-            .write.mode("errorifexists")
-            .json(f"{self.root}/_published/v={new_version}")
-        )
+        manifest = self.spark.createDataFrame(rows, MANIFEST).coalesce(1)
+        while True:
+            try:
+                manifest.write.mode("errorifexists").json(f"{self.root}/_published/v={new_version}")
+                break
+            except AnalysisException as err:
+                # A version that was never completed belongs to a stopped publisher; a complete one to another job.
+                if err.getCondition() != "PATH_ALREADY_EXISTS" or self._read_published()[0] >= new_version:
+                    raise
+                new_version += 1
         # This instance wrote the version, so it knows it without reading it back.
         self._current = (new_version, {n: (list(p), hw) for n, (p, hw) in merged.items()})
         return new_version

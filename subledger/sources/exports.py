@@ -12,6 +12,14 @@ from ..operators import reports
 EXPORT_SCHEMA = T.StructType(schemas.LEDGER.fields + [T.StructField("receipt_no", T.StringType())])
 
 
+# NULL has a mark of its own, so empty text stays empty text; timestamps keep their microseconds.
+_EXACT = {
+    "nullValue": r"\N",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
 def transactions_with_receipts(ledger: DataFrame, bills: DataFrame) -> DataFrame:
     """Every ledger row (repeats kept) with the receipt_no of its bill; unmatched rows keep NULL."""
     receipts = bills.select(F.col("id").alias("_bill"), "receipt_no")
@@ -33,7 +41,7 @@ def export_transactions(spark: SparkSession, ledger: DataFrame, bills: DataFrame
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("emptyValue", '""')
+        .options(**_EXACT)
         .csv(out_path)
     )
     return (
@@ -42,7 +50,7 @@ def export_transactions(spark: SparkSession, ledger: DataFrame, bills: DataFrame
         .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("emptyValue", "")
+        .options(**_EXACT)
         .csv(out_path)
     )
 

@@ -38,7 +38,12 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 def feed(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame over a feed folder of `name` Parquet files."""
+    """A streaming DataFrame over a feed folder of `name` Parquet files.
+
+    Streams keep one state entry per ledger id, so the session's state store is set
+    to RocksDB, which holds them on disk rather than in executor memory.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -52,10 +57,14 @@ def _start(writer, checkpoint: str, available_now: bool):
 
 
 def _write_once(df: DataFrame, folder: str) -> None:
-    """Writes a micro-batch result unless an earlier attempt of the same batch already committed it."""
-    if read_path(df.sparkSession, folder, df.schema) is not None:
-        return
-    df.write.mode("errorifexists").parquet(folder)
+    """Writes a micro-batch result unless an earlier attempt of the same batch already committed it.
+
+    An attempt that stopped before its commit leaves a folder without data files,
+    which this one fills.
+    """
+    earlier = read_path(df.sparkSession, folder, df.schema)
+    if earlier is None or not earlier.inputFiles():
+        df.write.mode("append").parquet(folder)
 
 
 def latest_batch(spark: SparkSession, target: str) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck
+from stored_rows import duck
 from subledger.operators import metrics, outreach
 from subledger.plans import jobs
 from subledger.reference_sql import reference_sql

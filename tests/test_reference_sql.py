@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from stored_rows import assert_same_rows, duck
 from subledger.plans import jobs
 from subledger.reference_sql import all_reference_sql
 

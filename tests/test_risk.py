@@ -42,7 +42,11 @@ def test_late_payment_model_separates_late_payers(spark):
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(scored)
     assert auc > 0.95
 
-    open_scores = risk.late_payment_risk(bills, customers, AS_OF)
+    # Past the due date an open bill is late for certain.
+    assert {r["p_late"] for r in risk.late_payment_risk(bills, customers, AS_OF).collect()} == {1.0}
+    assert risk.late_payment_risk(bills.limit(0), customers, AS_OF).count() == 0
+
+    open_scores = risk.late_payment_risk(bills, customers, "2024-12-05 10:00:00")
     p = {r["customer_id"]: r["p_late"] for r in open_scores.collect()}
     assert len(p) == 60
     assert min(p[c] for c in p if c % 2 == 0) > max(p[c] for c in p if c % 2 == 1)

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from stored_rows import assert_same_rows
 from subledger.plans import jobs
 from subledger.plans.store import TableStore
 from subledger.sources.tables import read_table

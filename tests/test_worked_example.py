@@ -173,7 +173,7 @@ def test_reminder_phone_found_by_customer_id(tables):
     customers, bills, *_ = tables
     out = {r[0]: r for r in rows(outreach.reminder_outbox(bills, customers))}
     assert out[5][2] == "917000000003" and out[5][3] is None
-    assert out[5][5].startswith("https://wa.me/917000000003?text=Hello%20Asha")
+    assert out[5][5].startswith("https://wa.me/917000000003?text=Dear%20Asha")
 
 
 def test_delete_refused_while_billed(spark, tables):
