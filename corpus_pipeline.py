@@ -20,18 +20,29 @@ from subledger.llm.personal_data import redact_documents
 from subledger.llm.quality_classifier import sound_documents
 
 
+BATCH_ROWS = 1000
+
+
+def _short_batches(spark: SparkSession) -> None:
+    """Python workers get this many documents at a time; whole texts are large, and a batch is held in memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents the quality classifier accepts."""
+    _short_batches(spark)
     return sound_documents(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    _short_batches(spark)
     return one_of_each(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with personal data replaced by its kind and n_chars following the new text."""
+    _short_batches(spark)
     clean = redact_documents(docs)
     if "n_chars" not in docs.columns:
         return clean
@@ -45,6 +56,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document."""
+    _short_batches(spark)
     return encode_documents(docs)
 
 

@@ -183,13 +183,17 @@ def read_ranks(ranks_path: str | None = None) -> bytes:
         return f.read()
 
 
-def encode_documents(documents: DataFrame, ranks_path: str | None = None, with_ids: bool = True) -> DataFrame:
+def encode_documents(
+    documents: DataFrame, ranks_path: str | None = None, with_ids: bool = True, keep_pieces: bool = False
+) -> DataFrame:
     """Token ids of every document and proof that they decode to its text, one row per input row.
 
     `documents` needs doc_id and text; further columns are ignored, and a missing
     text counts as empty. Returns doc_id, n_tokens, ids_sha256 (of the decimal ids
     joined by spaces), decoded_sha256 (of the decoded bytes) and, unless
-    `with_ids` is off, token_ids.
+    `with_ids` is off, token_ids. With `keep_pieces` a Python worker remembers the
+    pre-tokens it has met from task to task, which saves time and holds up to about
+    200 MB until the worker ends.
     """
     ranks = documents.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
     schema = T.StructType([
@@ -214,6 +218,8 @@ def encode_documents(documents: DataFrame, ranks_path: str | None = None, with_i
                 offsets = pa.array([0, *_running(counts)], pa.int32())
                 columns.append(pa.ListArray.from_arrays(offsets, pa.concat_arrays(tokens) if tokens else pa.array([], pa.int32())))
             yield pa.RecordBatch.from_arrays(columns, schema.names)
+        if not keep_pieces:
+            _ENCODERS.clear()
 
     return documents.select("doc_id", "text").mapInArrow(encoded, schema)
 
@@ -227,4 +233,4 @@ def _running(counts: list[int]) -> Iterator[int]:
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and digests of every stored document."""
-    return encode_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"), with_ids=False)
+    return encode_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"), with_ids=False, keep_pieces=True)
