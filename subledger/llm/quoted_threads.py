@@ -72,16 +72,23 @@ def _with_roots(links: DataFrame) -> DataFrame:
     """Adds `conversation_id` and `depth`: the first message above each one, and how many replies lie between.
 
     Every round doubles the distance each message looks up, so a chain of n
-    replies takes about log2(n) rounds. Each round is checkpointed.
+    replies takes about log2(n) rounds; messages that have reached their first one
+    take no further part. Each round is checkpointed.
     """
-    reached = links.select("message_id", F.coalesce("parent_id", "message_id").alias("_up"), F.col("parent_id").isNotNull().cast("int").alias("depth")).checkpoint()
-    while True:
-        above = reached.where("depth > 0").select(F.col("message_id").alias("_up"), F.col("_up").alias("_top"), F.col("depth").alias("_more"))
-        if reached.where("depth > 0").join(above, "_up", "left_semi").isEmpty():
-            return links.join(reached.withColumnRenamed("_up", "conversation_id"), "message_id")
-        reached = reached.join(above, "_up", "left").select(
-            "message_id", F.coalesce("_top", "_up").alias("_up"), (F.col("depth") + F.coalesce("_more", F.lit(0))).alias("depth")
-        ).checkpoint()
+    reply = F.col("parent_id").isNotNull()
+    reached = links.select(
+        "message_id", F.coalesce("parent_id", "message_id").alias("_up"), reply.cast("int").alias("depth"), reply.alias("_open")
+    ).checkpoint()
+    while not reached.where("_open").isEmpty():
+        above = reached.where("depth > 0").select(
+            F.col("message_id").alias("_up"), F.col("_up").alias("_top"), F.col("depth").alias("_more")
+        )
+        moved = reached.where("_open").join(above, "_up", "left").select(
+            "message_id", F.coalesce("_top", "_up").alias("_up"),
+            (F.col("depth") + F.coalesce("_more", F.lit(0))).alias("depth"), F.col("_top").isNotNull().alias("_open"),
+        )
+        reached = reached.where("not _open").unionByName(moved).checkpoint()
+    return links.join(reached.drop("_open").withColumnRenamed("_up", "conversation_id"), "message_id")
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
