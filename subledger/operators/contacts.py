@@ -81,3 +81,21 @@ def shared_contact_groups(customers: DataFrame) -> DataFrame:
     return labels.join(sizes, "label").select(
         F.col("id").alias("customer_id"), F.col("label").alias("group_id"), "group_size"
     )
+
+
+def customer_merge_candidates(customers: DataFrame) -> DataFrame:
+    """Records of one contact group under the same name, case and white space aside, that may be one person.
+
+    One row per record in a set of two or more: customer_id, group_id, set_id (the
+    smallest id in the set), name_key and records (how many the set has).
+    """
+    name_key = F.lower(F.trim(F.regexp_replace("name", r"(?U)\s+", " ")))
+    named = (
+        shared_contact_groups(customers).drop("group_size")
+        .join(customers.select(F.col("id").alias("customer_id"), name_key.alias("name_key")), "customer_id")
+        .where("name_key != ''")
+    )
+    sets = named.groupBy("group_id", "name_key").agg(
+        F.min("customer_id").alias("set_id"), F.count(F.lit(1)).alias("records")
+    ).where("records > 1")
+    return named.join(sets, ["group_id", "name_key"]).select("customer_id", "group_id", "set_id", "name_key", "records")

@@ -21,6 +21,7 @@ from .. import schemas
 from ..functions.ids import high_water_mark
 from ..operators import (
     billing,
+    cohorts,
     contacts,
     maintenance,
     metrics,
@@ -29,6 +30,7 @@ from ..operators import (
     receivables,
     reports,
     risk,
+    statements,
     subscribers,
     validation,
 )
@@ -357,6 +359,29 @@ def shared_contact_groups(spark, tables_dir):
     return contacts.shared_contact_groups(customers)
 
 
+def customer_merge_candidates(spark, tables_dir):
+    (customers,) = _t(spark, tables_dir, "customers")
+    return contacts.customer_merge_candidates(customers)
+
+
+def recurring_revenue_movements(spark, tables_dir):
+    (bills,) = _t(spark, tables_dir, "bills")
+    return cohorts.recurring_revenue_movements(bills)
+
+
+def customer_retention_by_cohort(spark, tables_dir):
+    (bills,) = _t(spark, tables_dir, "bills")
+    return cohorts.customer_retention_by_cohort(bills)
+
+
+def customer_account_statements(spark, tables_dir, work=None):
+    """Writes the statements of all customers to a new folder and returns what was written."""
+    customers, bills = _t(spark, tables_dir, "customers", "bills")
+    path = new_work_folder(spark, "account_statements", work)
+    statements.customer_account_statements(customers, bills).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def late_payment_risk(spark, tables_dir, as_of=DEFAULT_AS_OF):
     bills, customers = _t(spark, tables_dir, "bills", "customers")
     return risk.late_payment_risk(bills, customers, as_of)

@@ -12,7 +12,7 @@ from subledger.reference_sql import all_reference_sql
 ORDERED = {
     "monthly_profit_trend", "running_profit_balance", "income_growth_month_over_month", "arpu_trend",
     "paid_revenue_by_bill_month", "bill_register", "customer_directory", "expense_register",
-    "month_summary", "top_paying_customers",
+    "month_summary", "top_paying_customers", "recurring_revenue_movements",
 }
 
 CASES = sorted(all_reference_sql())
