@@ -25,6 +25,7 @@ read.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,8 +44,8 @@ MANIFEST = T.StructType([
 
 
 def _same_form(path: str) -> str:
-    """One spelling for local file URIs (file:///x and file:/x name the same file)."""
-    return "file:/" + path[len("file:///"):] if path.startswith("file:///") else path
+    """One spelling for the URIs Spark reports: file:///x is file:/x, and percent-encoded characters are plain."""
+    return unquote("file:/" + path[len("file:///"):] if path.startswith("file:///") else path)
 
 
 class TableStore:

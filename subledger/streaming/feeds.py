@@ -11,10 +11,10 @@ writes results so that a stopped job resumes without losing or repeating work:
   replayed batch finds its folder and is skipped);
 * reminder tracking emits only changed bills per batch and merges them
   copy-on-write into a table, recording the batch id with each publish;
-* settlement logs each batch of requests the same way, then re-decides the
-  affected history from the log, so a request arriving late still gets the
-  outcome it would have had in seq order, and publishes bills, ledger and
-  outcomes together through a TableStore.
+* settlement logs each batch of requests the same way, then decides again all
+  logged requests for the bills that the batch names, so a request arriving late
+  still gets the outcome it would have had in seq order, and publishes bills,
+  ledger and outcomes together through a TableStore.
 
 No watermark is used: entries may arrive arbitrarily late and must still count,
 so de-duplication and aggregation state is kept for every key. With large key
@@ -177,11 +177,11 @@ def start_settlement(
 ) -> StreamingQuery:
     """Settles payment requests as they arrive, publishing bills, ledger and outcomes together per batch.
 
-    The store's tables when the stream first starts are the base; every batch
-    re-decides all logged requests against that base, so outcomes and ledger ids
-    equal one batch settlement over everything received so far. Decisions and
-    postings are request-sized; in the bills table only the files holding a bill
-    named in the batch are rewritten, since no other bill's outcome can change.
+    The store's tables when the stream first starts are the base. A batch decides
+    the bills it names, from all requests for them so far, so outcomes equal one
+    batch settlement over everything received; other bills, lines and outcomes stay
+    as they are. New ledger lines get ids above all earlier ones, and a bill's line
+    keeps the id it was first written with.
     """
     _, tables = store.published()
     if "base_bills" not in tables:
@@ -195,25 +195,43 @@ def start_settlement(
         _, tables = store.published()
         base_ledger = spark.read.schema(schemas.LEDGER).parquet(*tables["base_ledger_entries"][0])
         customers = spark.read.schema(schemas.CUSTOMERS).parquet(*tables["base_customers"][0])
-        requests = spark.read.schema(schemas.PAYMENT_REQUESTS).parquet(log)
-        # Decisions: every logged request against the base rows of the bills it names
-        # (only base files holding a named bill are read).
-        named = requests.where(F.col("kind") == "settle").select(F.col("bill_id").alias("id"))
-        base_rows, _ = store.split("base_bills", keys=named, schema=schemas.BILLS)
-        outcomes, decided, posted = billing.settle_bills(base_rows, customers, requests, base_ledger, as_of)
-        report = store.stage("settlement_outcomes", outcomes)
-        postings = store.stage("stream_postings", posted)
-        # Only bills named in this batch can change: rewrite just the current files holding them.
-        touched = batch.where(F.col("kind") == "settle").select(F.col("bill_id").alias("id"))
-        current, untouched = store.split("bills", keys=touched)
-        changed = decided.join(touched.distinct(), "id", "left_semi")
-        merged = current.join(touched.distinct(), "id", "left_anti").unionByName(changed)
+        settles = batch.where(F.col("kind") == "settle")
+        named = settles.where(F.col("bill_id").isNotNull()).select("bill_id").distinct().checkpoint()
+        ids = named.withColumnRenamed("bill_id", "id")
+        logged = spark.read.schema(schemas.PAYMENT_REQUESTS).parquet(log)
+        requests = logged.join(named, "bill_id", "left_semi").select(*batch.columns).unionByName(
+            settles.where(F.col("bill_id").isNull())
+        )
+        base_rows, _ = store.split("base_bills", keys=ids, schema=schemas.BILLS)
+        last_id = store.high_water("ledger_entries")
+        outcomes, decided, posted = billing.settle_bills(base_rows, customers, requests, base_ledger, as_of, last_id)
+
+        known, other_reports = store.split(
+            "settlement_outcomes", keys=outcomes.select("seq"), key="seq", schema=outcomes.schema
+        )
+        report = store.stage(
+            "settlement_outcomes", known.join(outcomes.select("seq"), "seq", "left_anti").unionByName(outcomes)
+        )
+        written, other_lines = store.split("stream_postings", keys=named, key="bill_id", schema=schemas.LEDGER)
+        first_ids = written.select("bill_id", F.col("id").alias("_first"))
+        lines = posted.join(first_ids, "bill_id", "left").withColumn("id", F.coalesce("_first", "id")).drop("_first")
+        postings = store.stage(
+            "stream_postings", written.join(named, "bill_id", "left_anti").unionByName(lines)
+        )
+        newest = spark.read.schema(schemas.LEDGER).parquet(postings).agg(F.max("id")).first()[0]
+
+        current, untouched = store.split("bills", keys=ids)
+        merged = current.join(ids, "id", "left_anti").unionByName(decided.join(ids, "id", "left_semi"))
         staged = store.stage("bills", merged, ["bill_month", "id"])
-        store.publish(replace={
-            "bills": untouched + [staged],
-            "settlement_outcomes": report,
-            "ledger_entries": tables["base_ledger_entries"][0] + [postings],
-        })
+        store.publish(
+            replace={
+                "bills": untouched + [staged],
+                "settlement_outcomes": other_reports + [report],
+                "stream_postings": other_lines + [postings],
+                "ledger_entries": tables["base_ledger_entries"][0] + other_lines + [postings],
+            },
+            high_water={"ledger_entries": max((i for i in (last_id, newest) if i is not None), default=None)},
+        )
 
     writer = feed(spark, source, "payment_requests", max_files_per_trigger).writeStream.foreachBatch(write)
     return _start(writer, checkpoint, available_now)

@@ -10,6 +10,7 @@ import os
 from pyspark.sql import functions as F
 
 from stored_rows import assert_same_rows
+from subledger import schemas
 from subledger.operators import billing, metrics, outreach
 from subledger.plans.store import TableStore
 from subledger.sources.tables import read_table
@@ -68,12 +69,23 @@ def test_reminder_tracking(spark, sf0001, work):
 def test_settlement_stream_equals_batch(spark, sf0001, work):
     requests = read_table(spark, sf0001, "payment_requests")
     parts = split_feed(requests, os.path.join(work, "parts"), repeat_fraction=0.0)
-    store = TableStore.adopt(spark, f"{work}/store", sf0001)
-    rounds(spark, parts, os.path.join(work, "feed"), lambda src: feeds.start_settlement(
-        spark, src, store, AS_OF, f"{work}/cp", max_files_per_trigger=1))
+    root = f"{work}/the store"  # a path with a space
+    store = TableStore.adopt(spark, root, sf0001)
+    first_ids = {}
+
+    def start(source):
+        for r in TableStore(spark, root).read("stream_postings", schemas.LEDGER).collect():
+            first_ids.setdefault(r["bill_id"], r["id"])
+        return feeds.start_settlement(spark, source, store, AS_OF, f"{work}/cp", max_files_per_trigger=1)
+
+    rounds(spark, parts, os.path.join(work, "feed"), start)
     bills, customers, ledger = (read_table(spark, sf0001, n) for n in ("bills", "customers", "ledger_entries"))
     outcomes, new_bills, posted = billing.settle_bills(bills, customers, requests, ledger, AS_OF)
-    final = TableStore(spark, f"{work}/store")
+    final = TableStore(spark, root)
     assert_same_rows(final.read_report("settlement_outcomes").collect(), outcomes.collect())
     assert_same_rows(final.read("bills").collect(), new_bills.collect())
-    assert_same_rows(final.read("ledger_entries").collect(), ledger.unionByName(posted).collect())
+    lines = final.read("ledger_entries")
+    assert_same_rows(lines.drop("id").collect(), ledger.unionByName(posted).drop("id").collect())
+    new = final.read("stream_postings", schemas.LEDGER).collect()
+    assert len({r["id"] for r in new}) == len(new) and lines.join(ledger, "id", "left_anti").count() == len(new)
+    assert first_ids and first_ids.items() <= {r["bill_id"]: r["id"] for r in new}.items()
