@@ -43,6 +43,10 @@ def _score(train: DataFrame, rows: DataFrame, features: list[str], name: str) ->
 
 # ---------------------------------------------------------------- late payment
 
+HOT_CUSTOMERS = 1000  # a customer with more than this fraction of all bills has them dealt over several parts
+HOT_SHARES = 64
+MIN_HOT_BILLS = 1000
+
 LATE_FEATURES = [
     "amount", "due_lag", "reminders", "due_month",
     "cust_paid", "cust_late_rate", "cust_avg_delay", "cust_open", "active",
@@ -50,7 +54,11 @@ LATE_FEATURES = [
 
 
 def bill_features(bills: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per bill: its own figures plus its customer's payment history (leave-one-out for the bill itself)."""
+    """Per bill: its own figures plus its customer's payment history (leave-one-out for the bill itself).
+
+    The bills of a customer who has very many meet copies of the history in
+    HOT_SHARES parts, and bills without a customer are spread the same way.
+    """
     paid = bill_is_paid("status") & F.col("payment_date").isNotNull() & F.col("due_date").isNotNull()
     delay = F.datediff(F.to_date("payment_date"), F.col("due_date"))
     late = F.when(paid, (delay > 0).cast("int"))
@@ -58,14 +66,22 @@ def bill_features(bills: DataFrame, customers: DataFrame) -> DataFrame:
         F.col("id").alias("bill_id"), "customer_id", "status", "amount", "due_date", "created_at",
         "reminder_count", late.alias("late"), F.when(paid, delay).alias("delay"),
     )
+    active = customers.groupBy(F.col("id").alias("customer_id")).agg(F.max(F.col("status") == "ACTIVE").alias("_active"))
     history = b.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_bills"),
         F.count("late").alias("_n"),
         F.sum("late").alias("_late"),
         F.sum("delay").alias("_delay"),
         F.count_if(bill_is_open("status")).alias("cust_open"),
-    )
-    active = customers.select(F.col("id").alias("customer_id"), (F.col("status") == "ACTIVE").alias("_active"))
-    j = b.join(history, "customer_id", "left").join(active, "customer_id", "left")
+    ).join(active, "customer_id", "left").checkpoint()
+    # Fewer than HOT_CUSTOMERS customers can hold more than that share of all bills, so the list is safe to broadcast.
+    least = F.greatest(history.agg(F.sum("_bills")).scalar() / HOT_CUSTOMERS, F.lit(MIN_HOT_BILLS))
+    hot = F.broadcast(history.where(F.col("_bills") > least).select("customer_id", F.lit(True).alias("_hot")))
+    shares = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(HOT_SHARES - 1))).otherwise(F.array(F.lit(0)))
+    per_share = history.join(hot, "customer_id", "left").withColumn("_share", F.explode(shares)).drop("_hot", "_bills")
+    spread = F.col("_hot") | F.col("customer_id").isNull()
+    share = F.when(spread, F.pmod(F.hash("bill_id"), F.lit(HOT_SHARES))).otherwise(0)
+    j = b.join(hot, "customer_id", "left").withColumn("_share", share).join(per_share, ["customer_id", "_share"], "left")
     own = F.col("late").isNotNull().cast("int")
     n_other = F.col("_n") - own
     return j.select(

@@ -23,6 +23,7 @@ from ..operators import (
     billing,
     cohorts,
     contacts,
+    forecast,
     maintenance,
     metrics,
     outreach,
@@ -404,6 +405,11 @@ def track_reminders(spark, tables_dir, work=None, store: TableStore | None = Non
     return store.read_report("reminders_tracked")
 
 
+def income_forecast(spark, tables_dir, as_of=DEFAULT_AS_OF, horizon=forecast.HORIZON):
+    ledger, bills, customers = _t(spark, tables_dir, "ledger_entries", "bills", "customers")
+    return forecast.income_forecast(ledger, bills, customers, as_of, horizon)
+
+
 # ---------------------------------------------------------------- documents and outbox
 
 

@@ -4,7 +4,7 @@ Parquet tables cannot be updated in place, and a job that changes two tables
 (settlement writes bills and the ledger) must never expose one without the
 other. Each job therefore writes new versions into fresh attempt folders and
 then publishes them with one small manifest naming every table's current
-folder. Readers follow the newest complete manifest only, so:
+folder. Readers follow the newest manifest only, so:
 
 * partial output of a stopped job is never visible (it was never published);
 * a restarted job starts from the last published tables and, because ids and
@@ -13,11 +13,12 @@ folder. Readers follow the newest complete manifest only, so:
 
 Layout under the store root::
 
-    _published/v=<n>/part-*.json   one row per table: name, path, high_water, tables
+    _published/v=<n>/part-*.json   one row per table: name, path, high_water
     data/<table>/<attempt>/        Parquet folders written by jobs
 
-The manifest is written by Spark as a single file per version with
-errorifexists, which also rejects a second publisher of the same version.
+The manifest is written by Spark as a single file per version, which appears
+whole or not at all, with errorifexists, which also rejects a second publisher of
+the same version.
 Unpublished attempt folders are left in place for inspection; they are never
 read.
 """
@@ -39,7 +40,6 @@ MANIFEST = T.StructType([
     T.StructField("name", T.StringType()),
     T.StructField("path", T.StringType()),
     T.StructField("high_water", T.LongType()),
-    T.StructField("tables", T.IntegerType()),
 ])
 
 
@@ -58,15 +58,6 @@ class TableStore:
 
     # ------------------------------------------------------------ reading
 
-    def _has_manifests(self) -> bool:
-        try:
-            self.spark.read.schema(MANIFEST).json(f"{self.root}/_published")
-            return True
-        except AnalysisException as err:
-            if err.getCondition() == "PATH_NOT_FOUND" or "does not exist" in str(err):
-                return False
-            raise
-
     def published(self) -> tuple[int, dict[str, tuple[list[str], int | None]]]:
         """(version, {table: (paths, high_water)}) of the newest complete manifest; (0, {}) if none.
 
@@ -77,21 +68,21 @@ class TableStore:
             self._current = self._read_published()
         return self._current
 
+    def _newest_version(self) -> int:
+        """The highest version whose manifest file is in place; 0 if there is none. Reads file names only."""
+        try:
+            files = self.spark.read.schema(MANIFEST).json(f"{self.root}/_published").inputFiles()
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND" or "does not exist" in str(err):
+                return 0
+            raise
+        return max((int(f.rsplit("/", 2)[1].removeprefix("v=")) for f in files), default=0)
+
     def _read_published(self) -> tuple[int, dict[str, tuple[list[str], int | None]]]:
-        if not self._has_manifests():
-            return 0, {}
-        m = self.spark.read.schema(MANIFEST).json(f"{self.root}/_published")
-        if "v" not in m.columns:  # only folders without files, left by stopped publishers
-            return 0, {}
-        # A version counts only when all of its rows are present.
-        complete = (
-            m.groupBy("v").agg(F.count(F.lit(1)).alias("n"), F.max("tables").alias("t"))
-            .where(F.col("n") == F.col("t"))
-            .agg(F.max("v").alias("v"))
-        )
-        rows = m.join(complete, "v").collect()
-        if not rows:
+        version = self._newest_version()
+        if not version:
             return 0, {}
+        rows = self.spark.read.schema(MANIFEST).json(f"{self.root}/_published/v={version}").collect()
         tables: dict[str, tuple[list[str], int | None]] = {}
         for r in sorted(rows, key=lambda r: (r["name"], r["path"] or "")):
             if r["name"] == "":
@@ -100,7 +91,7 @@ class TableStore:
             if r["path"] is not None:
                 paths.append(r["path"])
             tables[r["name"]] = (paths, r["high_water"] if r["high_water"] is not None else hw)
-        return int(rows[0]["v"]), tables
+        return version, tables
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """The published version of a table (empty with its schema if never published)."""
@@ -151,20 +142,6 @@ class TableStore:
         rows = self.spark.read.schema(schema).parquet(*touched) if touched else self.spark.createDataFrame([], schema)
         return rows, untouched
 
-    def compact(self, name: str, cluster_by: list[str] | None = None, schema: T.StructType | None = None) -> int:
-        """Rewrites a table's many small files as range-clustered files and publishes them.
-
-        Copy-on-write changes leave small files behind; compaction range-partitions
-        the whole table on `cluster_by` (sampling for balanced ranges, so a large
-        key range is spread over many files) and sorts within files. Rows do not
-        change. Returns the new version.
-        """
-        df = self.read(name, schema)
-        if cluster_by:
-            df = df.repartitionByRange(*cluster_by)
-        path = self.stage(name, df, cluster_by)
-        return self.publish(replace={name: path})
-
     def high_water(self, name: str) -> int | None:
         """The largest id ever handed out for a table, carried across deletes."""
         return self.published()[1].get(name, ([], None))[1]
@@ -212,7 +189,6 @@ class TableStore:
         # an unnamed row marks the version itself, so even an empty store has a manifest.
         rows += [(n, None, hw) for n, (paths, hw) in sorted(merged.items()) if not paths]
         rows.append(("", None, None))
-        rows = [(n, p, hw, len(rows)) for n, p, hw in rows]
         new_version = version + 1
         manifest = self.spark.createDataFrame(rows, MANIFEST).coalesce(1)
         while True:

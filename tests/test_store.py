@@ -70,18 +70,6 @@ def test_jobs_share_one_store(spark, sf0001, work):
     assert again.where("outcome = 'inserted'").count() == 0
 
 
-def test_compaction_keeps_rows(spark, sf0001, work):
-    store = TableStore.adopt(spark, os.path.join(work, "store"), sf0001)
-    bills = store.read("bills")
-    parts = [store.stage("bills", bills.where(F.col("id") % 5 == k)) for k in range(5)]
-    store.publish(replace={"bills": parts})
-    before = TableStore(spark, store.root).read("bills")
-    assert len(before.inputFiles()) >= 5
-    store.compact("bills", ["bill_month", "id"])
-    after = TableStore(spark, store.root).read("bills")
-    assert_same_rows(after.collect(), bills.collect())
-
-
 def test_billing_run_reports_counts(spark, sf0001, work):
     store = TableStore.adopt(spark, os.path.join(work, "store"), sf0001)
     outcomes = jobs.run_billing(store, "2026-12-20 10:00:00")
