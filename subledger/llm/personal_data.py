@@ -28,10 +28,31 @@ _LOCAL_PART = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ012
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}))")  # and what follows in capitals
 _LOCAL_PHONE = re.compile(r"(?<![0-9+])\(?0?[0-9]{2,4}\)?[\x20/.-][0-9]{3,4}[\x20.-]?[0-9]{3,4}(?![0-9])")
 _SECRET = re.compile(r"(?<![A-Za-z0-9])[A-Za-z0-9_/+-]{20,128}(?![A-Za-z0-9])")
 
+# Characters of a bank account number by country code.
+_IBAN_LENGTHS = {code: int(n) for n, codes in (line.split(":") for line in """\
+15:NO
+16:BE
+18:DK FI FK FO GL NL SD
+19:MK SI
+20:AT BA EE KZ LT LU MN XK
+21:CH HR LI LV
+22:BG BH CR DE GB GE IE ME RS VA
+23:AE GI IL IQ OM SO TL
+24:AD CZ ES MD PK RO SA SE SK TN VG
+25:LY PT ST
+26:IS TR
+27:BI DJ FR GR IT MC MR SM
+28:AL AZ BY CY DO GT HN HU LB NI PL SV
+29:BR EG PS QA UA
+30:JO KW MU YE
+31:MT SC
+32:LC
+33:RU""".splitlines()) for code in codes.split()}
+
 # Words near a span that speak for its kind, and words that speak against any kind.
 _FOR = {
     "iban": re.compile(r"iban|account|bank|konto|cuenta|compte", re.I),
@@ -95,30 +116,48 @@ def _certain(text: str) -> Iterator[Span]:
             yield Span("phone", *m.span(), 1.0)
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers as long as their country's are; for other country codes, the longest run of words that fits."""
+    floor = 0
+    for m in _IBAN.finditer(text):
+        start, last = m.span(1)
+        length = _IBAN_LENGTHS.get(m[1][:2])
+        for end in range(last, start + 14, -1) if start >= floor else ():
+            inside = text[end - 1] == " " or (text[end:end + 1].isascii() and text[end:end + 1].isalnum())
+            number = text[start:end]
+            if not inside and length in (None, len(number) - number.count(" ")) and passes_mod97(number):
+                yield start, end
+                floor = end
+                break
+
+
 def _likely(text: str) -> Iterator[Span]:
-    for kind, pattern in (("iban", _IBAN), ("local_phone", _LOCAL_PHONE), ("secret", _SECRET)):
-        for m in pattern.finditer(text):
-            if kind == "iban" and not passes_mod97(m[0]):
-                continue
-            if kind == "secret" and not (any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])):
-                continue
-            before = text[max(0, m.start() - CONTEXT_CHARS):m.start()]
-            score = _START[kind] + 0.6 * bool(_FOR[kind].search(before)) - 0.4 * bool(_AGAINST.search(before))
-            if score >= MIN_SCORE:
-                yield Span(kind, *m.span(), round(min(score, 1.0), 2))
+    proposed = [("iban", *span) for span in _ibans(text)]
+    proposed += [("local_phone", *m.span()) for m in _LOCAL_PHONE.finditer(text)]
+    proposed += [
+        ("secret", *m.span()) for m in _SECRET.finditer(text) if any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])
+    ]
+    for kind, start, end in proposed:
+        before = text[max(0, start - CONTEXT_CHARS):start]
+        score = _START[kind] + 0.6 * bool(_FOR[kind].search(before)) - 0.4 * bool(_AGAINST.search(before))
+        if kind == "iban":
+            score = max(score, MIN_SCORE)  # its check digits fit, whatever stands before it
+        if score >= MIN_SCORE:
+            yield Span(kind, start, end, round(min(score, 1.0), 2))
 
 
 def find_personal_data(text: str | None) -> list[Span]:
     """All spans by kind, then start; offsets are code points, ends exclusive. A missing text has none.
 
     Spans of the certain kinds are reported whatever they overlap; a span of a
-    weaker kind is left out where it overlaps a certain one.
+    weaker kind is left out where it overlaps a certain one, except for account
+    numbers: digits within one can look like a card, and the rest would stay.
     """
     if not text:
         return []
     spans = list(_certain(text))
     taken = sorted((s.start, s.end) for s in spans)
-    spans += [s for s in _likely(text) if not any(a < s.end and s.start < b for a, b in taken)]
+    spans += [s for s in _likely(text) if s.kind == "iban" or not any(a < s.end and s.start < b for a, b in taken)]
     return sorted(spans, key=lambda s: (KINDS.index(s.kind), s.start))
 
 

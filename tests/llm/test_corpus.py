@@ -111,6 +111,17 @@ def test_personal_data_is_found_and_removed():
     assert personal_data.find_personal_data("4111 1111 1111 1112 and 300.1.1.1 and a@b") == []
 
 
+def test_account_numbers_end_where_their_country_says():
+    # Made-up sentences; the account numbers are published test values.
+    for text, clean in {
+        "IBAN DE89370400440532013000 BIC COBADEFFXXX": "IBAN <IBAN> BIC COBADEFFXXX",
+        "Please pay invoice 1001 to DE89 3704 0044 0532 0130 00 2024": "Please pay invoice 1001 to <IBAN> 2024",
+        "REF AB12 GB82 WEST 1234 5698 7654 32 EUR 100": "REF AB12 <IBAN> EUR 100",
+        "DE89370400440532013001 BIC COBADEFFXXX": "DE89370400440532013001 BIC COBADEFFXXX",
+    }.items():
+        assert personal_data.redact(text, personal_data.find_personal_data(text)) == clean
+
+
 def test_apportionment_and_targets():
     rng = random.Random(3)
     for _ in range(200):
