@@ -30,7 +30,10 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}))")  # and what follows in capitals
 _LOCAL_PHONE = re.compile(r"(?<![0-9+])\(?0?[0-9]{2,4}\)?[\x20/.-][0-9]{3,4}[\x20.-]?[0-9]{3,4}(?![0-9])")
-_SECRET = re.compile(r"(?<![A-Za-z0-9])[A-Za-z0-9_/+-]{20,128}(?![A-Za-z0-9])")
+SECRET_CHARS = 20  # at least, in one part or several with dots between
+_SECRET = re.compile(
+    r"(?<![A-Za-z0-9])(?=[A-Za-z0-9_/+.=-]{20})[A-Za-z0-9_/+-]++(?:={0,2}\.+[A-Za-z0-9_/+-]++)*+"
+)
 
 # Characters of a bank account number by country code.
 _IBAN_LENGTHS = {code: int(n) for n, codes in (line.split(":") for line in """\
@@ -135,7 +138,8 @@ def _likely(text: str) -> Iterator[Span]:
     proposed = [("iban", *span) for span in _ibans(text)]
     proposed += [("local_phone", *m.span()) for m in _LOCAL_PHONE.finditer(text)]
     proposed += [
-        ("secret", *m.span()) for m in _SECRET.finditer(text) if any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])
+        ("secret", *m.span()) for m in _SECRET.finditer(text)
+        if len(m[0]) >= SECRET_CHARS and any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])
     ]
     for kind, start, end in proposed:
         before = text[max(0, start - CONTEXT_CHARS):start]
@@ -151,13 +155,16 @@ def find_personal_data(text: str | None) -> list[Span]:
 
     Spans of the certain kinds are reported whatever they overlap; a span of a
     weaker kind is left out where it overlaps a certain one, except for account
-    numbers: digits within one can look like a card, and the rest would stay.
+    numbers and secrets that reach beyond it: digits within one can look like a
+    card, and the rest would stay.
     """
     if not text:
         return []
     spans = list(_certain(text))
     taken = sorted((s.start, s.end) for s in spans)
-    spans += [s for s in _likely(text) if s.kind == "iban" or not any(a < s.end and s.start < b for a, b in taken)]
+    spans += [s for s in _likely(text) if not any(
+        a < s.end and s.start < b and (s.kind == "local_phone" or a <= s.start and s.end <= b) for a, b in taken
+    )]
     return sorted(spans, key=lambda s: (KINDS.index(s.kind), s.start))
 
 

@@ -122,6 +122,14 @@ def test_account_numbers_end_where_their_country_says():
         assert personal_data.redact(text, personal_data.find_personal_data(text)) == clean
 
 
+def test_secrets_are_removed_to_their_end():
+    # Made-up credentials.
+    long, part = "a1B2" * 100, "eyJhbGciOiJIUzI1NiJ9"
+    for secret in (long, f"{part}.{long}.x-{long}", f"v2.local.{long}", f"{part}==.{part}", f"k{'4' + '1' * 15}{part}"):
+        text = f'api_key="{secret}", then token={secret}. End'
+        assert personal_data.redact(text, personal_data.find_personal_data(text)) == 'api_key="<SECRET>", then token=<SECRET>. End'
+
+
 def test_apportionment_and_targets():
     rng = random.Random(3)
     for _ in range(200):
