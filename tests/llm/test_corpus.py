@@ -177,3 +177,21 @@ def test_replies_hang_on_what_they_quote(spark):
     assert [(r["conversation_id"], r["depth"], r["message_id"], r["text"]) for r in got] == [
         (1, 0, 1, "Shall we meet?"), (1, 1, 2, "Yes."), (1, 2, 3, "Good."), (4, 0, 4, ""), (5, 0, 5, "What?")
     ]
+
+
+def test_conversations_that_share_messages_stay_apart(spark):
+    # Made-up mail: conversations that open alike, two at a time, and one message that quotes only what lies two levels back.
+    mail, expected = [], {}
+    for i in range(0, 400, 2):
+        for k, name in enumerate((f"Order {i}", f"Order {i + 1}")):
+            a, b, c, d = (10 * i + 5 * k + n for n in range(4))
+            mail += [
+                (a, 100 * i + k, f"{name}\n\nWhere is my invoice?"), (b, 100 * i + 10 + k, f"> {name}\n>\n> Where is my invoice?\n\nWe will look."),
+                (c, 100 * i + 20 + k, f">> {name}\n>>\n>> Where is my invoice?\n\n> We will look.\n\nThanks."),
+                (d, 100 * i + 30 + k, ">> We will look.\n\nDone?" if k else "> Thanks.\n\n>> We will look.\n\n>>> Where is my invoice?\n>>>\n>>> " + name),
+            ]
+            expected |= {a: None, b: a, c: b, d: c}
+    mail += [(10_000 + i, 10**6 + 2 * i + k, text) for i, (k, text) in enumerate([(0, "Hello?"), (0, "> Hello?\n\nYes?")] * 300)]
+    expected |= {10_000 + i: 10_000 + i - 1 if i % 2 else None for i in range(600)}
+    got = quoted_threads.link_quotations(spark.createDataFrame(mail, "message_id long, sent long, text string")).collect()
+    assert {r["message_id"]: r["parent_id"] for r in got} == expected
