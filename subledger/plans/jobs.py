@@ -42,10 +42,6 @@ from .store import TableStore
 
 DEFAULT_AS_OF = "2026-12-20 10:00:00"
 
-# Bills files are written sorted by (bill_month, id): monthly runs and settlements of
-# recent bills then read few row groups and rewrite few files.
-BILL_CLUSTERING = ["bill_month", "id"]
-
 
 def _month_of(as_of) -> str:
     return dt.datetime.fromisoformat(str(as_of)).strftime("%Y-%m")
@@ -400,8 +396,8 @@ def track_reminders(spark, tables_dir, work=None, store: TableStore | None = Non
     rows, untouched = store.split("bills", keys=requests.select("bill_id"))
     tracked = outreach.track_reminders(rows, requests)
     path = store.stage("reminders_tracked", tracked)
-    new_rows = store.stage("bills", outreach.apply_reminders(rows, spark.read.parquet(path)), BILL_CLUSTERING)
-    store.publish(replace={"bills": untouched + [new_rows], "reminders_tracked": path})
+    new_rows = store.stage_parts("bills", outreach.apply_reminders(rows, spark.read.parquet(path)))
+    store.publish(replace={"bills": untouched + new_rows, "reminders_tracked": path})
     return store.read_report("reminders_tracked")
 
 
@@ -430,8 +426,8 @@ def reminder_outbox(spark, tables_dir, as_of=DEFAULT_AS_OF, work=None, store: Ta
     reminders = outreach.reminders_from_outbox(outbox, as_of)
     rows, untouched = store.split("bills", keys=reminders.select("bill_id"))
     tracked = outreach.track_reminders(rows, reminders)
-    new_rows = store.stage("bills", outreach.apply_reminders(rows, tracked), BILL_CLUSTERING)
-    store.publish(replace={"bills": untouched + [new_rows], "reminder_outbox": outbox_path})
+    new_rows = store.stage_parts("bills", outreach.apply_reminders(rows, tracked))
+    store.publish(replace={"bills": untouched + new_rows, "reminder_outbox": outbox_path})
     return store.read_report("reminder_outbox")
 
 
@@ -512,8 +508,7 @@ def startup_refresh(spark, tables_dir, as_of=DEFAULT_AS_OF, work=None):
 def run_billing(store: TableStore, as_of=DEFAULT_AS_OF, due_date=None) -> DataFrame:
     """One billing run from the store's published tables; publishes new bills and the outcome report.
 
-    Only files holding bills of the run's month are rewritten (copy-on-write);
-    new bills join them in the same new folder. Always starting from the last
+    Only the run's month is rewritten; new bills join it. Always starting from the last
     published version means a rerun after a stop ignores anything a stopped
     attempt wrote and yields the same ids.
     """
@@ -524,8 +519,8 @@ def run_billing(store: TableStore, as_of=DEFAULT_AS_OF, due_date=None) -> DataFr
     outcomes, new_rows = billing.billing_run(customers, rows, as_of, due_date, base)
     report = store.stage("billing_outcomes", outcomes)
     counts = store.stage("billing_counts", outcome_counts(store.spark.read.parquet(report)))
-    staged = store.stage("bills", new_rows, BILL_CLUSTERING)
-    store.publish(replace={"bills": untouched + [staged], "billing_outcomes": report, "billing_counts": counts})
+    staged = store.stage_parts("bills", new_rows)
+    store.publish(replace={"bills": untouched + staged, "billing_outcomes": report, "billing_counts": counts})
     return store.read_report("billing_outcomes")
 
 
@@ -542,7 +537,7 @@ def outcome_counts(outcomes: DataFrame) -> DataFrame:
 def run_settlement(store: TableStore, payment_requests: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Settles a batch against the published bills and ledger and publishes both together.
 
-    Only the bill files holding requested bills are rewritten; new ledger lines
+    Only months holding requested bills are rewritten; new ledger lines
     go into a new segment of the append-only ledger. Starting from the last
     published version makes a restart repeat exactly the same decisions and ids.
     """
@@ -555,10 +550,10 @@ def run_settlement(store: TableStore, payment_requests: DataFrame, as_of=DEFAULT
     )
     report = store.stage("settlement_outcomes", outcomes)
     segment = store.stage("ledger_entries", ledger_rows)
-    staged = store.stage("bills", new_rows, BILL_CLUSTERING)
+    staged = store.stage_parts("bills", new_rows)
     top = spark_max_id(store.spark, segment, ledger, hw)
     store.publish(
-        replace={"bills": untouched + [staged], "settlement_outcomes": report},
+        replace={"bills": untouched + staged, "settlement_outcomes": report},
         append={"ledger_entries": segment},
         high_water={"ledger_entries": top},
     )
@@ -607,9 +602,9 @@ def customer_maintenance(spark, tables_dir, work=None, store: TableStore | None
     rows, untouched = store.split("customers", keys=requests.select("id"))
     outcomes, new_rows = maintenance.customer_maintenance(rows, requests, bills, base)
     report = store.stage("customer_outcomes", outcomes)
-    staged = store.stage("customers", new_rows)
+    staged = store.stage_parts("customers", new_rows)
     store.publish(
-        replace={"customers": untouched + [staged], "customer_outcomes": report},
+        replace={"customers": untouched + staged, "customer_outcomes": report},
         high_water={"customers": _highest_id(spark, report, customers, store.high_water("customers"))},
     )
     return store.read_report("customer_outcomes")
@@ -624,9 +619,9 @@ def expense_maintenance(spark, tables_dir, as_of=DEFAULT_AS_OF, work=None, store
     rows, untouched = store.split("expenses", keys=requests.select("id"))
     outcomes, new_rows = maintenance.expense_maintenance(rows, requests, as_of, base)
     report = store.stage("expense_outcomes", outcomes)
-    staged = store.stage("expenses", new_rows)
+    staged = store.stage_parts("expenses", new_rows)
     store.publish(
-        replace={"expenses": untouched + [staged], "expense_outcomes": report},
+        replace={"expenses": untouched + staged, "expense_outcomes": report},
         high_water={"expenses": _highest_id(spark, report, expenses, stored)},
     )
     return store.read_report("expense_outcomes")
@@ -642,8 +637,8 @@ def bill_maintenance(spark, tables_dir, as_of=DEFAULT_AS_OF, work=None, store: T
     )
     outcomes, new_rows = billing.bill_maintenance(rows, requests, as_of, base)
     report = store.stage("bill_outcomes", outcomes)
-    staged = store.stage("bills", new_rows, BILL_CLUSTERING)
-    store.publish(replace={"bills": untouched + [staged], "bill_outcomes": report})
+    staged = store.stage_parts("bills", new_rows)
+    store.publish(replace={"bills": untouched + staged, "bill_outcomes": report})
     return store.read_report("bill_outcomes")
 
 

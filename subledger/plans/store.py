@@ -13,8 +13,12 @@ folder. Readers follow the newest manifest only, so:
 
 Layout under the store root::
 
-    _published/v=<n>/part-*.json   one row per table: name, path, high_water
-    data/<table>/<attempt>/        Parquet folders written by jobs
+    _published/v=<n>/part-*.json              one row per folder: name, path, high_water
+    data/<table>/<attempt>/                   a report or segment written by a job
+    data/<table>/<attempt>/part=<part>/       one part of a table that changes in place
+
+Bills are parted by month, other tables by ranges of ids, so a change rewrites the
+parts it names and leaves the others where they are.
 
 The manifest is written by Spark as a single file per version, which appears
 whole or not at all, with errorifexists, which also rejects a second publisher of
@@ -26,7 +30,6 @@ read.
 from __future__ import annotations
 
 import uuid
-from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,9 +46,17 @@ MANIFEST = T.StructType([
 ])
 
 
-def _same_form(path: str) -> str:
-    """One spelling for the URIs Spark reports: file:///x is file:/x, and percent-encoded characters are plain."""
-    return unquote("file:/" + path[len("file:///"):] if path.startswith("file:///") else path)
+PART_IDS = 1 << 20  # ids in one part of a table that is parted by id
+MONTHLY = ("bills", "base_bills")
+_FOLDER = "/part="
+
+
+def part_of(name: str, key: str = "id") -> Column:
+    """The part of table `name` that the current row belongs to."""
+    if name in MONTHLY:
+        month = F.col("bill_month")
+        return F.coalesce(F.when(month.rlike(r"\A[0-9]{4}-[0-9]{2}\z"), F.concat(F.lit("month-"), month)), F.lit("undated"))
+    return F.coalesce(F.concat(F.lit("ids-"), F.expr(f"{key} div {PART_IDS}").cast("string")), F.lit("unnumbered"))
 
 
 class TableStore:
@@ -114,33 +125,30 @@ class TableStore:
         key: str = "id",
         schema: T.StructType | None = None,
     ) -> tuple[DataFrame, list[str]]:
-        """Copy-on-write support: the rows of every file holding a row to change, and the other files.
+        """The rows of every part that holds a row to change, and the folders of the other parts.
 
-        Files are found from rows matching `where` (pushed down to the scan) or
-        whose `key` appears in `keys` (a semi join on one column). A job then
-        rewrites only the returned rows and publishes the table as the untouched
-        files plus its new folder, so a small batch does not rewrite the whole
-        table. Only file names travel to the driver (bounded by the file count).
+        A part is touched if rows matching `where` lie in it, or rows whose `key` is in
+        `keys`. For a table parted by id the keys tell their parts; for bills their months
+        are looked up. A job rewrites the returned rows with `stage_parts` and publishes
+        them beside the other folders. Only names of parts travel to the driver. A table
+        adopted as it was has no parts yet and is rewritten by its first change.
         """
         schema = schema or schemas.TABLES[name]
-        if not self.published()[1].get(name, ([], None))[0]:
+        folders = self.published()[1].get(name, ([], None))[0]
+        if not folders:
             return self.spark.createDataFrame([], schema), []
-        current = self.read(name, schema)
-        files = [_same_form(f) for f in current.inputFiles()]
-        tagged = current.select(*current.columns, F.col("_metadata.file_path").alias("_file"))
-        hits = []
-        if where is not None:
-            hits.append(tagged.where(where).select("_file"))
-        if keys is not None:
-            wanted = keys.select(F.col(keys.columns[0]).alias(key)).where(F.col(key).isNotNull()).distinct()
-            hits.append(tagged.select(key, "_file").join(wanted, key, "left_semi").select("_file"))
-        affected = set()
-        for h in hits:
-            affected |= {_same_form(r[0]) for r in h.distinct().collect()}
-        touched = [f for f in files if f in affected]
-        untouched = [f for f in files if f not in affected]
+        touched = [f for f in folders if _FOLDER not in f]
+        if len(touched) < len(folders):
+            current, hits = self.read(name, schema), []
+            if where is not None:
+                hits.append(current.where(where))
+            if keys is not None:
+                wanted = keys.select(F.col(keys.columns[0]).alias(key)).where(F.col(key).isNotNull())
+                hits.append(current.join(wanted, key, "left_semi") if name in MONTHLY else wanted)
+            parts = {r[0] for h in hits for r in h.select(part_of(name, key)).distinct().collect()}
+            touched += [f for f in folders if _FOLDER in f and f.rsplit(_FOLDER, 1)[1] in parts]
         rows = self.spark.read.schema(schema).parquet(*touched) if touched else self.spark.createDataFrame([], schema)
-        return rows, untouched
+        return rows, [f for f in folders if f not in touched]
 
     def high_water(self, name: str) -> int | None:
         """The largest id ever handed out for a table, carried across deletes."""
@@ -148,20 +156,28 @@ class TableStore:
 
     # ------------------------------------------------------------ writing
 
-    def stage(self, name: str, df: DataFrame, cluster_by: list[str] | None = None) -> str:
-        """Writes `df` to a fresh attempt folder (never published by itself) and returns its path.
-
-        `cluster_by` sorts rows within each output file (no shuffle), so Parquet
-        row-group statistics stay narrow on those keys and later changes that
-        filter on them read and touch little. Rows keep the partitioning they
-        arrive with, which for rewritten files is already narrow.
-        """
+    def stage(self, name: str, df: DataFrame) -> str:
+        """Writes `df` to a fresh attempt folder (never published by itself) and returns its path."""
         path = f"{self.root}/data/{name}/{uuid.uuid4().hex}.parquet"
-        if cluster_by:
-            df = df.sortWithinPartitions(*cluster_by)
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def stage_parts(self, name: str, df: DataFrame, key: str = "id") -> list[str]:
+        """Writes rows of a changing table to fresh folders, one per part, and returns their paths.
+
+        Small parts share a task and a large one is split over several.
+        """
+        path = f"{self.root}/data/{name}/{uuid.uuid4().hex}"
+        rows = df.withColumn("part", part_of(name, key)).hint("rebalance", "part").sortWithinPartitions("part", key)
+        rows.write.mode("errorifexists").partitionBy("part").parquet(path)
+        try:
+            parts = self.spark.read.parquet(path).select("part").distinct().collect()
+        except AnalysisException as err:
+            if err.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return []  # no rows, no parts
+        return sorted(f"{path}{_FOLDER}{r[0]}" for r in parts)
+
     def publish(
         self,
         replace: dict[str, str | list[str]] | None = None,

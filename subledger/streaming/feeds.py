@@ -131,8 +131,8 @@ def start_reminder_tracking(
 
     Running aggregates live in the stream's state; each micro-batch emits only
     the bills whose aggregate changed (update mode) and merges them into the
-    `reminder_tracking` table of `store` copy-on-write, rewriting only the files
-    that hold those bills. The batch id is published with the table, so a
+    `reminder_tracking` table of `store`, rewriting only the parts that hold those
+    bills. The batch id is published with the table, so a
     replayed batch is recognised and skipped.
     """
     per_bill = (
@@ -156,8 +156,8 @@ def start_reminder_tracking(
             "reminder_tracking", keys=changed.select("bill_id"), key="bill_id", schema=TRACKED
         )
         merged = rows.join(changed.select("bill_id"), "bill_id", "left_anti").unionByName(changed)
-        path = store.stage("reminder_tracking", merged, ["bill_id"])
-        store.publish(replace={"reminder_tracking": untouched + [path]}, high_water={"reminder_tracking": batch_id})
+        path = store.stage_parts("reminder_tracking", merged, "bill_id")
+        store.publish(replace={"reminder_tracking": untouched + path}, high_water={"reminder_tracking": batch_id})
 
     writer = per_bill.writeStream.outputMode("update").foreachBatch(write)
     return _start(writer, checkpoint, available_now)
@@ -181,24 +181,28 @@ def start_settlement(
     the bills it names, from all requests for them so far, so outcomes equal one
     batch settlement over everything received; other bills, lines and outcomes stay
     as they are. New ledger lines get ids above all earlier ones, and a bill's line
-    keeps the id it was first written with.
+    keeps the id it was first written with. The requests received are published with
+    what they changed, so a batch that was stopped anywhere before that runs again as
+    if for the first time, and one that was published is skipped.
     """
     _, tables = store.published()
     if "base_bills" not in tables:
         store.publish(replace={
             f"base_{n}": tables[n][0] for n in ("bills", "customers", "ledger_entries") if n in tables
         })
-    log = f"{store.root}/stream_requests"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_once(batch, f"{log}/batch={batch_id}")
-        _, tables = store.published()
-        base_ledger = spark.read.schema(schemas.LEDGER).parquet(*tables["base_ledger_entries"][0])
-        customers = spark.read.schema(schemas.CUSTOMERS).parquet(*tables["base_customers"][0])
+        done = store.high_water("stream_requests")
+        if done is not None and batch_id <= done:
+            return
+        received = store.stage("stream_requests", batch)
+        batch = spark.read.schema(schemas.PAYMENT_REQUESTS).parquet(received)
+        base_ledger = store.read("base_ledger_entries", schemas.LEDGER)
+        customers = store.read("base_customers", schemas.CUSTOMERS)
         settles = batch.where(F.col("kind") == "settle")
         named = settles.where(F.col("bill_id").isNotNull()).select("bill_id").distinct().checkpoint()
         ids = named.withColumnRenamed("bill_id", "id")
-        logged = spark.read.schema(schemas.PAYMENT_REQUESTS).parquet(log)
+        logged = store.read("stream_requests", schemas.PAYMENT_REQUESTS).unionByName(batch)
         requests = logged.join(named, "bill_id", "left_semi").select(*batch.columns).unionByName(
             settles.where(F.col("bill_id").isNull())
         )
@@ -209,28 +213,31 @@ def start_settlement(
         known, other_reports = store.split(
             "settlement_outcomes", keys=outcomes.select("seq"), key="seq", schema=outcomes.schema
         )
-        report = store.stage(
-            "settlement_outcomes", known.join(outcomes.select("seq"), "seq", "left_anti").unionByName(outcomes)
+        report = store.stage_parts(
+            "settlement_outcomes", known.join(outcomes.select("seq"), "seq", "left_anti").unionByName(outcomes), "seq"
         )
         written, other_lines = store.split("stream_postings", keys=named, key="bill_id", schema=schemas.LEDGER)
         first_ids = written.select("bill_id", F.col("id").alias("_first"))
         lines = posted.join(first_ids, "bill_id", "left").withColumn("id", F.coalesce("_first", "id")).drop("_first")
-        postings = store.stage(
-            "stream_postings", written.join(named, "bill_id", "left_anti").unionByName(lines)
+        postings = store.stage_parts(
+            "stream_postings", written.join(named, "bill_id", "left_anti").unionByName(lines), "bill_id"
         )
-        newest = spark.read.schema(schemas.LEDGER).parquet(postings).agg(F.max("id")).first()[0]
+        newest = spark.read.schema(schemas.LEDGER).parquet(*postings).agg(F.max("id")).first()[0] if postings else None
 
         current, untouched = store.split("bills", keys=ids)
         merged = current.join(ids, "id", "left_anti").unionByName(decided.join(ids, "id", "left_semi"))
-        staged = store.stage("bills", merged, ["bill_month", "id"])
+        staged = store.stage_parts("bills", merged)
         store.publish(
             replace={
-                "bills": untouched + [staged],
-                "settlement_outcomes": other_reports + [report],
-                "stream_postings": other_lines + [postings],
-                "ledger_entries": tables["base_ledger_entries"][0] + other_lines + [postings],
+                "bills": untouched + staged,
+                "settlement_outcomes": other_reports + report,
+                "stream_postings": other_lines + postings,
+                "ledger_entries": store.published()[1].get("base_ledger_entries", ([], None))[0] + other_lines + postings,
+            },
+            append={"stream_requests": received},
+            high_water={
+                "ledger_entries": max((i for i in (last_id, newest) if i is not None), default=None), "stream_requests": batch_id,
             },
-            high_water={"ledger_entries": max((i for i in (last_id, newest) if i is not None), default=None)},
         )
 
     writer = feed(spark, source, "payment_requests", max_files_per_trigger).writeStream.foreachBatch(write)

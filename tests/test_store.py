@@ -1,4 +1,4 @@
-"""TableStore: versions become visible only when published, and copy-on-write touches only needed files."""
+"""TableStore: versions become visible only when published, and a change rewrites only the parts it needs."""
 
 import os
 
@@ -27,27 +27,29 @@ def test_append_segments_and_high_water(spark, sf0001, work):
     assert again.high_water("ledger_entries") == 10**9
 
 
-def test_split_rewrites_only_touched_files(spark, sf001, work):
-    # Spread the bills over one folder per bill year, so a month's bills live in few files.
+def folders(store, name):
+    return set(TableStore(store.spark, store.root).published()[1][name][0])
+
+
+def test_changes_rewrite_only_the_parts_they_name(spark, sf001, work):
+    store = TableStore.adopt(spark, os.path.join(work, "store"), sf001)
     bills = read_table(spark, sf001, "bills")
-    root = os.path.join(work, "store")
-    store = TableStore(spark, root)
-    paths = []
-    years = sorted(r[0] for r in bills.select(F.substring("bill_month", 1, 4)).distinct().collect() if r[0])
-    for y in years:
-        paths.append(store.stage("bills", bills.where(F.substring("bill_month", 1, 4) == y).coalesce(1)))
-    paths.append(store.stage("bills", bills.where(F.col("bill_month").isNull()).coalesce(1)))
-    store.publish(replace={"bills": paths, "customers": os.path.join(sf001, "customers.parquet")})
-
-    rows, untouched = TableStore(spark, root).split("bills", where=F.col("bill_month") == "2026-12")
-    assert rows.count() == bills.where(F.substring("bill_month", 1, 4) == "2026").count()
-    assert len(untouched) == len(years)
-
-    outcomes = jobs.run_billing(TableStore(spark, root), "2026-12-20 10:00:00")
+    jobs.run_billing(store, "2026-12-20 10:00:00")  # parts the adopted table
+    first = folders(store, "bills")
+    months = bills.where("bill_month is not null").select("bill_month").distinct().count()
+    assert len(first) == months + 1
+    jobs.run_billing(store, "2026-12-21 10:00:00")
+    second = folders(store, "bills")
+    assert [f.rsplit("/", 1)[1] for f in first - second] == ["part=month-2026-12"] == [f.rsplit("/", 1)[1] for f in second - first]
+
     whole = TableStore.adopt(spark, os.path.join(work, "whole"), sf001)
-    expected = jobs.run_billing(whole, "2026-12-20 10:00:00")
-    assert_same_rows(outcomes.collect(), expected.collect())
-    assert_same_rows(TableStore(spark, root).read("bills").collect(), TableStore(spark, whole.root).read("bills").collect())
+    jobs.run_billing(whole, "2026-12-21 10:00:00")
+    drop = lambda s: TableStore(spark, s.root).read("bills").drop("created_at").collect()
+    assert_same_rows(drop(store), drop(whole))
+
+    jobs.customer_maintenance(spark, sf001, store=store)
+    rows, others = store.split("customers", keys=spark.createDataFrame([(10**12,)], "id long"))
+    assert rows.isEmpty() and set(others) == folders(store, "customers")
 
 
 def test_jobs_share_one_store(spark, sf0001, work):

@@ -7,6 +7,8 @@ stopped after the first round and resumed from its checkpoint for the second.
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from stored_rows import assert_same_rows
@@ -89,3 +91,30 @@ def test_settlement_stream_equals_batch(spark, sf0001, work):
     new = final.read("stream_postings", schemas.LEDGER).collect()
     assert len({r["id"] for r in new}) == len(new) and lines.join(ledger, "id", "left_anti").count() == len(new)
     assert first_ids and first_ids.items() <= {r["bill_id"]: r["id"] for r in new}.items()
+
+
+def test_settlement_stream_runs_a_stopped_batch_again_and_needs_no_ledger(spark, sf0001, work):
+    source = os.path.join(work, "tables")
+    for name in ("bills", "customers"):
+        os.makedirs(source, exist_ok=True)
+        os.symlink(os.path.join(sf0001, f"{name}.parquet"), os.path.join(source, f"{name}.parquet"))
+    store = TableStore.adopt(spark, f"{work}/store", source)
+    publish, stops = store.publish, []
+
+    def stopped_once(**tables):
+        if "append" in tables and not stops:
+            stops.append(True)
+            raise RuntimeError("stopped before publishing")
+        return publish(**tables)
+
+    store.publish = stopped_once
+    start = lambda: feeds.start_settlement(
+        spark, os.path.join(sf0001, "payment_requests.parque[t]"), store, AS_OF, f"{work}/cp")
+    with pytest.raises(StreamingQueryException):
+        start().awaitTermination()
+    start().awaitTermination()
+    bills, customers, requests = (read_table(spark, sf0001, n) for n in ("bills", "customers", "payment_requests"))
+    outcomes, _, posted = billing.settle_bills(bills, customers, requests, spark.createDataFrame([], schemas.LEDGER), AS_OF)
+    final = TableStore(spark, store.root)
+    assert_same_rows(final.read_report("settlement_outcomes").collect(), outcomes.collect())
+    assert_same_rows(final.read("ledger_entries").drop("id").collect(), posted.drop("id").collect())
