@@ -37,8 +37,8 @@ def _resolve(
 ) -> tuple[DataFrame, DataFrame]:
     """Applies validated add/update/delete requests (with an `error` column) to `table`.
 
-    Returns (outcomes, new_table). `refused_ids` lists ids whose deletion is
-    refused whatever their state.
+    Returns (outcomes, new_table). `refused_ids` lists each id whose deletion is
+    refused whatever its state, after the request `since` or, where that is null, always.
     """
     base = high_water_mark(table) if base_id is None else base_id
     op = F.col("op")
@@ -56,8 +56,9 @@ def _resolve(
 
     deletes = targeted.where(op == "delete").select("seq", "id")
     if refused_ids is not None:
-        flags = refused_ids.select("id").distinct().withColumn("_refused", F.lit(True))
-        deletes = deletes.join(flags, "id", "left").withColumn("_refused", F.coalesce("_refused", F.lit(False)))
+        flags = refused_ids.select("id", "since", F.lit(True).alias("_listed"))
+        refused = F.col("_listed").isNotNull() & (F.col("since").isNull() | (F.col("seq") > F.col("since")))
+        deletes = deletes.join(flags, "id", "left").withColumn("_refused", refused)
     else:
         deletes = deletes.withColumn("_refused", F.lit(False))
 
@@ -73,7 +74,7 @@ def _resolve(
 
     t = targeted.join(life.withColumn("_known", F.lit(True)), "id", "left")
     if refused_ids is not None:
-        t = t.join(flags, "id", "left")
+        t = t.join(flags, "id", "left").withColumn("_refused", refused)
     else:
         t = t.withColumn("_refused", F.lit(None).cast("boolean"))
     # Every targeted request with its id's life interval: read by the outcomes and the updates.
@@ -132,12 +133,14 @@ def _resolve(
 
 
 def customer_maintenance(
-    customers: DataFrame, customer_requests: DataFrame, bills: DataFrame, base_id: Column | int | None = None
+    customers: DataFrame, customer_requests: DataFrame, bills: DataFrame, base_id: Column | int | None = None,
+    billed_later: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Applies customer add/update/delete requests; returns (outcomes, new customers table).
 
     Adds and updates are validated untrimmed; a delete is refused while any bill
-    names the customer id (even for a missing customer).
+    names the customer id (even for a missing customer). `billed_later` has the ids
+    that get their first bill meanwhile and the request, `since`, that makes it.
     """
     req = customer_requests.withColumn(
         "error", F.when(F.col("op").isin("add", "update"), customer_error_basic())
@@ -155,7 +158,11 @@ def customer_maintenance(
     # Only the ids some delete names matter: a semi join keeps the bill scan to one column and
     # the distinct collapses the reseller's many bills map-side.
     deletes = customer_requests.where((F.col("op") == "delete") & F.col("id").isNotNull()).select("id").distinct()
-    billed = bills.select(F.col("customer_id").alias("id")).join(deletes, "id", "left_semi").distinct().checkpoint()
+    billed = bills.select(F.col("customer_id").alias("id")).join(deletes, "id", "left_semi").distinct()
+    billed = billed.withColumn("since", F.lit(None).cast("long"))
+    if billed_later is not None:
+        billed = billed.unionByName(billed_later.join(billed, "id", "left_anti"))
+    billed = billed.checkpoint()
     return _resolve(
         customers, req, add_values, update_values, [f.name for f in CUSTOMERS.fields], base_id, billed
     )
@@ -166,11 +173,12 @@ def expense_maintenance(
 ) -> tuple[DataFrame, DataFrame]:
     """Applies expense add/update/delete requests; returns (outcomes, new expenses table).
 
-    An add with an empty date is dated as_of; created_at is as_of. An update keeps
+    An add with an empty date is dated as_of; created_at is as_of, which may be a
+    column of the requests. An update keeps
     created_at and sets an empty or unparseable date to NULL. Ids are never reused
     when `base_id` carries the table's high-water mark.
     """
-    now = to_datetime(as_of)
+    now = as_of if isinstance(as_of, Column) else literal(to_datetime(as_of))
     req = expense_requests.withColumn("error", F.when(F.col("op").isin("add", "update"), expense_error()))
     common = {
         "category": F.col("category"),
@@ -180,8 +188,8 @@ def expense_maintenance(
     }
     add_values = {
         **common,
-        "expense_date": F.when(is_blank("expense_date"), literal(now.date())).otherwise(parse_ymd("expense_date")),
-        "created_at": literal(now),
+        "expense_date": F.when(is_blank("expense_date"), now.cast("date")).otherwise(parse_ymd("expense_date")),
+        "created_at": now,
     }
     update_values = {**common, "expense_date": parse_ymd("expense_date")}
     return _resolve(expenses, req, add_values, update_values, [f.name for f in EXPENSES.fields], base_id)
