@@ -13,12 +13,14 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.ids import high_water_mark
+from ..functions.text import literal, month_of, sum0, to_datetime
 from ..operators import (
     billing,
     cohorts,
@@ -30,6 +32,7 @@ from ..operators import (
     quality,
     receivables,
     reports,
+    request_logs,
     risk,
     statements,
     subscribers,
@@ -37,7 +40,7 @@ from ..operators import (
 )
 from ..sources import exports, snapshots, vintages
 from ..sources.tables import load_billing_tables as _load_billing_tables
-from ..sources.tables import read_table
+from ..sources.tables import read_table, table_exists
 from .store import TableStore
 
 DEFAULT_AS_OF = "2026-12-20 10:00:00"
@@ -651,3 +654,91 @@ def ledger_backfill(spark, tables_dir, as_of=DEFAULT_AS_OF, work=None, store: Ta
     segment = store.stage("ledger_entries", lines)
     store.publish(append={"ledger_entries": segment}, high_water={"ledger_entries": spark_max_id(spark, segment, ledger, hw)})
     return spark.read.schema(schemas.LEDGER).parquet(segment)
+
+
+def _read_logs(spark: SparkSession, tables_dir: str, since=None, until=None) -> dict[str, DataFrame]:
+    """The request logs by name, with the requests made after `since` and up to `until`."""
+    logs = {name: read_table(spark, tables_dir, f"{name}_requests") for name in request_logs.LOGS}
+    for limit, inside in ((since, F.col("requested_at").__gt__), (until, F.col("requested_at").__le__)):
+        if limit is not None:
+            logs = {name: log.where(inside(literal(to_datetime(limit)))) for name, log in logs.items()}
+    return logs
+
+
+def run_request_logs(store: TableStore, logs: dict[str, DataFrame]) -> DataFrame:
+    """Applies request logs to the published books, publishes all changed tables together and returns the outcomes.
+
+    Only bills of months that requests name, and customers and expenses of id ranges
+    that they name, are rewritten. The highest ids ever given are published too, so
+    later runs never give one again. The outcomes, published as `request_outcomes`,
+    keep every rejected request with its reason.
+    """
+    tables = {name: store.read(name) for name in ("customers", "bills", "expenses", "ledger_entries")}
+    last_ids = {
+        name: max(table.agg(F.max("id")).first()[0] or 0, store.high_water(name) or 0) for name, table in tables.items()
+    }
+    created = logs["bill"].where("op = 'create'").select(month_of("requested_at")).distinct().collect()
+    named = logs["bill"].select("bill_id").unionByName(logs["payment"].select("bill_id")).unionByName(logs["reminder"].select("bill_id"))
+    bills, other_bills = store.split("bills", where=F.col("bill_month").isin([r[0] for r in created]), keys=named.distinct())
+    customers, other_customers = store.split("customers", keys=logs["customer"].select("id"))
+    expenses, other_expenses = store.split("expenses", keys=logs["expense"].select("id"))
+    applied = request_logs.apply_request_logs(logs, customers, bills, expenses, last_ids, tables["customers"], tables["bills"])
+
+    report = store.stage("request_outcomes", applied.outcomes)
+    lines = store.stage("ledger_entries", applied.ledger_lines)
+    given = store.spark.read.parquet(report).groupBy("log").agg(F.max("new_id").alias("id"))
+    newest = {f"{r['log']}s": r["id"] for r in given.where("id is not null").collect()}
+    newest["ledger_entries"] = store.spark.read.schema(schemas.LEDGER).parquet(lines).agg(F.max("id")).first()[0]
+    store.publish(
+        replace={
+            "customers": other_customers + store.stage_parts("customers", applied.customers),
+            "bills": other_bills + store.stage_parts("bills", applied.bills),
+            "expenses": other_expenses + store.stage_parts("expenses", applied.expenses),
+            "request_outcomes": report,
+        },
+        append={"ledger_entries": lines},
+        high_water={name: max(last, newest.get(name) or 0) for name, last in last_ids.items()},
+    )
+    return store.read_report("request_outcomes")
+
+
+def apply_request_logs(spark, tables_dir, since=None, until=None, work=None, store: TableStore | None = None):
+    """Applies all stored requests, or those made after `since` and up to `until`, in the order they were made."""
+    store = store or TableStore.adopt(spark, new_work_folder(spark, "apply_request_logs", work), tables_dir)
+    return run_request_logs(store, _read_logs(spark, tables_dir, since, until))
+
+
+def restore_books(store: TableStore, snapshot_dir: str, logs: dict[str, DataFrame]) -> None:
+    """Replaces the books by a snapshot's tables with the requests of `logs` applied, all of them at once.
+
+    The snapshot is only read. Without one nothing changes and the call fails.
+    """
+    names = ("customers", "bills", "ledger_entries", "expenses")
+    if not any(table_exists(store.spark, snapshot_dir, name) for name in names):
+        raise FileNotFoundError(f"no snapshot in {snapshot_dir}")
+    aside = TableStore.adopt(store.spark, f"{store.root}/restored-{uuid.uuid4().hex}", snapshot_dir, names)
+    run_request_logs(aside, logs)
+    _, rebuilt = aside.published()
+    store.publish(
+        replace={name: rebuilt.get(name, ([], None))[0] for name in names}, high_water={name: aside.high_water(name) for name in names}
+    )
+
+
+def recover_books(spark, tables_dir, until=DEFAULT_AS_OF, work=None, store: TableStore | None = None):
+    """Puts the books back to how they stood at `until` and returns rows, highest id and total of each table.
+
+    The stored tables are copied to a snapshot first; the books are rebuilt from that
+    and the requests made up to `until`. Ledger rows that share an id count once.
+    """
+    folder = new_work_folder(spark, "recover_books", work)
+    store = store or TableStore.adopt(spark, f"{folder}/books", tables_dir)
+    snapshots.snapshot_tables(spark, tables_dir, folder, until)
+    restore_books(store, f"{folder}/{snapshots.snapshot_name(until)}", _read_logs(spark, tables_dir, until=until))
+    figures = []
+    for name, amount in (("customers", "monthly_amount"), ("bills", "amount"), ("ledger_entries", "amount"), ("expenses", "amount")):
+        rows = store.read(name).select("id", amount)
+        figures.append((rows.dropDuplicates(["id"]) if name == "ledger_entries" else rows).agg(
+            F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"), F.max("id").alias("last_id"),
+            sum0(amount).cast("decimal(28,2)").alias("total"),
+        ))
+    return reduce(DataFrame.unionByName, figures)

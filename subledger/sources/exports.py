@@ -12,7 +12,8 @@ from ..operators import reports
 EXPORT_SCHEMA = T.StructType(schemas.LEDGER.fields + [T.StructField("receipt_no", T.StringType())])
 
 
-# NULL has a mark of its own, so empty text stays empty text; timestamps keep their microseconds.
+# NULL has a mark of its own, so empty text stays empty text, and text that looks like the mark gets
+# one more backslash; timestamps keep their microseconds.
 _EXACT = {
     "nullValue": r"\N",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -20,6 +21,19 @@ _EXACT = {
 }
 
 
+def _texts(rows: DataFrame, change) -> DataFrame:
+    """Applies `change` to every text column."""
+    return rows.select(*[change(F.col(c)).alias(c) if kind == "string" else c for c, kind in rows.dtypes])
+
+
+def _shielded(text):
+    return F.when(text.rlike(r"\A\\+N\z"), F.concat(F.lit("\\"), text)).otherwise(text)
+
+
+def _unshielded(text):
+    return F.when(text.rlike(r"\A\\{2,}N\z"), F.substr(text, F.lit(2))).otherwise(text)
+
+
 def transactions_with_receipts(ledger: DataFrame, bills: DataFrame) -> DataFrame:
     """Every ledger row (repeats kept) with the receipt_no of its bill; unmatched rows keep NULL."""
     receipts = bills.select(F.col("id").alias("_bill"), "receipt_no")
@@ -37,21 +51,22 @@ def export_transactions(spark: SparkSession, ledger: DataFrame, bills: DataFrame
     rows = transactions_with_receipts(ledger, bills)
     # Text is written as stored: no trimming, empty text distinct from NULL.
     (
-        rows.write.mode("errorifexists")
+        _texts(rows, _shielded).write.mode("errorifexists")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .options(**_EXACT)
         .csv(out_path)
     )
-    return (
+    return _texts(
         spark.read.schema(EXPORT_SCHEMA)
         .option("header", True)
         .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .options(**_EXACT)
-        .csv(out_path)
+        .csv(out_path),
+        _unshielded,
     )
 
 
