@@ -41,13 +41,14 @@ def capped_targets(sizes: list[int], weights: list[float], limit: float = MAX_PA
 def apportion(targets: list[float], seats: int) -> list[int]:
     """Sainte-Laguë seats per target.
 
-    Every target starts with two seats less than its even share, which the
-    method never undercuts, so only a few seats per target are dealt one by one.
+    Rounding all targets by a divisor that gives out no seat too many finds most seats
+    at once; the last few per target are dealt one by one.
     """
     total = sum(targets)
     if total <= 0 or seats <= 0:
         return [0] * len(targets)
-    won = [max(0, int(t / total * seats) - 2) for t in targets]
+    spare = seats - sum(t > 0 for t in targets) / 2  # rounding adds half a seat per target at most
+    won = [max(0, int(t / total * spare + 0.5) - 1) if spare > 0 else 0 for t in targets]
     queue = [(-t / (2 * n + 1), i) for i, (t, n) in enumerate(zip(targets, won)) if t > 0]
     heapq.heapify(queue)
     for _ in range(seats - sum(won)):

@@ -60,7 +60,7 @@ _IBAN_LENGTHS = {code: int(n) for n, codes in (line.split(":") for line in """\
 _FOR = {
     "iban": re.compile(r"iban|account|bank|konto|cuenta|compte", re.I),
     "local_phone": re.compile(r"phone|tel|call|mobile|fax|anruf|llama|appel", re.I),
-    "secret": re.compile(r"(?:token|secret|password|passwd|api[_ -]?key)[\"']?\s*[:=]\s*[\"']?$", re.I),
+    "secret": re.compile(r"(?:(?:token|secret|password|passwd|api[_ -]?key)[\"']?\s*[:=]\s*[\"']?|\bbearer\s+)$", re.I),
 }
 _AGAINST = re.compile(r"order|invoice|isbn|version|serial|part no", re.I)
 _START = {"iban": 0.8, "local_phone": 0.2, "secret": 0.1}
@@ -109,7 +109,8 @@ def _certain(text: str) -> Iterator[Span]:
         yield Span("email", start, end, 1.0)
     if "." in text:
         for m in _IP.finditer(text):
-            if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+            parts = [p.lstrip("0") or "0" for p in m[0].split(".")]
+            if all(len(p) <= 3 and int(p) <= 255 for p in parts):
                 yield Span("ip", *m.span(), 1.0)
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 16 and 16 <= len(_digits(m[0])) <= 19 and passes_luhn(m[0]):
@@ -143,9 +144,10 @@ def _likely(text: str) -> Iterator[Span]:
     ]
     for kind, start, end in proposed:
         before = text[max(0, start - CONTEXT_CHARS):start]
-        score = _START[kind] + 0.6 * bool(_FOR[kind].search(before)) - 0.4 * bool(_AGAINST.search(before))
-        if kind == "iban":
-            score = max(score, MIN_SCORE)  # its check digits fit, whatever stands before it
+        named = bool(_FOR[kind].search(before))
+        score = _START[kind] + 0.6 * named - 0.4 * bool(_AGAINST.search(before))
+        if kind == "iban" or kind == "secret" and named:
+            score = max(score, MIN_SCORE)  # its check digits fit or it is called a secret, whatever else stands before it
         if score >= MIN_SCORE:
             yield Span(kind, start, end, round(min(score, 1.0), 2))
 

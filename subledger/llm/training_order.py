@@ -61,16 +61,24 @@ def token_sequences(documents: DataFrame, length: int = SEQUENCE_TOKENS, ranks_p
     ranks = documents.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = encoder_for(ranks.value).ranks
+        bpe = encoder_for(ranks.value)
+        vocabulary = bpe.ranks
         encode = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens={}).encode_to_numpy
         end = max(vocabulary.values()) + 1
         kind = np.dtype("<u2" if end < 1 << 16 else "<u4")
         rest = np.empty(0, dtype=kind)
+
+        def ids_of(text: str) -> np.ndarray:
+            try:
+                return encode(text).astype(kind)
+            except ValueError:  # the faster encoder gives up on very long white space
+                return np.array(bpe.encode(text), dtype=kind)
+
         for batch in batches:
             parts = [rest]
             for text in batch.column(0):
                 if text := text.as_py():
-                    parts += [encode(text).astype(kind), np.array([end], dtype=kind)]
+                    parts += [ids_of(text), np.array([end], dtype=kind)]
             stream = np.concatenate(parts)
             whole = len(stream) // length * length
             rest = stream[whole:]

@@ -111,6 +111,14 @@ def test_personal_data_is_found_and_removed():
     assert personal_data.find_personal_data("4111 1111 1111 1112 and 300.1.1.1 and a@b") == []
 
 
+def test_odd_texts_stop_no_job(spark):
+    texts = ["0" * 5000 + ".1.1.1", "a" + " " * 1_000_000, "1" * 5000 + ".1.1.1"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(personal_data.personal_data_spans(documents))
+    assert [found[i]["n_ip"] for i in range(3)] == [1, 0, 0]
+    assert training_order.training_shards(documents).agg(F.sum("sequences")).first()[0] > 0
+
+
 def test_account_numbers_end_where_their_country_says():
     # Made-up sentences; the account numbers are published test values.
     for text, clean in {
@@ -125,6 +133,8 @@ def test_account_numbers_end_where_their_country_says():
 def test_secrets_are_removed_to_their_end():
     # Made-up credentials.
     long, part = "a1B2" * 100, "eyJhbGciOiJIUzI1NiJ9"
+    for before in ("order 12, api_key=", "version 3: token=", "Authorization: Bearer "):
+        assert personal_data.redact(before + long, personal_data.find_personal_data(before + long)) == before + "<SECRET>"
     for secret in (long, f"{part}.{long}.x-{long}", f"v2.local.{long}", f"{part}==.{part}", f"k{'4' + '1' * 15}{part}"):
         text = f'api_key="{secret}", then token={secret}. End'
         assert personal_data.redact(text, personal_data.find_personal_data(text)) == 'api_key="<SECRET>", then token=<SECRET>. End'
@@ -132,9 +142,10 @@ def test_secrets_are_removed_to_their_end():
 
 def test_apportionment_and_targets():
     rng = random.Random(3)
+    many = [([1000.0] + [0.5] * 1000, 1500), ([1000.0] + [0.9] * 300, 500)]
     for _ in range(200):
         targets = [rng.choice([0, rng.random() * 100]) for _ in range(rng.randint(1, 8))]
-        seats = rng.randint(0, 60) if any(targets) else 0
+        targets, seats = many.pop() if many else (targets, rng.randint(0, 60) if any(targets) else 0)
         plain = [0] * len(targets)
         for _ in range(seats):
             plain[max(range(len(targets)), key=lambda i: targets[i] / (2 * plain[i] + 1))] += 1
