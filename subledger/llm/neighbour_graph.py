@@ -17,13 +17,13 @@ neighbour lists nor make a hot key.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.ids import with_positions
 from .vectors import is_finite_vector, matrix, one_row_each
 
 NEIGHBOURS = 48
@@ -56,7 +56,7 @@ def _points(rows: DataFrame, width: int) -> DataFrame:
     return rows.select("id", "embedding").mapInArrow(pointed, f"id long, point binary, {', '.join(f'{n} long' for n in names[2:])}")
 
 
-def _stacked(points: pa.Array) -> np.ndarray:
+def _stacked(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Points as a matrix; each starts with the size of its steps."""
     values = np.frombuffer(b"".join(points.to_pylist()), dtype=np.int8).reshape(len(points), -1)
     return values[:, 4:] * np.ascontiguousarray(values[:, :4]).view(np.float32)
@@ -66,22 +66,25 @@ def _edges(ids: np.ndarray, others: np.ndarray, near: np.ndarray) -> pa.RecordBa
     return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(others), pa.array(near, pa.float32())], ["id", "other", "near"])
 
 
-def _first_edges(points: DataFrame, side: str, parts: int) -> DataFrame:
-    """Each point's nearest among those around it in the order of their sides."""
+def _first_edges(points: DataFrame) -> DataFrame:
+    """Each point's nearest among about GROUP points on the same sides, for every first graph."""
+    total = points.count()
+    groups = -(-total // GROUP)
+    sides = F.posexplode(F.array(*(f"side{t}" for t in range(TREES)))).alias("tree", "side")
+    lying = with_positions(points.select("id", "point", sides), "tree", "side", "id")
+    dealt = lying.withColumn("group", F.expr(f"(position % {max(total, 1)}) * {groups} div {max(total, 1)}"))
 
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, GROUP):
-                ids, v = batch.column(0)[at:at + GROUP].to_numpy(), _stacked(batch.column(1)[at:at + GROUP])
-                count = min(NEIGHBOURS, len(ids) - 1)
-                for row in range(0, len(ids) if count else 0, STRIP):
-                    near = v[row:row + STRIP] @ v.T
-                    near[np.arange(len(near)), np.arange(row, row + len(near))] = -np.inf
-                    best = np.argpartition(-near, count - 1, axis=1)[:, :count]
-                    yield _edges(np.repeat(ids[row:row + STRIP], count), ids[best].ravel(), np.take_along_axis(near, best, 1).ravel())
+    def compared(group: pa.Table) -> pa.Table:
+        ids, v = group["id"].to_numpy(), _stacked(group["point"])
+        count, out = min(NEIGHBOURS, len(ids) - 1), []
+        for row in range(0, len(ids) if count else 0, STRIP):
+            near = v[row:row + STRIP] @ v.T
+            near[np.arange(len(near)), np.arange(row, row + len(near))] = -np.inf
+            best = np.argpartition(-near, count - 1, axis=1)[:, :count]
+            out.append(_edges(np.repeat(ids[row:row + STRIP], count), ids[best].ravel(), np.take_along_axis(near, best, 1).ravel()))
+        return pa.Table.from_batches(out, _edges(ids[:0], ids[:0], ids[:0]).schema)
 
-    lying = points.select("id", "point", side).repartitionByRange(parts, side, "id").sortWithinPartitions(side, "id")
-    return lying.select("id", "point").mapInArrow(compared, _EDGE)
+    return dealt.groupBy("tree", "group").applyInArrow(compared, _EDGE)
 
 
 def _nearest_edges(edges: DataFrame) -> DataFrame:
@@ -128,11 +131,7 @@ def _met(points: DataFrame, graph: DataFrame) -> DataFrame:
 
 def build_graph(points: DataFrame) -> DataFrame:
     """id, other and near: for each point its approximately nearest others."""
-    # Stretches of several groups, or of one where all cores would otherwise not have work.
-    groups = points.count() // GROUP
-    parts = max(1, groups // 16, min(groups, points.sparkSession.sparkContext.defaultParallelism))
-    edges = reduce(DataFrame.unionByName, [_first_edges(points, f"side{tree}", parts) for tree in range(TREES)])
-    graph = _nearest_edges(edges.withColumn("fresh", F.lit(True))).checkpoint()
+    graph = _nearest_edges(_first_edges(points).withColumn("fresh", F.lit(True))).checkpoint()
     for _ in range(MOST_ROUNDS):
         learnt = _met(points, graph).withColumn("fresh", F.lit(True))
         graph = _nearest_edges(graph.withColumn("fresh", F.lit(False)).unionByName(learnt)).checkpoint()
