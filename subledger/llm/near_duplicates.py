@@ -35,7 +35,7 @@ MAX_COMMON = 1 << 22  # common shingles known to every task, at most
 BLOCK = 512  # documents of a family compared at a time
 _KEY_BITS = 40  # leading hash bits that stand for a shingle when it is counted
 FILTER_WORDS = 1 << 21  # 64-bit words of the filter for wanted documents, 16 MB
-_SLICE_BYTES = 1 << 20  # text hashed at a time
+_SLICE_BYTES = 1 << 19  # text hashed at a time; tables kept for it are 16 times as large
 _FACTORS = np.random.default_rng(5).integers(1 << 62, 1 << 64, SHINGLE, dtype=np.uint64) | np.uint64(1)
 _LETTERS = np.random.default_rng(6).integers(0, 1 << 64, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -288,7 +288,7 @@ def linked_sets(names: list[int], sets: list[np.ndarray], split: int) -> list[in
     grams = np.unique(np.concatenate(sets), return_inverse=True)[1]
     columns = grams.max() + 1
     shared = np.zeros((len(sets), len(sets)), dtype=np.float32)
-    width = 8192
+    width = 1024  # shingles looked at together; wider strips take more memory and little less time
     order = np.argsort(grams, kind="stable")
     owner, grams = owner[order], grams[order]
     for first in range(0, columns, width):
