@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import bill_is_paid
+from ..functions.text import bill_is_paid, exactly, to_datetime
 from .metrics import DEC28
 
 _MONTH = r"\A[0-9]{4}-(0[1-9]|1[0-2])\z"
@@ -101,3 +101,61 @@ def customer_retention_by_cohort(bills: DataFrame) -> DataFrame:
         billed.alias("billed"), (billed / F.col("customers")).alias("retention"),
         F.coalesce("collected", F.lit(0)).cast(DEC28).alias("collected"),
     )
+
+
+def _month_at(as_of) -> Column:
+    now = to_datetime(as_of)
+    return F.lit(now.year * 12 + now.month - 1)
+
+
+def missed_billing(customers: DataFrame, bills: DataFrame, as_of) -> DataFrame:
+    """customer_id, month and expected amount of every month for which a customer should have a bill but has none.
+
+    Bills are due from the first to the last billed month and, for a customer whose
+    status is exactly ACTIVE, on to the month of as_of; one never billed is due that
+    month alone. Later months are never due.
+    """
+    now = _month_at(as_of)
+    months = billed_months(bills).groupBy("customer_id").agg(F.collect_set("month").alias("_months"))
+    active = exactly("status", "ACTIVE")
+    first = F.coalesce(F.array_min("_months"), F.when(active, now))
+    last = F.when(active, now).otherwise(F.least(F.array_max("_months"), now))
+    due = F.when(first <= last, F.sequence(first, last))
+    missed = F.explode(F.array_except(due, F.coalesce("_months", F.array().cast("array<int>")))).alias("_month")
+    return (
+        customers.select(F.col("id").alias("customer_id"), "status", "monthly_amount").join(months, "customer_id", "left")
+        .select("customer_id", missed, F.col("monthly_amount").alias("expected"))
+        .select("customer_id", _month_text("_month").alias("month"), "expected")
+    )
+
+
+def customer_month_history(bills: DataFrame, as_of) -> DataFrame:
+    """What each customer was billed, had paid and still owed, month by month up to that of as_of.
+
+    A bill counts as paid in the month of its payment date, or in its own month if it
+    has none or an earlier one. As that never comes before the bill's month, what is
+    open at a month's end is everything billed so far less everything paid so far.
+    """
+    month = _month_number("bill_month")
+    paid_in = F.greatest(month, F.coalesce(F.year("payment_date") * 12 + F.month("payment_date") - 1, month))
+    moved = lambda at, billed, paid: F.struct(at.alias("_month"), F.lit(billed).alias("_billed"), F.lit(paid).alias("_paid"))
+    both = F.array(moved(month, 1, 0), moved(paid_in, 0, 1))
+    moves = (
+        bills.where(F.col("customer_id").isNotNull() & F.col("bill_month").rlike(_MONTH))
+        .select("customer_id", "amount", F.explode(F.when(bill_is_paid(), both).otherwise(F.slice(both, 1, 1))).alias("_move"))
+        .select("customer_id", "amount", "_move.*").groupBy("customer_id", "_month").agg(
+            _total(F.when(F.col("_billed") == 1, F.col("amount"))).alias("billed"),
+            _total(F.when(F.col("_paid") == 1, F.col("amount"))).alias("collected"), F.sum(F.col("_billed") - F.col("_paid")).alias("_opened"),
+        )
+    )
+    now = _month_at(as_of)
+    months = moves.groupBy("customer_id").agg(F.min("_month").alias("_first")).where(F.col("_first") <= now).select(
+        "customer_id", F.explode(F.sequence("_first", now)).alias("_month")
+    )
+    so_far = Window.partitionBy("customer_id").orderBy("_month")
+    known = lambda c: F.coalesce(c, F.lit(0)).cast(DEC28)
+    return months.join(moves, ["customer_id", "_month"], "left").select(
+        "customer_id", _month_text("_month").alias("month"), known("billed").alias("billed"), known("collected").alias("collected"),
+        F.sum(F.coalesce("_opened", F.lit(0))).over(so_far).alias("open_bills"),
+        F.sum(known("billed") - known("collected")).over(so_far).cast(DEC28).alias("open_amount"),
+    )

@@ -22,6 +22,7 @@ from .. import schemas
 from ..functions.ids import high_water_mark
 from ..functions.text import literal, month_of, sum0, to_datetime
 from ..operators import (
+    accounts,
     billing,
     cohorts,
     contacts,
@@ -409,6 +410,27 @@ def income_forecast(spark, tables_dir, as_of=DEFAULT_AS_OF, horizon=forecast.HOR
     return forecast.income_forecast(ledger, bills, customers, as_of, horizon)
 
 
+def trial_balance(spark, tables_dir, work=None):
+    """Writes the journal, a debit and a credit line per item, and returns each account's monthly balance."""
+    bills, ledger, expenses = _t(spark, tables_dir, "bills", "ledger_entries", "expenses")
+    out = new_work_folder(spark, "journal", work)
+    accounts.journal(bills, ledger, expenses).write.mode("errorifexists").parquet(out)
+    return accounts.trial_balance(spark.read.parquet(out))
+
+
+def missed_billing(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    customers, bills = _t(spark, tables_dir, "customers", "bills")
+    return cohorts.missed_billing(customers, bills, as_of)
+
+
+def customer_month_history(spark, tables_dir, as_of=DEFAULT_AS_OF, work=None):
+    """Writes the table of every customer's months, on which reports and models build, and returns it."""
+    (bills,) = _t(spark, tables_dir, "bills")
+    out = new_work_folder(spark, "customer_months", work)
+    cohorts.customer_month_history(bills, as_of).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
 # ---------------------------------------------------------------- documents and outbox
 
 
