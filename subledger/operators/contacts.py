@@ -4,9 +4,9 @@ Customers and contact keys form a bipartite graph; groups are its connected
 components. Components are found by iterated minimum-label propagation
 (customer -> key -> customer) with pointer jumping (a customer also takes its
 label's label). No pairs of customers are produced. A key's minimum is combined
-before it is shuffled, and the members of a key that very many share are dealt
-over HOT_SHARES parts, each with its own copy of the key's minimum, so no task
-holds them all. Each round's labels are checkpointed to the session's checkpoint
+before it is shuffled, and the members of a key or label that very many share are
+dealt over HOT_SHARES parts, each with its own copy of what the key or label
+gives them, so no task holds them all. Each round's labels are checkpointed to the session's checkpoint
 folder to cut lineage; rounds continue until no label changes.
 """
 
@@ -38,40 +38,48 @@ def contact_keys(customers: DataFrame) -> DataFrame:
     return keys.select("id", F.explode("_keys").alias("key")).where(F.col("key").isNotNull())
 
 
+def _hot_values(rows: DataFrame, name: str, least: int) -> list:
+    """Values of a column that more than `least` rows have."""
+    return [r[0] for r in rows.groupBy(name).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > least).select(name).collect()]
+
+
+def _copied(rows: DataFrame, name: str, hot: list) -> DataFrame:
+    """`rows`, one for each `name`, with a copy for every share over which a hot one's members are dealt."""
+    shares = F.when(F.col(name).isin(hot), F.sequence(F.lit(0), F.lit(HOT_SHARES - 1))).otherwise(F.array(F.lit(0)))
+    return rows.withColumn("_share", F.explode(shares) if hot else F.lit(0))
+
+
+def _dealt(members: DataFrame, name: str, hot: list) -> DataFrame:
+    """`members` with the share of their `name` that they belong to."""
+    share = F.when(F.col(name).isin(hot), F.pmod(F.hash("id"), F.lit(HOT_SHARES))).otherwise(0)
+    return members.withColumn("_share", share if hot else F.lit(0))
+
+
 def connected_labels(memberships: DataFrame) -> DataFrame:
     """(id, label): the smallest id reachable through shared keys, for every id with a key."""
     memberships = memberships.select("id", "key").checkpoint()
-    sizes = memberships.groupBy("key").agg(F.count(F.lit(1)).alias("_n"))
-    # Fewer than HOT_KEYS keys can hold more than that share of all rows, so the list is safe to broadcast.
+    # Fewer than HOT_KEYS values can each hold more than that share of all rows, so lists of them stay short.
     least = max(memberships.count() // HOT_KEYS, MIN_HOT_MEMBERS)
-    hot = F.broadcast(sizes.where(F.col("_n") > least).select("key", F.lit(True).alias("_hot")).checkpoint())
-
-    def for_members(per_key: DataFrame) -> DataFrame:
-        """Repeats a hot key's row for each share of its members."""
-        shares = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(HOT_SHARES - 1))).otherwise(F.array(F.lit(0)))
-        return per_key.join(hot, "key", "left").withColumn("_share", F.explode(shares)).drop("_hot")
-
-    share = F.when(F.col("_hot"), F.pmod(F.hash("id"), F.lit(HOT_SHARES))).otherwise(0)
+    hot = _hot_values(memberships, "key", least)
     # A key with one member links nobody.
-    linking = (
-        memberships.join(hot, "key", "left").withColumn("_share", share)
-        .join(for_members(sizes.where("_n > 1")), ["key", "_share"]).select("id", "key", "_share").checkpoint()
-    )
-    labels = memberships.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
+    linking_keys = memberships.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    linking = _dealt(memberships, "key", hot).join(_copied(linking_keys, "key", hot), ["key", "_share"]).select(
+        "id", "key", "_share"
+    ).checkpoint()
+    jumped = memberships.select("id").distinct().select("id", F.col("id").alias("label"), F.col("id").alias("_old")).checkpoint()
     while True:
-        key_min = linking.join(labels, "id").groupBy("key").agg(F.min("label").alias("_kl"))
-        reached = linking.join(for_members(key_min), ["key", "_share"]).groupBy("id").agg(F.min("_kl").alias("_nl"))
-        spread = labels.join(reached, "id", "left").select(
-            "id", F.least("label", F.coalesce("_nl", "label")).alias("label"), F.col("label").alias("_old")
-        )
-        # Pointer jumping: take the label of one's label, which halves long chains each round.
-        parent = spread.select(F.col("id").alias("label"), F.col("label").alias("_pl"))
-        new = spread.join(parent, "label", "left").select(
-            "id", F.least("label", F.coalesce("_pl", "label")).alias("label"), "_old"
-        ).checkpoint()
+        key_min = linking.join(jumped, "id").groupBy("key").agg(F.min("label").alias("label"))
+        reached = linking.join(_copied(key_min, "key", hot), ["key", "_share"]).select("id", "label", F.lit(None).alias("_old"))
+        new = jumped.unionByName(reached).groupBy("id").agg(F.min("label").alias("label"), F.min("_old").alias("_old")).checkpoint()
         labels = new.drop("_old")
         if new.where(F.col("label") != F.col("_old")).isEmpty():
             return labels
+        # Pointer jumping: take the label of one's label, which halves long chains each round.
+        hot_labels = _hot_values(labels, "label", least)
+        parents = _copied(labels.select(F.col("id").alias("label"), F.col("label").alias("_pl")), "label", hot_labels)
+        jumped = _dealt(labels, "label", hot_labels).join(parents, ["label", "_share"]).select(
+            "id", F.col("_pl").alias("label"), F.col("label").alias("_old")
+        )
 
 
 def shared_contact_groups(customers: DataFrame) -> DataFrame:
