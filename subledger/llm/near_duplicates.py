@@ -9,7 +9,9 @@ their union. The join never compares all pairs:
    up elsewhere would meet many candidates, so its prefix grows by more
    shingles, and a partner must share as many more of them.
 3. Documents that still meet form families, and only within a family are whole
-   shingle sets compared, in blocks, so no list of pairs is ever written.
+   shingle sets compared, in blocks, so no list of pairs is ever written. A large
+   family is first compared with a few of its own documents; only what that
+   leaves apart is compared with all the rest.
 
 Exact copies share one set and are compared once.
 """
@@ -22,7 +24,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.contacts import connected_labels
@@ -33,6 +35,7 @@ MIN_EXTRA, MAX_EXTRA = 3, 8  # shingles by which a prefix is lengthened
 COMMON = 32  # documents that may share a shingle before it counts as common
 MAX_COMMON = 1 << 22  # common shingles known to every task, at most
 BLOCK = 512  # documents of a family compared at a time
+GUIDES = 16  # documents of a large family that all of its blocks are compared with
 _KEY_BITS = 40  # leading hash bits that stand for a shingle when it is counted
 FILTER_WORDS = 1 << 21  # 64-bit words of the filter for wanted documents, 16 MB
 _SLICE_BYTES = 1 << 19  # text hashed at a time; tables kept for it are 16 times as large
@@ -310,35 +313,71 @@ def linked_sets(names: list[int], sets: list[np.ndarray], split: int) -> list[in
         label = lowest
 
 
-def _links(members: DataFrame) -> DataFrame:
-    """id and key of linked sets, compared family by family in blocks of about BLOCK sets.
+def _compared(sides: DataFrame) -> DataFrame:
+    """id and key of linked sets, from rows dealt to groups (family, low, high).
 
-    `members` has set_id, text, family and family_sets, the number of sets in it.
+    Where a group has two sides, only sets of different sides are compared.
     """
-    blocks = F.ceil(F.col("family_sets") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("set_id"), F.col("_blocks")).cast("int")
-    dealt = (
-        members.withColumn("_blocks", blocks).withColumn("_own", own)
-        .withColumn("_with", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-        .select(
-            "family", F.least("_own", "_with").alias("low"), F.greatest("_own", "_with").alias("high"),
-            (F.col("_own") > F.col("_with")).alias("second"), "set_id", "text",
-        )
-    )
 
-    def compared(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+    def compared(table: pa.Table) -> pa.Table:
         table = table.sort_by("second")
         sets = shingles(table["text"].to_pylist())
         # Rows that share a doc_id may hold another text than the wanted one.
         right = [i for i, (s, name) in enumerate(zip(sets, table["set_id"].to_pylist())) if len(s) and _set_id(s) == name]
         table, sets = table.take(right), [sets[i] for i in right]
-        names = table["set_id"].to_pylist()
-        split = 0 if key[1] == key[2] else len(table) - int(np.count_nonzero(table["second"].to_numpy()))
-        if not names:
-            return pa.table({"id": pa.array([], pa.int64()), "key": pa.array([], pa.int64())})
-        return pa.table({"id": pa.array(names, pa.int64()), "key": pa.array(linked_sets(names, sets, split), pa.int64())})
+        names, seconds = table["set_id"].to_pylist(), int(np.count_nonzero(table["second"].to_numpy()))
+        keys = linked_sets(names, sets, len(names) - seconds if seconds else 0) if names else []
+        return pa.table({"id": pa.array(names, pa.int64()), "key": pa.array(keys, pa.int64())})
+
+    return sides.groupBy("family", "low", "high").applyInArrow(compared, "id long, key long")
+
+
+def _side(low: Column, high: Column, second: bool) -> Column:
+    return F.struct(low.cast("int").alias("low"), high.cast("int").alias("high"), F.lit(second).alias("second"))
 
-    return dealt.groupBy("family", "low", "high").applyInArrow(compared, "id long, key long")
+
+def _each(count: Column) -> Column:
+    return F.sequence(F.lit(0), count.cast("int") - 1)
+
+
+def _family_labels(documents: DataFrame, families: DataFrame) -> DataFrame:
+    """id and label of all sets in families of two or more, the label equal for sets that links connect.
+
+    `families` has doc_id, set_id and family. Blocks of about BLOCK sets are compared
+    within, and in a large family also with a few guides that every block gets. That
+    connects most copies of a text at the cost of one look at each. What is still
+    outside a family's largest class is then compared with all of the family, so no
+    link is missed.
+    """
+    sizes = families.groupBy("family").agg(F.count(F.lit(1)).alias("_sets")).where("_sets > 1")
+    members = families.join(sizes, "family").withColumn("_blocks", F.ceil(F.col("_sets") / BLOCK))
+    place = lambda blocks: F.pmod(F.xxhash64("set_id"), blocks)
+    guides = members.where("_blocks > 1").groupBy("family", F.pmod(F.hash("set_id"), F.lit(GUIDES))).agg(
+        F.min("set_id").alias("set_id")
+    ).select("set_id", F.lit(True).alias("_guide"))
+    own = place(F.col("_blocks"))
+    blocks = F.when(F.col("_guide"), F.transform(_each(F.col("_blocks")), lambda b: _side(b, b, False)))
+    dealt = members.join(guides, "set_id", "left").select(
+        "doc_id", "set_id", "family", F.coalesce(blocks, F.array(_side(own, own, False))).alias("_sides")
+    )
+    side_rows = lambda rows: _whole_texts(documents, rows).select("family", "set_id", "text", F.inline("_sides"))
+    labels = connected_labels(_compared(side_rows(dealt)))
+
+    classes = members.where("_blocks > 1").join(labels, F.col("id") == F.col("set_id"))
+    open_sets = (
+        classes.groupBy("family", "label").agg(F.count(F.lit(1)).alias("_n")).groupBy("family")
+        .agg(F.max_by("label", F.struct("_n", "label")).alias("_largest"), (F.sum("_n") - F.max("_n")).alias("_open"))
+        .where("_open > 0").withColumn("_parts", F.ceil(F.col("_open") / BLOCK)).checkpoint()
+    )
+    if open_sets.isEmpty():
+        return labels
+    part = place(F.col("_parts"))
+    first = F.when(F.col("label") != F.col("_largest"), F.transform(_each(F.col("_blocks")), lambda b: _side(part, b, False)))
+    second = F.transform(_each(F.col("_parts")), lambda p: _side(p, own, True))
+    rest = classes.join(open_sets, "family").select(
+        "doc_id", "set_id", "family", F.when(first.isNull(), second).otherwise(F.concat(first, second)).alias("_sides")
+    )
+    return connected_labels(labels.select("id", F.col("label").alias("key")).unionByName(_compared(side_rows(rest))))
 
 
 def link_near_duplicates(documents: DataFrame) -> DataFrame:
@@ -354,11 +393,10 @@ def link_near_duplicates(documents: DataFrame) -> DataFrame:
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
     matches = _matches(_prefixes(documents, common_shingles(documents, total)))
     first = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    families = connected_labels(_ties(matches)).join(first, F.col("id") == F.col("set_id")).select("doc_id", "set_id", "label")
-    sizes = families.groupBy("label").agg(F.count(F.lit(1)).alias("family_sets")).where("family_sets > 1")
-    wanted = families.join(sizes, "label").withColumnRenamed("label", "family")
-    links = connected_labels(_links(_whole_texts(documents, wanted)))
-    named = first.join(links, F.col("id") == F.col("set_id"), "left").select(
+    families = connected_labels(_ties(matches)).join(first, F.col("id") == F.col("set_id")).select(
+        "doc_id", "set_id", F.col("label").alias("family")
+    )
+    named = first.join(_family_labels(documents, families), F.col("id") == F.col("set_id"), "left").select(
         "set_id", "doc_id", F.coalesce("label", "set_id").alias("_class")
     )
     components = named.groupBy("_class").agg(F.min("doc_id").alias("component_id"))
@@ -374,7 +412,7 @@ def _ties(matches: DataFrame) -> DataFrame:
 
 
 def _whole_texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The wanted rows (doc_id, set_id, family, family_sets) with the texts of their documents.
+    """The wanted rows, each with the texts of the documents that have its doc_id.
 
     A bit map of hashed ids, of one size for any number of documents, drops most
     other texts where they are read; the join then decides.

@@ -88,20 +88,25 @@ def is_held_out(key: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string")) % 3 == 1, F.lit(False))
 
 
+def _known_labels(labels: DataFrame) -> DataFrame:
+    """doc_id and _quality of the labels that may be learned from."""
+    return (
+        labels.where(F.col("quality").isNotNull() & ~is_held_out())
+        .groupBy("doc_id").agg(F.min("quality").alias("_quality"))
+    )
+
+
+def _sampled(known: DataFrame, fit_rows: int, seed: int) -> DataFrame:
+    return known.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(fit_rows)
+
+
 def fit_quality_model(figures: DataFrame, labels: DataFrame, fit_rows: int, seed: int) -> BoostedTrees:
     """Trees learned from at most `fit_rows` labelled documents outside the held-out third.
 
     The documents are taken by a seeded hash of doc_id. Without labels the model
     gives 0.5 to every text.
     """
-    known = (
-        labels.where(F.col("quality").isNotNull() & ~is_held_out())
-        .groupBy("doc_id").agg(F.min("quality").alias("_quality"))
-    )
-    sample = (
-        figures.join(known, "doc_id").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(fit_rows)
-        .select("features", "_quality").toArrow()
-    )
+    sample = _sampled(figures.join(_known_labels(labels), "doc_id"), fit_rows, seed).select("features", "_quality").toArrow()
     target = sample["_quality"].to_numpy().astype(float)
     if not len(target):
         return BoostedTrees(np.zeros((0, 1), dtype=np.int32), np.zeros((0, 1)), np.zeros((0, 2)), 0.0)
@@ -139,9 +144,12 @@ def score_quality(
 def sound_documents(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, seed: int = 7) -> DataFrame:
     """The rows of `documents` that the model takes for sound, all columns as they are.
 
-    Each text is judged where it lies, so no text is moved.
+    Each text is judged where it lies, so no text is moved; a missing text is judged
+    like an empty one. Only the documents that the trees learn from are read twice.
     """
-    figures = with_statistics(documents).select("doc_id", "features").checkpoint()
+    # At most fit_rows ids, so the list can go to every task.
+    chosen = F.broadcast(_sampled(_known_labels(labels).join(documents, "doc_id", "left_semi"), fit_rows, seed).select("doc_id"))
+    figures = with_statistics(documents.join(chosen, "doc_id", "left_semi")).groupBy("doc_id").agg(F.min("features").alias("features"))
     model = fit_quality_model(figures, labels, fit_rows, seed)
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -82,6 +82,22 @@ def test_near_duplicates_match_all_pairs(documents):
     assert {k: (v["n_shingles"], v["component_id"]) for k, v in got.items()} == {k: (len(sets[k]), parent[k]) for k in sets}
 
 
+def test_large_families_lose_no_link(spark, monkeypatch):
+    # Blocks of four and one guide: chains of small edits whose ends are not alike, and copies of one text.
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    monkeypatch.setattr(near_duplicates, "GUIDES", 1)
+    texts = []
+    for chain in range(3):
+        words = prose(200 + chain, 120).split()
+        for step in range(25):
+            texts.append(" ".join(words))
+            words[4 * step:4 * step + 4] = prose(1000 * chain + step, 4).split()
+    base = prose(300, 150)
+    texts += [f"{base} {prose(400 + i, 3)}" for i in range(40)]
+    got = by_id(near_duplicates.link_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [got[i]["component_id"] for i in range(len(texts))] == [25 * (i // 25) if i < 75 else 75 for i in range(len(texts))]
+
+
 def test_edited_versions_are_nearer_than_neighbours(documents):
     rows = sorted({(r["doc_id"], r["text"] or "") for r in documents.collect()})
     got = by_id(fingerprints.compare_versions(documents))
