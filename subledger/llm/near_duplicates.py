@@ -10,7 +10,7 @@ their union. The join never compares all pairs:
    shingles, and a partner must share as many more of them.
 3. Documents that still meet form families, and only within a family are whole
    shingle sets compared, in blocks, so no list of pairs is ever written. A large
-   family is first compared with a few of its own documents; only what that
+   family is first compared with one of its own documents; only what that
    leaves apart is compared with all the rest.
 
 Exact copies share one set and are compared once.
@@ -35,7 +35,6 @@ MIN_EXTRA, MAX_EXTRA = 3, 8  # shingles by which a prefix is lengthened
 COMMON = 32  # documents that may share a shingle before it counts as common
 MAX_COMMON = 1 << 22  # common shingles known to every task, at most
 BLOCK = 512  # documents of a family compared at a time
-GUIDES = 16  # documents of a large family that all of its blocks are compared with
 _KEY_BITS = 40  # leading hash bits that stand for a shingle when it is counted
 FILTER_WORDS = 1 << 21  # 64-bit words of the filter for wanted documents, 16 MB
 _SLICE_BYTES = 1 << 19  # text hashed at a time; tables kept for it are 16 times as large
@@ -344,40 +343,33 @@ def _family_labels(documents: DataFrame, families: DataFrame) -> DataFrame:
     """id and label of all sets in families of two or more, the label equal for sets that links connect.
 
     `families` has doc_id, set_id and family. Blocks of about BLOCK sets are compared
-    within, and in a large family also with a few guides that every block gets. That
-    connects most copies of a text at the cost of one look at each. What is still
-    outside a family's largest class is then compared with all of the family, so no
-    link is missed.
+    within, and all blocks of a large family get its guide, the set with the smallest
+    name. That connects most copies of a text at the cost of one look at each. What
+    no links within its block tie to the guide is then compared with all of the
+    family, so no link is missed.
     """
-    sizes = families.groupBy("family").agg(F.count(F.lit(1)).alias("_sets")).where("_sets > 1")
-    members = families.join(sizes, "family").withColumn("_blocks", F.ceil(F.col("_sets") / BLOCK))
+    sizes = families.groupBy("family").agg(F.count(F.lit(1)).alias("_sets"), F.min("set_id").alias("_guide")).where("_sets > 1")
+    members = families.join(sizes, "family").withColumn("_blocks", F.ceil(F.col("_sets") / BLOCK)).checkpoint()
     place = lambda blocks: F.pmod(F.xxhash64("set_id"), blocks)
-    guides = members.where("_blocks > 1").groupBy("family", F.pmod(F.hash("set_id"), F.lit(GUIDES))).agg(
-        F.min("set_id").alias("set_id")
-    ).select("set_id", F.lit(True).alias("_guide"))
     own = place(F.col("_blocks"))
-    blocks = F.when(F.col("_guide"), F.transform(_each(F.col("_blocks")), lambda b: _side(b, b, False)))
-    dealt = members.join(guides, "set_id", "left").select(
-        "doc_id", "set_id", "family", F.coalesce(blocks, F.array(_side(own, own, False))).alias("_sides")
-    )
+    everywhere = F.transform(_each(F.col("_blocks")), lambda b: _side(b, b, False))
+    sides = F.when(F.col("set_id") == F.col("_guide"), everywhere).otherwise(F.array(_side(own, own, False)))
     side_rows = lambda rows: _whole_texts(documents, rows).select("family", "set_id", "text", F.inline("_sides"))
-    labels = connected_labels(_compared(side_rows(dealt)))
-
-    classes = members.where("_blocks > 1").join(labels, F.col("id") == F.col("set_id"))
-    open_sets = (
-        classes.groupBy("family", "label").agg(F.count(F.lit(1)).alias("_n")).groupBy("family")
-        .agg(F.max_by("label", F.struct("_n", "label")).alias("_largest"), (F.sum("_n") - F.max("_n")).alias("_open"))
-        .where("_open > 0").withColumn("_parts", F.ceil(F.col("_open") / BLOCK)).checkpoint()
-    )
-    if open_sets.isEmpty():
-        return labels
-    part = place(F.col("_parts"))
-    first = F.when(F.col("label") != F.col("_largest"), F.transform(_each(F.col("_blocks")), lambda b: _side(part, b, False)))
-    second = F.transform(_each(F.col("_parts")), lambda p: _side(p, own, True))
-    rest = classes.join(open_sets, "family").select(
-        "doc_id", "set_id", "family", F.when(first.isNull(), second).otherwise(F.concat(first, second)).alias("_sides")
-    )
-    return connected_labels(labels.select("id", F.col("label").alias("key")).unionByName(_compared(side_rows(rest))))
+    links = _compared(side_rows(members.select("doc_id", "set_id", "family", sides.alias("_sides")))).checkpoint()
+
+    # A set tied to the guide has it as its key, as no name is smaller.
+    tied = members.where("_blocks > 1").join(links.distinct(), F.col("id") == F.col("set_id"))
+    is_open = F.col("key") != F.col("_guide")
+    open_sets = tied.where(is_open).groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("_parts")).checkpoint()
+    if not open_sets.isEmpty():
+        part = place(F.col("_parts"))
+        first = F.transform(_each(F.col("_blocks")), lambda b: _side(part, b, False))
+        second = F.transform(_each(F.col("_parts")), lambda p: _side(p, own, True))
+        rest = tied.join(open_sets, "family").select(
+            "doc_id", "set_id", "family", F.when(is_open, F.concat(first, second)).otherwise(second).alias("_sides")
+        )
+        links = links.unionByName(_compared(side_rows(rest)))
+    return connected_labels(links)
 
 
 def link_near_duplicates(documents: DataFrame) -> DataFrame:

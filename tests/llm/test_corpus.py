@@ -83,9 +83,8 @@ def test_near_duplicates_match_all_pairs(documents):
 
 
 def test_large_families_lose_no_link(spark, monkeypatch):
-    # Blocks of four and one guide: chains of small edits whose ends are not alike, and copies of one text.
+    # Blocks of four: chains of small edits whose ends are not alike, and copies of one text.
     monkeypatch.setattr(near_duplicates, "BLOCK", 4)
-    monkeypatch.setattr(near_duplicates, "GUIDES", 1)
     texts = []
     for chain in range(3):
         words = prose(200 + chain, 120).split()
