@@ -19,6 +19,7 @@ Exact copies share one set and are compared once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 import numpy as np
@@ -34,6 +35,7 @@ PERCENT = 80
 MIN_EXTRA, MAX_EXTRA = 3, 8  # shingles by which a prefix is lengthened
 COMMON = 32  # documents that may share a shingle before it counts as common
 MAX_COMMON = 1 << 22  # common shingles known to every task, at most
+BATCH_ROWS = 1000  # documents that a Python worker gets at a time
 BLOCK = 512  # documents of a family compared at a time
 _KEY_BITS = 40  # leading hash bits that stand for a shingle when it is counted
 FILTER_WORDS = 1 << 21  # 64-bit words of the filter for wanted documents, 16 MB
@@ -372,6 +374,18 @@ def _family_labels(documents: DataFrame, families: DataFrame) -> DataFrame:
     return connected_labels(links)
 
 
+@contextmanager
+def _short_batches(spark: SparkSession) -> Iterator[None]:
+    """Texts run through Python in short batches, as each is held in memory; the session's own size then returns."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, BATCH_ROWS)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def link_near_duplicates(documents: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id of every document, one row per input row.
 
@@ -381,14 +395,16 @@ def link_near_duplicates(documents: DataFrame) -> DataFrame:
     with another row of its own doc_id.
     """
     documents = documents.select("doc_id", "text")
-    sets = shingle_sets(documents).checkpoint()
-    total = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    matches = _matches(_prefixes(documents, common_shingles(documents, total)))
-    first = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    families = connected_labels(_ties(matches)).join(first, F.col("id") == F.col("set_id")).select(
-        "doc_id", "set_id", F.col("label").alias("family")
-    )
-    named = first.join(_family_labels(documents, families), F.col("id") == F.col("set_id"), "left").select(
+    with _short_batches(documents.sparkSession):
+        sets = shingle_sets(documents).checkpoint()
+        total = sets.agg(F.sum("n_shingles")).first()[0] or 0
+        matches = _matches(_prefixes(documents, common_shingles(documents, total)))
+        first = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+        families = connected_labels(_ties(matches)).join(first, F.col("id") == F.col("set_id")).select(
+            "doc_id", "set_id", F.col("label").alias("family")
+        )
+        labels = _family_labels(documents, families)
+    named = first.join(labels, F.col("id") == F.col("set_id"), "left").select(
         "set_id", "doc_id", F.coalesce("label", "set_id").alias("_class")
     )
     components = named.groupBy("_class").agg(F.min("doc_id").alias("component_id"))
