@@ -53,6 +53,14 @@ LATE_FEATURES = [
 ]
 
 
+def with_posted_dates(bills: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Bills with the day of their first ledger entry as payment date where they have none of their own."""
+    posted = ledger.where("bill_id is not null").groupBy(F.col("bill_id").alias("id")).agg(
+        F.min(F.coalesce("payment_date", "date")).alias("_posted")
+    )
+    return bills.join(posted, "id", "left").withColumn("payment_date", F.coalesce("payment_date", "_posted")).drop("_posted")
+
+
 def bill_features(bills: DataFrame, customers: DataFrame) -> DataFrame:
     """Per bill: its own figures plus its customer's payment history (leave-one-out for the bill itself).
 

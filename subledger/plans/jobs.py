@@ -23,6 +23,7 @@ from ..functions.ids import high_water_mark
 from ..functions.text import literal, month_of, sum0, to_datetime
 from ..operators import (
     accounts,
+    anomalies,
     billing,
     cohorts,
     contacts,
@@ -30,6 +31,7 @@ from ..operators import (
     maintenance,
     metrics,
     outreach,
+    privacy,
     quality,
     receivables,
     reports,
@@ -41,7 +43,7 @@ from ..operators import (
 )
 from ..sources import exports, snapshots, vintages
 from ..sources.tables import load_billing_tables as _load_billing_tables
-from ..sources.tables import read_table, table_exists
+from ..sources.tables import read_table, table_exists, table_path
 from .store import TableStore
 
 DEFAULT_AS_OF = "2026-12-20 10:00:00"
@@ -384,8 +386,8 @@ def customer_account_statements(spark, tables_dir, work=None):
 
 
 def late_payment_risk(spark, tables_dir, as_of=DEFAULT_AS_OF):
-    bills, customers = _t(spark, tables_dir, "bills", "customers")
-    return risk.late_payment_risk(bills, customers, as_of)
+    bills, customers, ledger = _t(spark, tables_dir, "bills", "customers", "ledger_entries")
+    return risk.late_payment_risk(risk.with_posted_dates(bills, ledger), customers, as_of)
 
 
 def churn_risk(spark, tables_dir, as_of=DEFAULT_AS_OF):
@@ -393,6 +395,11 @@ def churn_risk(spark, tables_dir, as_of=DEFAULT_AS_OF):
     return risk.churn_risk(customers, bills, ledger, as_of)
 
 
+def unusual_postings(spark, tables_dir):
+    ledger, expenses, bills = _t(spark, tables_dir, "ledger_entries", "expenses", "bills")
+    return anomalies.unusual_postings(ledger, expenses, bills)
+
+
 def track_reminders(spark, tables_dir, work=None, store: TableStore | None = None):
     """Applies reminder requests to bills, publishes the new bills table and returns the tracked bills."""
     store = store or TableStore.adopt(spark, new_work_folder(spark, "track_reminders", work), tables_dir)
@@ -484,6 +491,18 @@ def export_transactions(spark, tables_dir, work=None):
     return exports.export_transactions(spark, ledger, bills, new_work_folder(spark, "transactions_export", work))
 
 
+def anonymize_books(spark, tables_dir, secret="subledger", work=None):
+    """Writes copies of customers, bills and ledger without people's data and returns every replacement made.
+
+    Pass a secret of your own for copies that leave the house: the default is public
+    and protects nobody. The secret itself is never written.
+    """
+    out = new_work_folder(spark, "anonymized", work)
+    for name in ("customers", "bills", "ledger_entries"):
+        privacy.anonymized(read_table(spark, tables_dir, name), name, secret).write.parquet(table_path(out, name))
+    return privacy.replacements(*_t(spark, out, "customers", "ledger_entries"))
+
+
 def export_monthly_report(
     spark, tables_dir, month=None, work=None, store: TableStore | None = None, out_root: str | None = None
 ):
