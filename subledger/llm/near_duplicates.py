@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +39,7 @@ BATCH_ROWS = 1000  # documents that a Python worker gets at a time
 BLOCK = 512  # documents of a family compared at a time
 _KEY_BITS = 40  # leading hash bits that stand for a shingle when it is counted
 FILTER_WORDS = 1 << 21  # 64-bit words of the filter for wanted documents, 16 MB
-_SLICE_BYTES = 1 << 19  # text hashed at a time; tables kept for it are 16 times as large
+_SLICE_BYTES = 1 << 17  # text hashed at a time; tables kept for it are 16 times as large
 _FACTORS = np.random.default_rng(5).integers(1 << 62, 1 << 64, SHINGLE, dtype=np.uint64) | np.uint64(1)
 _LETTERS = np.random.default_rng(6).integers(0, 1 << 64, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -47,7 +47,7 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
-@cache
+@lru_cache(2)
 def _powers(base: int, size: int) -> np.ndarray:
     """base ** 0, 1, 2 ... modulo 2**64."""
     return np.concatenate([[np.uint64(1)], np.full(size - 1, base, dtype=np.uint64)]).cumprod(dtype=np.uint64)
@@ -55,7 +55,7 @@ def _powers(base: int, size: int) -> np.ndarray:
 
 def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A polynomial hash of each word, read off running sums over the bytes."""
-    size = 1 << max(20, int(len(data)).bit_length())
+    size = 1 << int(len(data) | _SLICE_BYTES).bit_length()
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_LETTERS[data] * _powers(_BASE, size)[:len(data)], out=sums[1:])
     inverse = pow(_BASE, -1, 1 << 64)
