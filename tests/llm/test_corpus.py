@@ -185,14 +185,51 @@ def test_slots_are_a_permutation_and_sequences_can_be_found(documents):
     assert training_order.read_sequence(shards, total) is None
 
 
-def test_pages_keep_the_article_and_lose_what_repeats():
+def extracted(spark, pages, parts=3):
+    rows = [(i, f"https://a.example/{i}", html) for i, html in enumerate(pages)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(parts)
+    return [r["text"] for r in page_text.extract_pages(table).orderBy("page_id").collect()]
+
+
+def test_pages_keep_the_article_and_lose_what_repeats(spark):
     menu = "<nav><a>Home</a></nav>"
     page = lambda body: f"<html><head><title>T</title></head><body>{menu}{body}<footer>&copy; us</footer></body></html>"
     article = "<article><h1>A &amp; B</h1><p>One<br>two\n three<div class='comments'><p>Nice!</p></div><script>x<1</script></article>"
-    assert page_text.main_texts([page(article)] * 4 + [None, ""]) == ["A & B\n\nOne two three"] * 4 + ["", ""]
+    assert extracted(spark, [page(article)] * 4 + [None, ""]) == ["A & B\n\nOne two three"] * 4 + ["", ""]
     repeated = prose(5, 30)
-    texts = page_text.main_texts([page(f"<div>{repeated}</div><div>{prose(i, 25)}</div>") for i in range(10, 14)])
-    assert texts == [prose(i, 25) for i in range(10, 14)]
+    pages = [page(f"<div>{repeated}</div><div>{prose(i, 25)}</div>") for i in range(10, 14)]
+    assert extracted(spark, pages + pages[:1]) == [prose(i, 25) for i in (10, 11, 12, 13, 10)]
+    assert extracted(spark, []) == []
+
+
+def test_boilerplate_is_counted_over_the_whole_host(spark):
+    # One passage on every page, some on only two, three or four pages far apart, and short ones that may repeat.
+    passages = {400: prose(1000, 40)} | {n: prose(1000 + n, 20 + n) for n in (2, 3, 4)}
+    pages = []
+    for i in range(2 * page_text.GROUP_PAGES + 1):
+        shared = [text for n, text in passages.items() if n == 400 or i % 150 == 7 * n and i // 150 < n]
+        pages.append([*shared, prose(i, 5 + i % 60), "read on"])
+    holders = {}
+    words = [[w for block in page for w in block.split()] for page in pages]
+    size = page_text.RUN_WORDS
+    for i, own in enumerate(words):
+        for k in range(len(own) - size + 1):
+            holders.setdefault(tuple(own[k:k + size]), set()).add(i)
+    expected = []
+    for page, own in zip(pages, words):
+        place = [n for n, block in enumerate(page) for _ in block.split()]
+        runs = [k for k in range(len(own) - size + 1) if len(holders[tuple(own[k:k + size])]) >= page_text.RUN_PAGES]
+        gone = {k + j for k in runs for j in range(size)}
+        inside = {k + j for k in runs for j in range(size) if place[k] == place[k + size - 1]}
+        kept = []
+        for n in range(len(page)):
+            at = [k for k in range(len(own)) if place[k] == n]
+            if not gone.issuperset(at):
+                kept.append(" ".join(own[k] for k in at if k not in inside))
+        expected.append("\n\n".join(filter(None, kept)))
+    assert passages[2] in expected[14] and passages[3] not in "".join(expected)
+    html = ["".join(f"<div>{block}</div>" for block in page) for page in pages]
+    assert extracted(spark, html) == extracted(spark, html, parts=1) == expected
 
 
 def test_replies_hang_on_what_they_quote(spark):
