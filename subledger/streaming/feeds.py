@@ -108,7 +108,8 @@ def start_monthly_income(
     agg = monthly_income_aggregate(feed(spark, source, "ledger_entries", max_files_per_trigger))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_once(batch.withColumn("batch", F.lit(batch_id)).coalesce(1), f"{target}/batch={batch_id}")
+        # The few months meet in one file; coalesce would bring all of the state into that one task.
+        _write_once(batch.withColumn("batch", F.lit(batch_id)).repartition(1), f"{target}/batch={batch_id}")
 
     writer = agg.writeStream.outputMode("complete").foreachBatch(write)
     return _start(writer, checkpoint, available_now)

@@ -57,6 +57,17 @@ def test_ledger_ingest_and_monthly_income(spark, sf0001, work):
     assert_same_rows(feeds.latest_batch(spark, f"{work}/income").collect(), expected.collect())
 
 
+def test_monthly_income_keeps_its_state_spread_over_tasks(spark, sf0001, work):
+    tracker = spark.sparkContext.statusTracker()
+    before = set(tracker.getJobIdsForGroup(None))
+    query = feeds.start_monthly_income(spark, f"{sf0001}/ledger_entries.parque[t]", f"{work}/income", f"{work}/cp")
+    query.awaitTermination()
+    jobs = set(tracker.getJobIdsForGroup(str(query.runId))) | set(tracker.getJobIdsForGroup(None)) - before
+    tasks = [tracker.getStageInfo(s).numTasks for j in jobs for s in tracker.getJobInfo(j).stageIds]
+    # Known entries and monthly sums are two states, each with a task for every partition.
+    assert tasks.count(int(spark.conf.get("spark.sql.shuffle.partitions"))) == 2
+
+
 def test_reminder_tracking(spark, sf0001, work):
     bills = read_table(spark, sf0001, "bills")
     reminders = read_table(spark, sf0001, "reminder_requests")
