@@ -1,6 +1,7 @@
 """A customer holding a third of all bills: results stay whole and the skewed join is split."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -55,6 +56,16 @@ def test_register_with_a_hot_customer(skew_session):
     assert "SortMergeJoin(skew=true)" in plan
 
 
+def test_income_by_plan_drops_copies_before_the_join(skew_session):
+    customers, bills, rows = make_tables(skew_session)
+    paid = [(r[0], "INCOME", None, r[3], None, None, r[0], dt.datetime(2026, 3, 1), None, None, None) for r in rows]
+    ledger = skew_session.createDataFrame(paid + paid[:900], schemas.LEDGER)
+    income = metrics.income_by_plan_month(ledger, bills, customers)
+    assert [tuple(r) for r in income.collect()] == [("2026-03", None, Decimal("100.00") * len(rows), len(rows))]
+    # An exchange of its own, so that its tables are gone when the join sorts.
+    assert re.search(r"hashpartitioning\(id#\d+L, bill_id#\d+L", income._jdf.queryExecution().executedPlan().toString())
+
+
 def test_dashboard_with_a_hot_customer(skew_session):
     customers, bills, rows = make_tables(skew_session)
     ledger = skew_session.createDataFrame([], schemas.LEDGER)
