@@ -20,6 +20,7 @@ LEVELS = {"payer": ["kind", "payer"], "method": ["kind", "method"], "kind": ["ki
 LEAST_SEEN = 12  # postings that show what is usual
 LEAST_SPREAD = 0.2  # of the logarithm; fixed prices have no spread of their own
 UNUSUAL = 4.0  # spreads from the median
+MANY = 100_000  # similar postings that are too many for one task
 _TENTHS = 2.563  # distance between the outer tenths of a normal distribution, in standard deviations
 
 
@@ -32,10 +33,29 @@ def _usual(postings: DataFrame, level: str) -> DataFrame:
     keys = LEVELS[level]
     tenths = F.percentile_approx(F.ln("amount"), [0.1, 0.5, 0.9])
     known = postings.where("amount > 0").dropna(subset=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), tenths.alias("_q"))
-    return known.where(F.col("_n") >= LEAST_SEEN).select(*keys, F.struct(
+    return known.where(F.col("_n") >= LEAST_SEEN).select(*keys, "_n", F.struct(
         F.lit(level).alias("level"), F.col("_q")[1].alias("median"),
         F.greatest((F.col("_q")[2] - F.col("_q")[0]) / _TENTHS, F.lit(LEAST_SPREAD)).alias("spread"),
-    ).alias(f"_{level}"))
+    ).alias("_found"))
+
+
+def _with_usual(postings: DataFrame, usual: DataFrame, keys: list[str]) -> DataFrame:
+    """Fills `_usual` from `usual` where no narrower level did.
+
+    What holds for MANY similar postings goes to every task, which is at most one row
+    for each MANY postings. Only the others are shuffled by their keys; postings that
+    need no match any more, or have no key, are spread over all tasks.
+    """
+    frequent = usual.where(F.col("_n") >= MANY).select(*keys, F.col("_found").alias("_frequent"))
+    rare = usual.where(F.col("_n") < MANY).select(*keys, F.lit(0).cast("bigint").alias("_apart"), F.col("_found").alias("_rare"))
+    known = postings.join(F.broadcast(frequent), keys, "left").withColumn("_usual", F.coalesce("_usual", "_frequent"))
+    settled = F.col("_usual").isNotNull()
+    for key in keys:
+        settled = settled | F.col(key).isNull()
+    apart = F.when(settled, F.xxhash64("source", "id").bitwiseOR(F.lit(1))).otherwise(F.lit(0))
+    return known.withColumn("_apart", apart).join(rare, [*keys, "_apart"], "left").withColumn(
+        "_usual", F.coalesce("_usual", "_rare")
+    ).drop("_frequent", "_apart", "_rare")
 
 
 def _against_bills(entries: DataFrame, bills: DataFrame) -> DataFrame:
@@ -67,11 +87,10 @@ def unusual_postings(ledger: DataFrame, expenses: DataFrame, bills: DataFrame) -
         F.lit(None).cast("string").alias("payer"), _plain("payment_method").alias("method"), "amount",
     )
     postings = _against_bills(entries, bills).drop("bill_id").unionByName(spent, allowMissingColumns=True).checkpoint()
-    judged = postings
+    judged = postings.withColumn("_usual", F.lit(None).cast("struct<level: string, median: double, spread: double>"))
     for level, keys in LEVELS.items():
-        judged = judged.join(_usual(postings, level), keys, "left")
-    usual = F.coalesce(*(F.col(f"_{level}") for level in LEVELS))
-    judged = judged.withColumn("_usual", usual).withColumn(
+        judged = _with_usual(judged, _usual(postings, level).checkpoint(), keys)
+    judged = judged.withColumn(
         "deviation", F.when(F.col("amount") > 0, F.abs(F.ln("amount") - F.col("_usual.median")) / F.col("_usual.spread"))
     )
     reasons = F.array_compact(F.array(

@@ -39,6 +39,24 @@ def test_unusual_postings_are_found_and_others_left_alone(spark):
     assert anomalies.unusual_postings(*(t.limit(0) for t in made)).collect() == []
 
 
+def test_postings_of_one_kind_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(anomalies, "MANY", 15, raising=False)
+    names = "autoBroadcastJoinThreshold", "adaptive.autoBroadcastJoinThreshold", "adaptive.coalescePartitions.enabled"
+    old = {f"spark.sql.{n}": spark.conf.get(f"spark.sql.{n}", None) for n in names}
+    for name, value in zip(old, ("-1", "-1", "false")):
+        spark.conf.set(name, value)
+    try:
+        ledger = table(spark, schemas.LEDGER, [entry(i, 500, f"Payer {i}", bill_id=i) for i in range(400)])
+        bills = table(spark, schemas.BILLS, [{"id": i, "amount": Decimal(70)} for i in range(400)])
+        got = anomalies.unusual_postings(ledger, table(spark, schemas.EXPENSES, []), bills)
+        tasks = [len(rows) for rows in got.rdd.glom().collect()]
+    finally:
+        for name, value in old.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert sum(tasks) == 400
+    assert max(tasks) < 200
+
+
 def test_ledger_gives_missing_payment_dates(spark, sf0001):
     from subledger.sources.tables import read_table
 
