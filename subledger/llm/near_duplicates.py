@@ -34,11 +34,10 @@ SHINGLE = 5
 PERCENT = 80
 MIN_EXTRA, MAX_EXTRA = 3, 8  # shingles by which a prefix is lengthened
 COMMON = 32  # documents that may share a shingle before it counts as common
-MAX_COMMON = 1 << 22  # common shingles known to every task, at most
 BATCH_ROWS = 1000  # documents that a Python worker gets at a time
 BLOCK = 512  # documents of a family compared at a time
 _KEY_BITS = 40  # leading hash bits that stand for a shingle when it is counted
-FILTER_WORDS = 1 << 21  # 64-bit words of the filter for wanted documents, 16 MB
+FILTER_WORDS = 1 << 21  # 64-bit words of a filter that every task knows, 16 MB
 _SLICE_BYTES = 1 << 17  # text hashed at a time; tables kept for it are 16 times as large
 _FACTORS = np.random.default_rng(5).integers(1 << 62, 1 << 64, SHINGLE, dtype=np.uint64) | np.uint64(1)
 _LETTERS = np.random.default_rng(6).integers(0, 1 << 64, 256, dtype=np.uint64)
@@ -138,14 +137,28 @@ def _distinct_sets(batch: pa.RecordBatch, seen: set[int]) -> Iterator[tuple[int,
             yield name, grams
 
 
+def _bit_map(slots: DataFrame) -> np.ndarray:
+    """FILTER_WORDS words with a bit for each `slot`, of one size for any number of them."""
+    words = slots.groupBy(F.shiftright("slot", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")
+    ).toArrow()
+    bits = np.zeros(FILTER_WORDS, dtype=np.int64)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return bits
+
+
+def _marked(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return (bits[slots >> 6] >> (slots & 63)) & 1 == 1
+
+
 def common_shingles(documents: DataFrame, total: int) -> np.ndarray:
-    """Sorted keys of the shingles in more than COMMON documents, counted over all of them.
+    """A bit map of the shingles in more than COMMON documents, counted over all of them.
 
     Each task sends its sorted keys as differences, byte plane by byte plane,
-    which compresses to a few bytes a shingle. With very many shingles the limit
-    rises so that at most MAX_COMMON are above it.
+    which compresses to a few bytes a shingle. The limit is the same for any number
+    of documents, as the sets of a shingle below it are paired. A rare shingle may
+    share the bit of a common one; all documents then take it for common.
     """
-    limit = max(COMMON, total // MAX_COMMON)
     buckets = max(1, total >> 20)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,11 +180,11 @@ def common_shingles(documents: DataFrame, total: int) -> np.ndarray:
         keys = np.concatenate([_unplanes(x.as_py()).cumsum(dtype=np.uint64) for x in table["keys"]])
         counts = np.concatenate([_unplanes(x.as_py()) for x in table["counts"]])
         values, place = np.unique(keys, return_inverse=True)
-        return pa.table({"key": values[np.bincount(place, counts) > limit].astype(np.int64)})
+        return pa.table({"key": values[np.bincount(place, counts) > COMMON].astype(np.int64)})
 
     found = documents.select("text").mapInArrow(counted, "bucket int, keys binary, counts binary")
-    keys = found.groupBy("bucket").applyInArrow(above, "key long").toArrow()["key"]
-    return np.sort(keys.to_numpy().astype(np.uint64))
+    keys = found.groupBy("bucket").applyInArrow(above, "key long")
+    return _bit_map(keys.select(F.col("key").bitwiseAND(F.lit(FILTER_WORDS * 64 - 1)).alias("slot")))
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -192,9 +205,8 @@ def _prefixes(documents: DataFrame, common: np.ndarray) -> DataFrame:
         for batch in batches:
             names, ordered, flags = [], [], []
             for name, grams in _distinct_sets(batch, seen):
-                keys = grams >> np.uint64(64 - _KEY_BITS)
-                at = np.searchsorted(frequent, keys)
-                is_common = frequent[np.minimum(at, len(frequent) - 1)] == keys if len(frequent) else np.zeros(len(keys), dtype=bool)
+                keys = (grams >> np.uint64(64 - _KEY_BITS)).astype(np.int64)
+                is_common = _marked(frequent, keys & (FILTER_WORDS * 64 - 1))
                 order = np.argsort(is_common, kind="stable")[:prefix_length(len(grams)) + MAX_EXTRA]
                 names.append((name, len(grams)))
                 ordered.append(grams[order])
@@ -425,20 +437,15 @@ def _whole_texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     A bit map of hashed ids, of one size for any number of documents, drops most
     other texts where they are read; the join then decides.
     """
-    slot = lambda: F.xxhash64("doc_id").bitwiseAND(F.lit(FILTER_WORDS * 64 - 1))
-    words = wanted.groupBy(F.shiftright(slot(), 6).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(xxhash64(doc_id) & 63 as int))")).alias("bits")
-    ).toArrow()
-    bits = np.zeros(FILTER_WORDS, dtype=np.int64)
-    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
-    shared = documents.sparkSession.sparkContext.broadcast(bits)
+    slot = F.xxhash64("doc_id").bitwiseAND(F.lit(FILTER_WORDS * 64 - 1))
+    shared = documents.sparkSession.sparkContext.broadcast(_bit_map(wanted.select(slot.alias("slot"))))
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.column("_slot").to_numpy()
-            yield batch.filter(pa.array((shared.value[at >> 6] >> (at & 63)) & 1 == 1)).select(["doc_id", "text"])
+            wanted_here = _marked(shared.value, batch.column("_slot").to_numpy())
+            yield batch.filter(pa.array(wanted_here)).select(["doc_id", "text"])
 
-    texts = documents.withColumn("_slot", slot()).mapInArrow(likely, documents.schema)
+    texts = documents.withColumn("_slot", slot).mapInArrow(likely, documents.schema)
     return texts.join(wanted, "doc_id")
 
 

@@ -97,6 +97,15 @@ def test_large_families_lose_no_link(spark, monkeypatch):
     assert [got[i]["component_id"] for i in range(len(texts))] == [25 * (i // 25) if i < 75 else 75 for i in range(len(texts))]
 
 
+def test_shingles_are_common_alike_in_small_and_very_large_tables(spark):
+    rows = [(f"one two three four five {prose(500 + i, 20)}",) for i in range(near_duplicates.COMMON + 1)]
+    documents = spark.createDataFrame(rows, "text string")
+    few, many = (near_duplicates.common_shingles(documents, total) for total in (1000, 2_000_000_000))
+    shared = near_duplicates.shingles(["one two three four five"])[0]
+    assert np.array_equal(few, many)
+    assert sum(int(word).bit_count() for word in few[few != 0]) == len(shared) == 1
+
+
 def test_edited_versions_are_nearer_than_neighbours(documents):
     rows = sorted({(r["doc_id"], r["text"] or "") for r in documents.collect()})
     got = by_id(fingerprints.compare_versions(documents))
