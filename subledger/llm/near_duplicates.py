@@ -13,7 +13,7 @@ their union. The join never compares all pairs:
    family is first compared with one of its own documents; only what that
    leaves apart is compared with all the rest.
 
-Exact copies share one set and are compared once.
+Exact copies share one set; one document stands for them, wherever they lie.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,8 +130,15 @@ def shingle_sets(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(rows, f"doc_id {kind}, n_shingles long, set_id long")
 
 
-def _distinct_sets(batch: pa.RecordBatch, seen: set[int]) -> Iterator[tuple[int, np.ndarray]]:
-    """(set_id, shingles) of each set not seen before in this task."""
+def _slot(name: str) -> Column:
+    """The bit of a bit map that stands for an id."""
+    return F.xxhash64(name).bitwiseAND(F.lit(FILTER_WORDS * 64 - 1))
+
+
+def _distinct_sets(batch: pa.RecordBatch, seen: set[int], firsts: np.ndarray | None) -> Iterator[tuple[int, np.ndarray]]:
+    """(set_id, shingles) of each set not seen before in this task, from the rows that `firsts` marks if it is given."""
+    if firsts is not None:
+        batch = batch.filter(pa.array(_marked(firsts, batch.column(1).to_numpy())))
     for grams in shingles(batch.column(0).to_pylist()):
         if len(grams) and (name := _set_id(grams)) not in seen:
             seen.add(name)
@@ -151,20 +159,27 @@ def _marked(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
     return (bits[slots >> 6] >> (slots & 63)) & 1 == 1
 
 
-def common_shingles(documents: DataFrame, total: int) -> np.ndarray:
+def _texts_of(documents: DataFrame, firsts: Broadcast | None) -> DataFrame:
+    """The texts, and the slots of their doc_ids where `firsts` is to be asked for them."""
+    return documents.select("text", *([] if firsts is None else [_slot("doc_id").alias("_slot")]))
+
+
+def common_shingles(documents: DataFrame, total: int, firsts: Broadcast | None = None) -> np.ndarray:
     """A bit map of the shingles in more than COMMON documents, counted over all of them.
 
     Each task sends its sorted keys as differences, byte plane by byte plane,
     which compresses to a few bytes a shingle. The limit is the same for any number
     of documents, as the sets of a shingle below it are paired. A rare shingle may
-    share the bit of a common one; all documents then take it for common.
+    share the bit of a common one; all documents then take it for common. `firsts`
+    is a bit map of the documents that stand for their exact copies; without it,
+    copies read by different tasks count as several documents.
     """
     buckets = max(1, total >> 20)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            grams = [g >> np.uint64(64 - _KEY_BITS) for _, g in _distinct_sets(batch, seen)]
+            grams = [g >> np.uint64(64 - _KEY_BITS) for _, g in _distinct_sets(batch, seen, firsts and firsts.value)]
             if not grams:
                 continue
             keys, counts = np.unique(np.concatenate(grams), return_counts=True)
@@ -182,7 +197,7 @@ def common_shingles(documents: DataFrame, total: int) -> np.ndarray:
         values, place = np.unique(keys, return_inverse=True)
         return pa.table({"key": values[np.bincount(place, counts) > COMMON].astype(np.int64)})
 
-    found = documents.select("text").mapInArrow(counted, "bucket int, keys binary, counts binary")
+    found = _texts_of(documents, firsts).mapInArrow(counted, "bucket int, keys binary, counts binary")
     keys = found.groupBy("bucket").applyInArrow(above, "key long")
     return _bit_map(keys.select(F.col("key").bitwiseAND(F.lit(FILTER_WORDS * 64 - 1)).alias("slot")))
 
@@ -195,7 +210,7 @@ def _unplanes(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
-def _prefixes(documents: DataFrame, common: np.ndarray) -> DataFrame:
+def _prefixes(documents: DataFrame, common: np.ndarray, firsts: Broadcast) -> DataFrame:
     """One row per prefix shingle of each distinct set: gram, set_id, n, need (matches asked for) and is_common."""
     shared = documents.sparkSession.sparkContext.broadcast(common)
 
@@ -204,7 +219,7 @@ def _prefixes(documents: DataFrame, common: np.ndarray) -> DataFrame:
         frequent = shared.value
         for batch in batches:
             names, ordered, flags = [], [], []
-            for name, grams in _distinct_sets(batch, seen):
+            for name, grams in _distinct_sets(batch, seen, firsts.value):
                 keys = (grams >> np.uint64(64 - _KEY_BITS)).astype(np.int64)
                 is_common = _marked(frequent, keys & (FILTER_WORDS * 64 - 1))
                 order = np.argsort(is_common, kind="stable")[:prefix_length(len(grams)) + MAX_EXTRA]
@@ -230,11 +245,16 @@ def _prefixes(documents: DataFrame, common: np.ndarray) -> DataFrame:
                 pa.array(np.concatenate([f[:k] for f, k in zip(flags, keep)])),
             ], ["gram", "set_id", "n", "need", "is_common"])
 
-    return documents.select("text").mapInArrow(rows, "gram long, set_id long, n int, need int, is_common boolean")
+    return _texts_of(documents, firsts).mapInArrow(rows, "gram long, set_id long, n int, need int, is_common boolean")
 
 
 def _pairs_of_runs(gram: np.ndarray, name: np.ndarray, n: np.ndarray, need: np.ndarray) -> np.ndarray:
-    """(smaller set_id, larger set_id, need) for all sets in each run of equal shingles whose sizes allow a link."""
+    """(smaller set_id, larger set_id, need) for all sets in each run of equal shingles whose sizes allow a link.
+
+    A set that several tasks have sent counts once, or its pairs would seem to share more shingles than they do.
+    """
+    new = np.r_[True, (gram[1:] != gram[:-1]) | (name[1:] != name[:-1])]
+    gram, name, n, need = gram[new], name[new], n[new], np.minimum.reduceat(need, np.flatnonzero(new))
     starts = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1]])
     sizes = np.diff(np.r_[starts, len(gram)])
     out = []
@@ -242,7 +262,7 @@ def _pairs_of_runs(gram: np.ndarray, name: np.ndarray, n: np.ndarray, need: np.n
         i, j = np.triu_indices(size, 1)
         base = starts[sizes == size][:, None]
         a, b = (base + i).ravel(), (base + j).ravel()
-        fits = (100 * np.minimum(n[a], n[b]) >= PERCENT * np.maximum(n[a], n[b])) & (name[a] != name[b])
+        fits = 100 * np.minimum(n[a], n[b]) >= PERCENT * np.maximum(n[a], n[b])
         a, b = a[fits], b[fits]
         out.append(np.stack([np.minimum(name[a], name[b]), np.maximum(name[a], name[b]), np.minimum(need[a], need[b])], axis=1))
     return np.concatenate(out) if out else np.empty((0, 3), dtype=np.int64)
@@ -410,8 +430,9 @@ def link_near_duplicates(documents: DataFrame) -> DataFrame:
     with _short_batches(documents.sparkSession):
         sets = shingle_sets(documents).checkpoint()
         total = sets.agg(F.sum("n_shingles")).first()[0] or 0
-        matches = _matches(_prefixes(documents, common_shingles(documents, total)))
         first = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+        firsts = documents.sparkSession.sparkContext.broadcast(_bit_map(first.select(_slot("doc_id").alias("slot"))))
+        matches = _matches(_prefixes(documents, common_shingles(documents, total, firsts), firsts))
         families = connected_labels(_ties(matches)).join(first, F.col("id") == F.col("set_id")).select(
             "doc_id", "set_id", F.col("label").alias("family")
         )
@@ -437,15 +458,14 @@ def _whole_texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     A bit map of hashed ids, of one size for any number of documents, drops most
     other texts where they are read; the join then decides.
     """
-    slot = F.xxhash64("doc_id").bitwiseAND(F.lit(FILTER_WORDS * 64 - 1))
-    shared = documents.sparkSession.sparkContext.broadcast(_bit_map(wanted.select(slot.alias("slot"))))
+    shared = documents.sparkSession.sparkContext.broadcast(_bit_map(wanted.select(_slot("doc_id").alias("slot"))))
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             wanted_here = _marked(shared.value, batch.column("_slot").to_numpy())
             yield batch.filter(pa.array(wanted_here)).select(["doc_id", "text"])
 
-    texts = documents.withColumn("_slot", slot).mapInArrow(likely, documents.schema)
+    texts = documents.withColumn("_slot", _slot("doc_id")).mapInArrow(likely, documents.schema)
     return texts.join(wanted, "doc_id")
 
 

@@ -106,6 +106,17 @@ def test_shingles_are_common_alike_in_small_and_very_large_tables(spark):
     assert sum(int(word).bit_count() for word in few[few != 0]) == len(shared) == 1
 
 
+def test_copies_read_by_different_tasks_count_once(spark, monkeypatch):
+    found, count = [], near_duplicates.common_shingles
+    monkeypatch.setattr(near_duplicates, "common_shingles", lambda *given: found.append(count(*given)) or found[-1])
+    copies = near_duplicates.COMMON + 8
+    rows = [(i, prose(600 + i // copies, 60)) for i in range(2 * copies)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(2 * copies)
+    got = by_id(near_duplicates.link_near_duplicates(documents))
+    assert [got[i]["component_id"] for i in range(2 * copies)] == [0] * copies + [copies] * copies
+    assert len(found) == 1 and not found[0].any()
+
+
 def test_edited_versions_are_nearer_than_neighbours(documents):
     rows = sorted({(r["doc_id"], r["text"] or "") for r in documents.collect()})
     got = by_id(fingerprints.compare_versions(documents))
