@@ -1,10 +1,10 @@
 """The main text of web pages, without the parts that a host repeats from page to page.
 
-Where the markup names an article, it has the last word: an article that is
-published twice is still an article, and a menu that stands on one page only is
-still a menu. Other pages are gathered by host. Their words form streams, whose
-suffix arrays show the long runs of words on each page; runs that stand on several
-pages of the host are boilerplate.
+Pages are gathered by host. Their words form streams, whose suffix arrays show the
+long runs of words on each page; runs that stand on several pages of the host are
+boilerplate. Where the markup names an article, these runs are looked for around the
+articles, and taken out of the articles that a host puts them into. An article that is
+published twice is still an article, and a menu on one page only is still a menu.
 """
 
 from __future__ import annotations
@@ -17,14 +17,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from subledger.llm.near_duplicates import _bit_map, _marked
+
 RUN_WORDS = 16  # shortest repeated run, a power of two
 RUN_PAGES = 3  # pages that must share it
 GROUP_PAGES = 256  # pages of one host whose words share a suffix array
 GROUP_CHARS = 8_000_000
+FILTER_BITS = 1 << 24  # a filter of notices that every task knows, 2 MB; what it lets through is compared exactly
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 _MARKUP = re.compile(
@@ -169,70 +172,143 @@ def without_runs(blocks: list[str], common: np.ndarray) -> str:
     return "\n\n".join(text for text, some in zip(kept, left) if some and text)
 
 
-def _unmarked_texts(pages: DataFrame) -> DataFrame:
-    """_host, _content and text of each distinct page without an article: what its host doesn't repeat.
+def _host() -> Column:
+    return F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1)), F.lit(""))
 
-    A large host is dealt over groups. Each has a suffix array of its own and reports
-    its runs with their pages; added up over all groups of the host, these show
-    which runs are common, and every group that has such a run is told.
-    """
+
+def _host_groups(pages: DataFrame) -> DataFrame:
+    """The distinct pages (_host, _content, _open), those of a large host dealt over several values of _group."""
     contents = pages.select("_host", "_content", "_open").dropDuplicates(["_host", "_content"])
     size = F.greatest(F.count(F.lit(1)) / GROUP_PAGES, F.sum(F.length(F.array_join("_open", " "))) / GROUP_CHARS)
-    groups = contents.join(contents.groupBy("_host").agg(F.ceil(size).alias("_groups")), "_host").select(
+    return contents.join(contents.groupBy("_host").agg(F.ceil(size).alias("_groups")), "_host").select(
         "_host", "_content", "_open", F.pmod(F.xxhash64("_content"), F.col("_groups")).alias("_group")
     ).checkpoint()
 
+
+def _common_runs(groups: DataFrame) -> DataFrame:
+    """_host, run and _groups of the runs on RUN_PAGES pages of a host.
+
+    Each group has a suffix array of its own and reports its runs with their pages;
+    added up over all groups of the host, these show which runs are common.
+    """
     def counted(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         names, counts = runs_of_pages([" ".join(blocks).split() for blocks in group["_open"].to_pylist()])
         host, number = (pa.repeat(k, len(names)) for k in key)
         return pa.table({"_host": host, "_group": number, "run": names, "pages": counts})
 
+    runs = groups.groupBy("_host", "_group").applyInArrow(counted, "_host string, _group long, run long, pages long")
+    return runs.groupBy("_host", "run").agg(F.sum("pages").alias("pages"), F.collect_list("_group").alias("_groups")).where(
+        F.col("pages") >= RUN_PAGES
+    )
+
+
+def _unmarked_texts(pages: DataFrame) -> DataFrame:
+    """_host, _content and text of each distinct page without an article: what its host doesn't repeat."""
     def cleaned(group: pa.Table, runs: pa.Table) -> pa.Table:
         common = runs["run"].to_numpy()
         texts = [without_runs(blocks, common) for blocks in group["_open"].to_pylist()]
         return pa.table({"_host": group["_host"], "_content": group["_content"], "text": pa.array(texts, pa.string())})
 
-    runs = groups.groupBy("_host", "_group").applyInArrow(counted, "_host string, _group long, run long, pages long")
-    common = runs.groupBy("_host", "run").agg(F.sum("pages").alias("pages"), F.collect_list("_group").alias("_groups")).where(
-        F.col("pages") >= RUN_PAGES
-    ).select("_host", F.explode("_groups").alias("_group"), "run")
+    groups = _host_groups(pages)
+    common = _common_runs(groups).select("_host", F.explode("_groups").alias("_group"), "run")
     return groups.groupBy("_host", "_group").cogroup(common.groupBy("_host", "_group")).applyInArrow(
         cleaned, "_host string, _content string, text string"
     )
 
 
+def _notices(pages: DataFrame) -> DataFrame:
+    """_host and run of what a host repeats around its marked articles, in blocks of RUN_WORDS words or more.
+
+    A block that the page's own article has too is its title or a quotation.
+    """
+    def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            urls, contents, outside = [], [], []
+            for url, page in zip(batch.column(0), batch.column(1)):
+                blocks = page_blocks(page.as_py())
+                article = "\n".join(b.text for b in blocks if b.zone == "article")
+                long = [b.text for b in blocks if b.zone != "article" and len(b.text.split()) >= RUN_WORDS and b.text not in article]
+                if article and long:
+                    urls.append(url.as_py())
+                    contents.append(xxhash.xxh3_128_hexdigest("\n".join(b.text for b in blocks).encode("utf-8", "replace")))
+                    outside.append(long)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(urls, pa.string()), pa.array(contents, pa.string()), pa.array(outside, pa.list_(pa.string()))],
+                ["url", "_content", "_open"],
+            )
+
+    found = pages.select("url", "html").mapInArrow(around, "url string, _content string, _open array<string>")
+    return _common_runs(_host_groups(found.withColumn("_host", _host()).checkpoint())).select("_host", "run").checkpoint()
+
+
+def _without_notices(articles: DataFrame, notices: DataFrame) -> DataFrame:
+    """page_id, url and text of marked articles, without the notices in RUN_PAGES different articles of the host.
+
+    What stands around other articles and in fewer than that may be a teaser of the
+    article. Editions of one article count as one: most share their least run.
+    """
+    runs = articles.select("_host", "_content", "_rest", F.explode("_runs").alias("run")).distinct().join(notices, ["_host", "run"])
+    common = runs.groupBy("_host", "run").agg(F.count_distinct("_rest").alias("articles")).where(F.col("articles") >= RUN_PAGES)
+    gone = runs.join(common, ["_host", "run"], "left_semi").groupBy("_host", "_content").agg(F.collect_list("run").alias("_gone"))
+
+    def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [
+                without_runs(text.split("\n\n"), np.array(runs, dtype=np.int64)) or text if runs else text
+                for text, runs in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())
+            ]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
+
+    found = articles.join(gone, ["_host", "_content"], "left").select("page_id", "url", "text", "_gone")
+    return found.mapInArrow(cleaned, found.drop("_gone").schema)
+
+
 def extract_pages(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars (code points of text) of every page, one row per input row.
 
     `pages` needs page_id, url and html; further columns are ignored. A missing
     page, or one without main text, has an empty text. Where the markup names no
     article, runs of RUN_WORDS words that stand on RUN_PAGES such pages of the host
-    go; equal pages count as one, and pages without a host as of one host.
+    go. From a marked article go those that stand around the articles of RUN_PAGES
+    pages and within RUN_PAGES different articles. Equal pages count as one, and
+    pages without a host as of one host.
     """
     schema = T.StructType([
-        pages.schema["page_id"], pages.schema["url"], T.StructField("text", T.StringType()), T.StructField("_open", T.ArrayType(T.StringType()))
+        pages.schema["page_id"], pages.schema["url"], T.StructField("text", T.StringType()), T.StructField("_open", T.ArrayType(T.StringType())),
+        T.StructField("_runs", T.ArrayType(T.LongType())), T.StructField("_rest", T.LongType()),
     ])
+    notices = _notices(pages)
+    known = None if notices.isEmpty() else pages.sparkSession.sparkContext.broadcast(
+        _bit_map(notices.select(F.col("run").bitwiseAND(F.lit(FILTER_BITS - 1)).alias("slot")))[:FILTER_BITS // 64].copy()
+    )
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, unmarked = [], []
+            texts, unmarked, runs, rest = [], [], [], []
             for page in batch.column(2):
                 blocks = page_blocks(page.as_py())
                 article = [b.text for b in blocks if b.zone == "article"]
                 texts.append("\n\n".join(article))
                 unmarked.append(None if article else [b.text for b in blocks if b.zone == "open"] or None)
+                names = run_names(" ".join(article).split() if known else [])
+                likely = _marked(known.value, names & (FILTER_BITS - 1)) if len(names) else np.zeros(0, dtype=bool)
+                runs.append(np.unique(names[likely]).tolist() if likely.any() else None)
+                rest.append(int(names[~likely if not likely.all() else likely].min()) if likely.any() else None)
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(unmarked, pa.list_(pa.string()))
+                batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(unmarked, pa.list_(pa.string())),
+                pa.array(runs, pa.list_(pa.int64())), pa.array(rest, pa.int64()),
             ], schema.names)
 
-    host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1)), F.lit(""))
     found = pages.select("page_id", "url", "html").mapInArrow(parsed, schema).checkpoint()
+    texts = found.where("_open is null and _runs is null").select("page_id", "url", "text")
     unmarked = found.where("_open is not null").select(
-        "page_id", "url", "_open", host.alias("_host"), F.md5(F.array_join("_open", "\n")).alias("_content")
+        "page_id", "url", "_open", _host().alias("_host"), F.md5(F.array_join("_open", "\n")).alias("_content")
     )
-    texts = found.where("_open is null").select("page_id", "url", "text")
     if not unmarked.isEmpty():
         texts = texts.unionByName(unmarked.join(_unmarked_texts(unmarked), ["_host", "_content"]).select("page_id", "url", "text"))
+    articles = found.where("_runs is not null").withColumns({"_host": _host(), "_content": F.md5("text")})
+    if not articles.isEmpty():
+        texts = texts.unionByName(_without_notices(articles, notices))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 

@@ -252,6 +252,18 @@ def test_boilerplate_is_counted_over_the_whole_host(spark):
     assert extracted(spark, html) == extracted(spark, html, parts=1) == expected
 
 
+def test_articles_lose_the_notices_that_their_host_repeats(spark):
+    # Made-up pages: a notice around some articles and inside others, a teaser of an article with four editions, a shared passage.
+    notice, lead, shared = prose(70, 24), prose(71, 30), prose(72, 30)
+    page = lambda blocks, around="": f"<div class='newsletter'>{around}</div><article>{''.join(f'<p>{b}</p>' for b in blocks)}</article>"
+    pages = [([prose(80 + i, 40)], notice if i % 2 else lead) for i in range(8)]
+    pages += [([prose(90 + i, 40), notice, shared, prose(100 + i, 9)], "") for i in range(4)]
+    pages += [([lead, prose(110, 200), f"Edition {i}"], "") for i in range(4)] + [([notice], "")]
+    expected = ["\n\n".join(b for b in blocks if b != notice or len(blocks) == 1) for blocks, _ in pages]
+    html = [page(*p) for p in pages]
+    assert extracted(spark, html) == extracted(spark, html, parts=1) == expected
+
+
 def test_replies_hang_on_what_they_quote(spark):
     # Made-up mail.
     mail = [(1, 1, "Shall we meet?"), (2, 2, "On Monday Ann wrote:\n> Shall  we\n> meet?\n\nYes."), (3, 3, ">> Shall we meet?\n> Yes.\nGood."),
