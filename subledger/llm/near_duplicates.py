@@ -159,6 +159,19 @@ def _marked(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
     return (bits[slots >> 6] >> (slots & 63)) & 1 == 1
 
 
+@contextmanager
+def _known_to_tasks(spark: SparkSession, bits: np.ndarray) -> Iterator[Broadcast]:
+    """A bit map for all tasks, of which every executor holds a copy on disk until the block ends.
+
+    What asks for it has to be computed, not only planned, by then.
+    """
+    shared = spark.sparkContext.broadcast(bits)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 def _texts_of(documents: DataFrame, firsts: Broadcast | None) -> DataFrame:
     """The texts, and the slots of their doc_ids where `firsts` is to be asked for them."""
     return documents.select("text", *([] if firsts is None else [_slot("doc_id").alias("_slot")]))
@@ -210,13 +223,12 @@ def _unplanes(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
-def _prefixes(documents: DataFrame, common: np.ndarray, firsts: Broadcast) -> DataFrame:
+def _prefixes(documents: DataFrame, common: Broadcast, firsts: Broadcast) -> DataFrame:
     """One row per prefix shingle of each distinct set: gram, set_id, n, need (matches asked for) and is_common."""
-    shared = documents.sparkSession.sparkContext.broadcast(common)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        frequent = shared.value
+        frequent = common.value
         for batch in batches:
             names, ordered, flags = [], [], []
             for name, grams in _distinct_sets(batch, seen, firsts.value):
@@ -346,10 +358,12 @@ def linked_sets(names: list[int], sets: list[np.ndarray], split: int) -> list[in
         label = lowest
 
 
-def _compared(sides: DataFrame) -> DataFrame:
-    """id and key of linked sets, from rows dealt to groups (family, low, high).
+def _compared(documents: DataFrame, members: DataFrame) -> DataFrame:
+    """id and key of linked sets, checkpointed.
 
-    Where a group has two sides, only sets of different sides are compared.
+    `members` has doc_id, set_id, family and _sides, the groups (family, low, high)
+    that a set is dealt to. Where a group has two sides, only sets of different
+    sides are compared.
     """
 
     def compared(table: pa.Table) -> pa.Table:
@@ -362,7 +376,9 @@ def _compared(sides: DataFrame) -> DataFrame:
         keys = linked_sets(names, sets, len(names) - seconds if seconds else 0) if names else []
         return pa.table({"id": pa.array(names, pa.int64()), "key": pa.array(keys, pa.int64())})
 
-    return sides.groupBy("family", "low", "high").applyInArrow(compared, "id long, key long")
+    with _known_to_tasks(documents.sparkSession, _bit_map(members.select(_slot("doc_id").alias("slot")))) as wanted:
+        sides = _whole_texts(documents, members, wanted).select("family", "set_id", "text", F.inline("_sides"))
+        return sides.groupBy("family", "low", "high").applyInArrow(compared, "id long, key long").checkpoint()
 
 
 def _side(low: Column, high: Column, second: bool) -> Column:
@@ -388,8 +404,7 @@ def _family_labels(documents: DataFrame, families: DataFrame) -> DataFrame:
     own = place(F.col("_blocks"))
     everywhere = F.transform(_each(F.col("_blocks")), lambda b: _side(b, b, False))
     sides = F.when(F.col("set_id") == F.col("_guide"), everywhere).otherwise(F.array(_side(own, own, False)))
-    side_rows = lambda rows: _whole_texts(documents, rows).select("family", "set_id", "text", F.inline("_sides"))
-    links = _compared(side_rows(members.select("doc_id", "set_id", "family", sides.alias("_sides")))).checkpoint()
+    links = _compared(documents, members.select("doc_id", "set_id", "family", sides.alias("_sides")))
 
     # A set tied to the guide has it as its key, as no name is smaller.
     tied = members.where("_blocks > 1").join(links.distinct(), F.col("id") == F.col("set_id"))
@@ -402,7 +417,7 @@ def _family_labels(documents: DataFrame, families: DataFrame) -> DataFrame:
         rest = tied.join(open_sets, "family").select(
             "doc_id", "set_id", "family", F.when(is_open, F.concat(first, second)).otherwise(second).alias("_sides")
         )
-        links = links.unionByName(_compared(side_rows(rest)))
+        links = links.unionByName(_compared(documents, rest))
     return connected_labels(links)
 
 
@@ -431,9 +446,11 @@ def link_near_duplicates(documents: DataFrame) -> DataFrame:
         sets = shingle_sets(documents).checkpoint()
         total = sets.agg(F.sum("n_shingles")).first()[0] or 0
         first = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-        firsts = documents.sparkSession.sparkContext.broadcast(_bit_map(first.select(_slot("doc_id").alias("slot"))))
-        matches = _matches(_prefixes(documents, common_shingles(documents, total, firsts), firsts))
-        families = connected_labels(_ties(matches)).join(first, F.col("id") == F.col("set_id")).select(
+        spark = documents.sparkSession
+        with _known_to_tasks(spark, _bit_map(first.select(_slot("doc_id").alias("slot")))) as firsts:
+            with _known_to_tasks(spark, common_shingles(documents, total, firsts)) as common:
+                ties = _ties(_matches(_prefixes(documents, common, firsts))).checkpoint()
+        families = connected_labels(ties).join(first, F.col("id") == F.col("set_id")).select(
             "doc_id", "set_id", F.col("label").alias("family")
         )
         labels = _family_labels(documents, families)
@@ -452,17 +469,16 @@ def _ties(matches: DataFrame) -> DataFrame:
     return matches.select(F.explode(F.array("one", "other")).alias("id"), F.col("other").alias("key")).distinct()
 
 
-def _whole_texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+def _whole_texts(documents: DataFrame, wanted: DataFrame, slots: Broadcast) -> DataFrame:
     """The wanted rows, each with the texts of the documents that have its doc_id.
 
-    A bit map of hashed ids, of one size for any number of documents, drops most
-    other texts where they are read; the join then decides.
+    `slots`, a bit map of their hashed ids, drops most other texts where they are
+    read; the join then decides.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(_bit_map(wanted.select(_slot("doc_id").alias("slot"))))
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            wanted_here = _marked(shared.value, batch.column("_slot").to_numpy())
+            wanted_here = _marked(slots.value, batch.column("_slot").to_numpy())
             yield batch.filter(pa.array(wanted_here)).select(["doc_id", "text"])
 
     texts = documents.withColumn("_slot", _slot("doc_id")).mapInArrow(likely, documents.schema)
@@ -474,12 +490,12 @@ def one_of_each(documents: DataFrame) -> DataFrame:
 
     Repeated rows of that document become one; documents without words all stay.
     """
-    kept = link_near_duplicates(documents).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("_kept")
-    )
+    # Missing ids are equal inside a struct. With one key for both steps, whole texts are shuffled once.
+    key = F.struct("doc_id").alias("_key")
+    kept = link_near_duplicates(documents).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(key)
     return (
-        documents.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
-        .withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).select(*documents.columns)
+        documents.select("*", key, F.xxhash64("text").alias("_text")).join(kept, "_key", "left_semi")
+        .dropDuplicates(["_key", "_text"]).select(*documents.columns)
     )
 
 

@@ -3,6 +3,8 @@
 import hashlib
 import random
 import re
+from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -117,6 +119,31 @@ def test_copies_read_by_different_tasks_count_once(spark, monkeypatch):
     assert len(found) == 1 and not found[0].any()
 
 
+def test_finding_near_duplicates_leaves_no_bit_maps_on_disk(spark):
+    folder = Path(spark.sparkContext._temp_dir)
+    before = set(folder.iterdir())
+    texts = [f"{prose(700 + i // 2, 60)} {i}" for i in range(12)]
+    got = by_id(near_duplicates.link_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [got[i]["component_id"] for i in range(12)] == [i // 2 * 2 for i in range(12)]
+    assert not [f for f in set(folder.iterdir()) - before if f.stat().st_size >= 8 * near_duplicates.FILTER_WORDS]
+
+
+def test_keeping_one_of_each_shuffles_whole_texts_once(spark, capsys, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "link_near_duplicates", lambda d: d.select("doc_id", F.col("doc_id").alias("component_id")))
+    rows = [(1, "a b"), (1, "a b"), (2, "a b"), (None, "c"), (None, "c"), (None, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        kept = near_duplicates.one_of_each(documents)
+        kept.explain()
+        assert Counter(map(tuple, kept.collect())) == Counter(set(rows))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    above, join, _ = capsys.readouterr().out.partition("SortMergeJoin")
+    assert join and "Exchange" not in above
+
+
 def test_edited_versions_are_nearer_than_neighbours(documents):
     rows = sorted({(r["doc_id"], r["text"] or "") for r in documents.collect()})
     got = by_id(fingerprints.compare_versions(documents))
